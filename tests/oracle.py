@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -38,6 +39,8 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

@@ -133,7 +133,9 @@ def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     aggs = []
     for i, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.corr(F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))).alias(f"c{i}"),
+        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+        # Pearson from the numerically stable co-moment aggregates; a zero variance gives null.
+        aggs += [F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y))).alias(f"c{i}"),
                  F.count_if(both).alias(f"n{i}")]
     row = df.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),

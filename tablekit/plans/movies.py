@@ -222,7 +222,8 @@ def item_cosine(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
     names = codes.join(cand, "movie_id")
     a = names.select(F.col("code").alias("i"), F.col("movie_id"), F.col("norm").alias("na"))
     b = names.select(F.col("code").alias("j"), F.col("movie_id").alias("neighbor_id"), F.col("norm").alias("nb"))
-    x = g.filter(F.col("dot") > 0).join(F.broadcast(a), "i").join(F.broadcast(b), "j")
+    x = g.filter(F.col("dot") > 0).join(bounded_broadcast(a, CATALOGUE_BOUND), "i") \
+        .join(bounded_broadcast(b, CATALOGUE_BOUND), "j")
     return x.select("movie_id", "neighbor_id", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"), "dot")
 
 
@@ -426,7 +427,8 @@ def item_pearson(train: DataFrame) -> DataFrame:
     g = g.filter(F.col("n") >= 2).select("i", "j", F.when(den > 0, num / den).alias("sim"))
     a = codes.select(F.col("code").alias("i"), "movie_id")
     b = codes.select(F.col("code").alias("j"), F.col("movie_id").alias("neighbor_id"))
-    return g.join(F.broadcast(a), "i").join(F.broadcast(b), "j").select("movie_id", "neighbor_id", "sim")
+    return g.join(bounded_broadcast(a, CATALOGUE_BOUND), "i").join(bounded_broadcast(b, CATALOGUE_BOUND), "j") \
+        .select("movie_id", "neighbor_id", "sim")
 
 
 def knn_predictions(train: DataFrame, held: DataFrame, k: int = 40) -> DataFrame:

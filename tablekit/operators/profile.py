@@ -174,3 +174,47 @@ def gaussian_kde(df: DataFrame, group: str, value: str, grid: Sequence[float], b
     x = df.select(group, value, g)
     k = F.exp(-F.pow((F.col("g") - F.col(value)) / bandwidth, 2) / 2) / (bandwidth * math.sqrt(2 * math.pi))
     return x.groupBy(group, "g").agg(F.avg(k).alias("density"), F.count(F.lit(1)).alias("n"))
+
+
+def sparsity_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Zeros, ones and nulls per numeric column, per Spark type and over all of
+    ``cols``, from one aggregation pass.
+
+    Shares are over every cell of the level (rows times columns, nulls included),
+    so a column that is mostly missing does not look dense.
+    """
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    aggs = []
+    for i, c in enumerate(cols):
+        x = F.col(f"`{c}`")
+        aggs += [F.count_if(x.isNull()).alias(f"n{i}"), F.count_if(x == 0).alias(f"z{i}"),
+                 F.count_if(x == 1).alias(f"o{i}")]
+    row = df.agg(F.count(F.lit(1)).alias("__rows"), *aggs)
+    entries = F.array(*[F.struct(F.lit(c).alias("name"), F.lit(types[c]).alias("data_type"),
+                                 F.col(f"n{i}").alias("nulls"), F.col(f"z{i}").alias("zeros"),
+                                 F.col(f"o{i}").alias("ones")) for i, c in enumerate(cols)])
+    per_col = row.select("__rows", F.inline(entries))
+    sums = [F.sum(c).alias(c) for c in ("nulls", "zeros", "ones")]
+    levels = [
+        per_col.select(F.lit("column").alias("level"), "name", F.col("__rows").alias("cells"),
+                       "nulls", "zeros", "ones"),
+        per_col.groupBy("data_type").agg(F.sum("__rows").alias("cells"), *sums)
+        .select(F.lit("type").alias("level"), F.col("data_type").alias("name"), "cells", "nulls", "zeros", "ones"),
+        per_col.agg(F.sum("__rows").alias("cells"), *sums)
+        .select(F.lit("all").alias("level"), F.lit("all").alias("name"), "cells", "nulls", "zeros", "ones"),
+    ]
+    out = levels[0].unionByName(levels[1]).unionByName(levels[2])
+    return out.select("level", "name", F.col("cells").cast("long"), F.col("nulls").cast("long"),
+                      F.col("zeros").cast("long"), F.try_divide(F.col("zeros"), F.col("cells")).alias("zero_share"),
+                      F.col("ones").cast("long"), F.try_divide(F.col("ones"), F.col("cells")).alias("one_share"))
+
+
+def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Least-squares line of ``y`` on ``x`` per group: pairs used, slope, intercept
+    and R squared. Rows with either value null are left out, as in SQL's regr_*."""
+    keys = list(by)
+    xs, ys = F.col(x), F.col(y)
+    aggs = [F.regr_count(ys, xs).alias("pairs"), F.regr_slope(ys, xs).alias("slope"),
+            F.regr_intercept(ys, xs).alias("intercept"), F.regr_r2(ys, xs).alias("r2")]
+    out = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    return out.select(*keys, F.col("pairs").cast("long"), "slope", "intercept", "r2")

@@ -12,13 +12,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators import encode, metrics, profile
+from tablekit.operators import encode, metrics, profile, reshape
 from tablekit.operators.clean import (impute_by_group_median, mad_outliers, mean_of_present, ratio,
                                       sentinel_to_null)
 from tablekit.operators.ordering import value_ranks
 from tablekit.operators.windows import add_group_aggs
 from tablekit.session import work_path, write_table
-from tablekit.sources.tables import read_table
+from tablekit.sources.tables import SCHEMAS, read_table
 
 EMPLOYED_SENTINEL = 365243
 
@@ -528,3 +528,92 @@ c AS (SELECT threshold, count(*) FILTER (WHERE score >= threshold AND y = 1) AS
 SELECT threshold, tp, fp, tn, fn, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr,
   1.0 * fp + 10.0 * fn AS cost, row_number() OVER (ORDER BY 1.0 * fp + 10.0 * fn, threshold) = 1 AS is_best FROM c
 """
+
+
+def _numeric_applicant_columns() -> list[str]:
+    return [f.name for f in SCHEMAS["applicants"].fields
+            if f.name != "sk_id_curr" and f.dataType.simpleString() in ("int", "bigint", "double")]
+
+
+def applicant_sparsity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How sparse the numeric applicant columns are: zeros, ones and nulls per
+    column, per type and overall, for choosing sparse encodings and spotting flags."""
+    return profile.sparsity_profile(read_table(spark, root, "applicants"), _numeric_applicant_columns())
+
+
+def _sparsity_sql() -> str:
+    types = {f.name: f.dataType.simpleString() for f in SCHEMAS["applicants"].fields}
+    per = " UNION ALL ".join(
+        f"SELECT '{c}' AS name, '{types[c]}' AS data_type, count(*) AS cells, count_if({c} IS NULL) AS nulls, "
+        f"count_if({c} = 0) AS zeros, count_if({c} = 1) AS ones FROM applicants" for c in _numeric_applicant_columns())
+    return f"""
+WITH p AS ({per}),
+l AS (SELECT 'column' AS level, name, cells, nulls, zeros, ones FROM p
+      UNION ALL SELECT 'type', data_type, sum(cells), sum(nulls), sum(zeros), sum(ones) FROM p GROUP BY data_type
+      UNION ALL SELECT 'all', 'all', sum(cells), sum(nulls), sum(zeros), sum(ones) FROM p)
+SELECT level, name, cells::BIGINT AS cells, nulls::BIGINT AS nulls, zeros::BIGINT AS zeros,
+  zeros / nullif(cells, 0) AS zero_share, ones::BIGINT AS ones, ones / nullif(cells, 0) AS one_share FROM l
+"""
+
+
+APPLICANT_SPARSITY_PROFILE_SQL = _sparsity_sql()
+
+
+def applicant_annuity_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of the annuity on the credit amount per contract type:
+    the implied repayment rate (slope), the fixed part and how well a line explains it."""
+    return profile.linear_fit(read_table(spark, root, "applicants"), "amt_credit", "amt_annuity",
+                              ["name_contract_type"])
+
+
+APPLICANT_ANNUITY_FIT_SQL = """
+SELECT name_contract_type, regr_count(amt_annuity, amt_credit)::BIGINT AS pairs,
+  regr_slope(amt_annuity, amt_credit) AS slope, regr_intercept(amt_annuity, amt_credit) AS intercept,
+  regr_r2(amt_annuity, amt_credit) AS r2
+FROM applicants GROUP BY name_contract_type
+"""
+
+
+def applicant_ext_source_long(spark: SparkSession, root: str) -> DataFrame:
+    """The three external scores of each applicant in long form (source number
+    parsed from the column name), nulls kept, for per-source plots and rollups."""
+    a = read_table(spark, root, "applicants")
+    return reshape.melt(a, ["sk_id_curr"], ["ext_source_1", "ext_source_2", "ext_source_3"],
+                        r"ext_source_(\d+)", key="source", value="score", key_type="int")
+
+
+APPLICANT_EXT_SOURCE_LONG_SQL = """
+SELECT sk_id_curr, 1 AS source, ext_source_1 AS score FROM applicants
+UNION ALL SELECT sk_id_curr, 2, ext_source_2 FROM applicants
+UNION ALL SELECT sk_id_curr, 3, ext_source_3 FROM applicants
+"""
+
+
+def bureau_credit_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Contingency counts of bureau credit type against credit status, with each
+    cell's share of its credit type."""
+    return reshape.crosstab(read_table(spark, root, "bureau_credits"), "credit_type", "credit_active")
+
+
+BUREAU_CREDIT_CROSSTAB_SQL = """
+SELECT credit_type, credit_active, count(*)::BIGINT AS n,
+  count(*) / sum(count(*)) OVER (PARTITION BY credit_type) AS row_share
+FROM bureau_credits GROUP BY credit_type, credit_active
+"""
+
+
+def installment_recency_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant, recency of the instalment history in days relative to the
+    application (day 0): instalments, first and last due day, span, span per
+    instalment, days since the last payment and since the first due day."""
+    ins = read_table(spark, root, "installment_payments")
+    return reshape.recency_features(ins, "sk_id_curr", "days_instalment", 0.0, last="days_entry_payment")
+
+
+INSTALLMENT_RECENCY_FEATURES_SQL = """
+SELECT sk_id_curr, count(*)::BIGINT AS events, min(days_instalment) AS first_event, max(days_instalment) AS last_event,
+  max(days_instalment) - min(days_instalment) AS span,
+  (max(days_instalment) - min(days_instalment)) / count(*) AS span_per_event,
+  0.0 - max(days_entry_payment) AS since_last, 0.0 - min(days_instalment) AS since_first
+FROM installment_payments GROUP BY sk_id_curr
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.functions import text as T
-from tablekit.operators import profile
+from tablekit.operators import profile, reshape
 from tablekit.sources.tables import SCHEMAS, read_table
 from tablekit.streaming.tables import reduce_latest
 
@@ -299,3 +299,16 @@ def union_collectors(a: DataFrame, b: DataFrame) -> DataFrame:
     cols = ["id", "user_name", "user_description", "date", "text", "fetched_at"]
     return union_aligned({"a": a, "b": b}, {"b": {"full_text": "text", "created_at": "date"}},
                          columns=cols, tag="collector")
+
+
+def post_source_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Posting client against retweet flag over the current posts: contingency
+    counts and each cell's share of its client."""
+    return reshape.crosstab(_current(spark, root), "source", "is_retweet")
+
+
+POST_SOURCE_CROSSTAB_SQL = """
+WITH c AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT source, is_retweet, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER (PARTITION BY source) AS row_share
+FROM c GROUP BY source, is_retweet
+"""

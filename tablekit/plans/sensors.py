@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.metrics import classification_report, confusion_counts
 from tablekit.operators.models import assemble, group_folds
+from tablekit.operators.profile import kurtosis_sample, skewness_sample
 from tablekit.session import work_path, write_table
 from tablekit.sources.tables import read_table
 
@@ -465,3 +466,89 @@ def surface_vector_classifier(spark: SparkSession, root: str, k: int = 5) -> Dat
     lookup = F.array(*[F.lit(n) for n in indexer.labels])
     return model.transform(test).select("series_id",
                                         F.element_at(lookup, F.col("prediction").cast("int") + 1).alias("surface"))
+
+
+def sensor_series_moments(spark: SparkSession, root: str, column: str = "linear_acceleration_z",
+                          threshold: float = 0.0) -> DataFrame:
+    """Per series moments of one channel: values, mean, sample std, extremes,
+    range, max/min ratio, median, sample skew and excess kurtosis, mean absolute
+    deviation from the mean, statistics of the absolute value and the count of
+    readings above ``threshold``.
+
+    The mean absolute deviation needs the mean first, so it is a second
+    aggregate over the readings joined with the per-series means; both passes are
+    partial aggregations, so a long series never sits in one task.
+    """
+    r = _readings(spark, root).select("series_id", F.col(column).alias("x"))
+    x, ax = F.col("x"), F.abs(F.col("x"))
+    stats = r.groupBy("series_id").agg(
+        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"), F.median(x).alias("median"),
+        skewness_sample("x").alias("skew"), kurtosis_sample("x").alias("kurtosis"),
+        F.avg(ax).alias("abs_mean"), F.max(ax).alias("abs_max"), F.stddev_samp(ax).alias("abs_std"),
+        F.count_if(x > threshold).alias("above"))
+    mad = r.join(stats.select("series_id", "mean"), "series_id").groupBy("series_id").agg(
+        F.avg(F.abs(x - F.col("mean"))).alias("mad"))
+    out = stats.join(mad, "series_id", "left")
+    nan_free = [F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("skew", "kurtosis")]
+    return out.select("series_id", F.col("n").cast("long").alias("n"), "mean", "std", "min", "max",
+                      (F.col("max") - F.col("min")).alias("range"),
+                      F.when(F.col("min") != 0, F.col("max") / F.col("min")).alias("max_to_min"),
+                      "median", *nan_free, "mad", "abs_mean", "abs_max", "abs_std",
+                      F.col("above").cast("long").alias("above"))
+
+
+SENSOR_SERIES_MOMENTS_SQL = """
+WITH r AS (SELECT series_id, linear_acceleration_z AS x FROM sensor_readings),
+s AS (SELECT series_id, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, max(x) AS max,
+        median(x) AS median, skewness(x) AS skew, kurtosis(x) AS kurtosis, avg(abs(x)) AS abs_mean,
+        max(abs(x)) AS abs_max, stddev_samp(abs(x)) AS abs_std, count_if(x > 0.0) AS above
+      FROM r GROUP BY series_id),
+m AS (SELECT r.series_id, avg(abs(x - s.mean)) AS mad FROM r JOIN s USING (series_id) GROUP BY r.series_id)
+SELECT series_id, n::BIGINT AS n, mean, std, min, max, max - min AS range,
+  CASE WHEN min <> 0 THEN max / min END AS max_to_min, median, skew, kurtosis, mad, abs_mean, abs_max, abs_std,
+  above::BIGINT AS above
+FROM s LEFT JOIN m USING (series_id)
+"""
+
+
+def sensor_strided_features(spark: SparkSession, root: str, column: str = "linear_acceleration_z",
+                            size: int = 32, stride: int = 16) -> DataFrame:
+    """Features of sliding windows within each series: window ``w`` covers
+    measurement numbers [w * stride, w * stride + size). Per window: values,
+    energy (sum of squares), RMS, zero crossings and waveform length (summed
+    absolute step), the last two over consecutive readings that both fall inside.
+
+    Each reading is exploded into the at most ceil(size / stride) windows holding
+    it and the windows are plain aggregates.
+    """
+    if not 0 < stride <= size:
+        raise ValueError("stride must be positive and at most size")
+    r = _readings(spark, root).select("series_id", "measurement_number", F.col(column).alias("x"))
+    r = r.withColumn("p", F.lag("x").over(_order())).withColumn("pm", F.lag("measurement_number").over(_order()))
+    m = F.col("measurement_number")
+    lo = F.greatest(F.lit(0), F.ceil((m - size + 1) / stride).cast("int"))
+    hi = F.floor(m / stride).cast("int")
+    r = r.withColumn("window_id", F.explode(F.when(hi >= lo, F.sequence(lo, hi))))
+    start = F.col("window_id") * stride
+    inside = F.col("pm") >= start
+    x, p = F.col("x"), F.col("p")
+    return r.groupBy("series_id", "window_id").agg(
+        F.count(x).alias("values"), F.sum(x * x).alias("energy"), F.sqrt(F.avg(x * x)).alias("rms"),
+        F.count_if(inside & (x * p < 0)).alias("zero_crossings"),
+        F.sum(F.when(inside, F.abs(x - p))).alias("waveform_length")) \
+        .select("series_id", F.col("window_id").cast("int"), (F.col("window_id") * stride).cast("int").alias("start"),
+                F.col("values").cast("long"), "energy", "rms", F.col("zero_crossings").cast("long"), "waveform_length")
+
+
+SENSOR_STRIDED_FEATURES_SQL = """
+WITH r AS (SELECT series_id, measurement_number AS m, linear_acceleration_z AS x,
+             lag(linear_acceleration_z) OVER w AS p, lag(measurement_number) OVER w AS pm
+           FROM sensor_readings WINDOW w AS (PARTITION BY series_id ORDER BY measurement_number)),
+e AS (SELECT *, unnest(range(greatest(0, ceil((m - 31) / 16))::BIGINT, (floor(m / 16) + 1)::BIGINT)) AS window_id
+      FROM r)
+SELECT series_id, window_id::INT AS window_id, (window_id * 16)::INT AS start, count(x)::BIGINT AS "values",
+  sum(x * x) AS energy, sqrt(avg(x * x)) AS rms, count_if(pm >= window_id * 16 AND x * p < 0)::BIGINT AS zero_crossings,
+  sum(CASE WHEN pm >= window_id * 16 THEN abs(x - p) END) AS waveform_length
+FROM e GROUP BY ALL
+"""

@@ -9,12 +9,14 @@ range partitions, never through one task.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tablekit.operators.metrics import ranking_scores
 from tablekit.operators.ordering import dense_codes
@@ -97,18 +99,21 @@ def positive_probability(col: str = "probability") -> Column:
 
 def fit_out_of_fold(train: DataFrame, test: DataFrame | None, key: str, features: Sequence[str], label: str,
                     fold_col: str, k: int, make_estimator: Callable[[], object],
-                    validation: bool = False, fill: dict[str, float] | None = None) -> dict:
+                    validation: bool = False, fill: dict[str, float] | None = None,
+                    parallelism: int = 1) -> dict:
     """One model per fold on the other folds; returns out-of-fold probabilities for
     every training row, fold-averaged probabilities for the test rows, the models,
     and the AUC of each fold.
 
     ``validation`` passes the held-out fold to the estimator as its validation set
-    (early stopping for boosted trees) without training on it.
+    (early stopping for boosted trees) without training on it. ``parallelism``
+    fits that many folds at once from driver threads, as MLlib's cross-validator
+    does; every fit is seeded, so the result does not depend on it.
     """
     tr = assemble(train, features, fill=fill).withColumn(label, F.col(label).cast("double")).cache()
     te = assemble(test, features, fill=fill).cache() if test is not None else None
-    models, oof, scores, aucs = [], [], [], []
-    for f in range(k):
+
+    def one_fold(f: int):
         est = make_estimator().setLabelCol(label).setFeaturesCol("features")
         if validation:
             fit_df = tr.withColumn("__is_valid", F.col(fold_col) == f)
@@ -116,13 +121,21 @@ def fit_out_of_fold(train: DataFrame, test: DataFrame | None, key: str, features
         else:
             fit_df = tr.filter(F.col(fold_col) != f)
         model = est.fit(fit_df)
-        models.append(model)
         held = model.transform(tr.filter(F.col(fold_col) == f)).select(
             key, F.col(label).alias("label"), F.lit(f).alias("fold"), positive_probability().alias("prob"))
-        oof.append(held)
-        aucs.append(ranking_scores(held, "label", "prob").select("roc_auc").first()[0])
-        if te is not None:
-            scores.append(model.transform(te).select(key, positive_probability().alias(f"p{f}")))
+        auc = ranking_scores(held, "label", "prob").select("roc_auc").first()[0]
+        score = model.transform(te).select(key, positive_probability().alias(f"p{f}")) if te is not None else None
+        return model, held, auc, score
+
+    if parallelism > 1:
+        with ThreadPoolExecutor(max_workers=min(parallelism, k)) as pool:
+            results = list(pool.map(inheritable_thread_target(train.sparkSession)(one_fold), range(k)))
+    else:
+        results = [one_fold(f) for f in range(k)]
+    models = [r[0] for r in results]
+    oof = [r[1] for r in results]
+    aucs = [r[2] for r in results]
+    scores = [r[3] for r in results if r[3] is not None]
     oof_df = oof[0]
     for d in oof[1:]:
         oof_df = oof_df.unionByName(d)

@@ -213,15 +213,15 @@ def item_cosine(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("cnt"),
                                              F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
     cand = counts.filter(F.col("cnt") >= min_ratings)
-    codes = dense_codes(cand, "movie_id", "code")
+    # One row per catalogue movie; cached because the size checks and the join reuse it.
+    codes = dense_codes(cand, "movie_id", "code").join(cand, "movie_id").cache()
     n = codes.count()
     if n == 0:
         return ratings.sparkSession.createDataFrame([], "movie_id long, neighbor_id long, cosine double, dot double")
     entries = ratings.join(bounded_broadcast(codes, CATALOGUE_BOUND), "movie_id")
     g = gram_products(entries, "user_id", "code", {"dot": (F.col("rating"), F.col("rating"))}, n)
-    names = codes.join(cand, "movie_id")
-    a = names.select(F.col("code").alias("i"), F.col("movie_id"), F.col("norm").alias("na"))
-    b = names.select(F.col("code").alias("j"), F.col("movie_id").alias("neighbor_id"), F.col("norm").alias("nb"))
+    a = codes.select(F.col("code").alias("i"), F.col("movie_id"), F.col("norm").alias("na"))
+    b = codes.select(F.col("code").alias("j"), F.col("movie_id").alias("neighbor_id"), F.col("norm").alias("nb"))
     x = g.filter(F.col("dot") > 0).join(bounded_broadcast(a, CATALOGUE_BOUND), "i") \
         .join(bounded_broadcast(b, CATALOGUE_BOUND), "j")
     return x.select("movie_id", "neighbor_id", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("cosine"), "dot")
@@ -248,7 +248,7 @@ SELECT movie_id, neighbor_id, cosine, rank::INT AS rank FROM (SELECT *, row_numb
 
 def user_vectors(ratings: DataFrame) -> tuple[DataFrame, int]:
     """(user_id, dense rating vector over the catalogue), zero where unrated."""
-    codes = dense_codes(ratings, "movie_id", "code")
+    codes = dense_codes(ratings, "movie_id", "code").cache()
     dim = codes.count()
     x = ratings.join(bounded_broadcast(codes, CATALOGUE_BOUND), "movie_id")
     per = x.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("code", "rating"))).alias("m"))
@@ -416,7 +416,7 @@ def content_rating_predict(spark: SparkSession, root: str, k: int = 40) -> DataF
 def item_pearson(train: DataFrame) -> DataFrame:
     """(movie_id, neighbor_id, sim): Pearson correlation over co-rating users from
     six block-matrix products (counts, sums, sums of squares, cross products)."""
-    codes = dense_codes(train, "movie_id", "code")
+    codes = dense_codes(train, "movie_id", "code").cache()
     n = codes.count()
     e = train.join(bounded_broadcast(codes, CATALOGUE_BOUND), "movie_id")
     one, r = F.lit(1.0), F.col("rating")

@@ -128,6 +128,7 @@ def fit_out_of_fold(train: DataFrame, test: DataFrame | None, key: str, features
         return model, held, auc, score
 
     if parallelism > 1:
+        tr.count()
         with ThreadPoolExecutor(max_workers=min(parallelism, k)) as pool:
             results = list(pool.map(inheritable_thread_target(train.sparkSession)(one_fold), range(k)))
     else:

@@ -10,6 +10,7 @@ windows and the few per-series NumPy transforms hold one series at a time.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.ml.feature import PCA, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tablekit.operators.metrics import classification_report, confusion_counts
 from tablekit.operators.models import assemble, group_folds
@@ -85,16 +87,24 @@ def surface_classifier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     indexer = StringIndexer(inputCol="surface", outputCol="label").fit(data)
     names = indexer.labels
     x = assemble(indexer.transform(data), _feature_columns(feats), fill={c: -1e9 for c in _feature_columns(feats)}).cache()
-    preds = None
-    for f in range(k):
+
+    def fit_fold(f: int) -> DataFrame | None:
         train = x.filter(F.col("fold") != f)
         if train.limit(1).count() == 0:
-            continue
+            return None
         model = RandomForestClassifier(numTrees=60, maxDepth=8, seed=SEED).fit(train)
-        p = model.transform(x.filter(F.col("fold") == f)).select(
+        return model.transform(x.filter(F.col("fold") == f)).select(
             "series_id", "surface", "fold", F.col("prediction").cast("int").alias("pi"),
             F.array_max(vector_to_array("probability")).alias("probability"))
-        preds = p if preds is None else preds.unionByName(p)
+
+    # Folds are fitted at once from driver threads (each fit is seeded), after the
+    # shared input is cached once rather than by every thread.
+    x.count()
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = [p for p in pool.map(inheritable_thread_target(spark)(fit_fold), range(k)) if p is not None]
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
     lookup = F.array(*[F.lit(n) for n in names])
     preds = preds.withColumn("predicted", F.element_at(lookup, F.col("pi") + 1))
     run = work_path(spark, "runs", "surface_classifier")

@@ -11,6 +11,7 @@ user's or a movie's ratings.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -18,6 +19,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from tablekit.operators.metrics import regression_metrics
 from tablekit.operators.ordering import dense_codes
@@ -503,12 +505,18 @@ def recommender_evaluation(spark: SparkSession, root: str) -> DataFrame:
     top-10 hit rate of the popularity lists (same for every predictor)."""
     train, held = _split(spark, root)
     train, held = train.cache(), held.cache()
-    algos = {
-        "movie_mean": movie_mean_predictions(train, held),
-        "knn_item_pearson": knn_predictions(train, held),
-        "matrix_factorization": factorization_predictions(train, held),
-        "factorization_machine": fm_predictions(train, held, _movies(spark, root)),
+    train.count(), held.count()
+    builders = {
+        "movie_mean": lambda: movie_mean_predictions(train, held),
+        "knn_item_pearson": lambda: knn_predictions(train, held),
+        "matrix_factorization": lambda: factorization_predictions(train, held),
+        "factorization_machine": lambda: fm_predictions(train, held, _movies(spark, root)),
     }
+    # The predictors fit independently (each seeded), so they are fitted at once
+    # from driver threads over the cached split.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(build)) for name, build in builders.items()}
+        algos = {name: f.result() for name, f in futures.items()}
     hits = top_n_hit_metrics(spark, root).first()
     out = None
     for name, pred in algos.items():

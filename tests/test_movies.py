@@ -97,3 +97,15 @@ def test_mf_beats_movie_mean(spark, sf):
 def test_top_n_hit_metrics_range(spark, sf):
     r = M.top_n_hit_metrics(spark, sf).first()
     assert 0 <= r.hit_rate <= 1 and 0 <= r.arhr <= r.hit_rate
+
+
+def test_recommender_evaluation_agrees_with_each_predictor(spark, sf):
+    got = M.recommender_evaluation(spark, sf).toPandas().set_index("algorithm")
+    assert set(got.index) == {"movie_mean", "knn_item_pearson", "matrix_factorization", "factorization_machine"}
+    base = M.movie_mean_baseline(spark, sf).toPandas()
+    err = base.prediction - base.rating
+    assert (got.n == len(base)).all()
+    assert abs(got.loc["movie_mean", "rmse"] - float((err ** 2).mean() ** 0.5)) < 1e-9
+    assert abs(got.loc["movie_mean", "mae"] - float(err.abs().mean())) < 1e-9
+    assert (got.rmse >= got.mae).all() and (got.mae >= 0).all()
+    assert got.hit_rate.nunique() == 1

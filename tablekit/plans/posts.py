@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -202,7 +203,10 @@ def post_topics_lsa(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
                                                     lambda t: ~t.rlike(r"^\p{N}+$")).alias("tokens"))
     cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=5000, minDF=2).fit(c)
     x = cv.transform(c).select("id", "tf")
-    rows = x.rdd.map(lambda r: IndexedRow(int(r["id"]), OldVectors.fromML(r["tf"])))
+    # The SVD makes one pass over the rows per iteration, so they are kept
+    # (spilling to disk) instead of re-tokenised every pass.
+    rows = x.rdd.map(lambda r: IndexedRow(int(r["id"]), OldVectors.fromML(r["tf"]))) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     svd = IndexedRowMatrix(rows).computeSVD(k, computeU=True)
     sing = [float(v) for v in svd.s.toArray()]
     u = svd.U.rows.map(lambda ir: (int(ir.index), [float(v) for v in ir.vector.toArray()]))

@@ -8,6 +8,7 @@ that every later aggregate works on counted pairs rather than raw tokens.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
@@ -275,7 +276,9 @@ def comment_topics_lda(spark: SparkSession, root: str, k: int = 10, seed: int =
     """Online LDA over the comment vocabulary; each comment's dominant topic and weight."""
     c = _comments(spark, root).select("id", T.content_tokens("comment_text", STOPWORDS).alias("tokens"))
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=5000, minDF=2).fit(c)
-    x = cv.transform(c)
+    # Every LDA iteration samples the corpus, so the counted documents are kept
+    # (spilling to disk) instead of re-tokenised per iteration.
+    x = cv.transform(c).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
     model = LDA(k=k, maxIter=20, optimizer="online", seed=seed).fit(x)
     dist = vector_to_array(F.col("topicDistribution"))
     y = model.transform(x).select("id", dist.alias("d"))

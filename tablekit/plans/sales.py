@@ -1,6 +1,6 @@
 """Shop-sales jobs: outlier cleaning, the monthly shop-item grid with lags and
 lagged mean encodings, the next-month forecast model, date parsing, duplicate
-reports, revenue shares and period lags.
+reports, revenue shares, period lags and forward-filled monthly prices.
 """
 
 from __future__ import annotations
@@ -195,3 +195,46 @@ def read_monthly_sales_folder(spark: SparkSession, folder: str, first_year: int
 
     return read_folder_aligned(spark, folder, SCHEMAS["daily_sales"], r"^sales_\d{4}_\d{2}\.csv$",
                                aliases={"price": "item_price"}, from_name={"date_block_num": block})
+
+
+def price_forward_fill(clean: DataFrame) -> DataFrame:
+    """Monthly (shop, item) rows from the pair's first sale month to the last month
+    in the table: observed mean price and units sold (0 when none), the last
+    observed price carried into months without one, and months since that price.
+
+    The carry is a running ``last(ignorenulls)`` per pair; a pair has at most one
+    row per calendar month, so no window group grows with the data.
+    """
+    keys = ["shop_id", "item_id"]
+    monthly = clean.groupBy(*keys, "date_block_num").agg(F.avg("item_price").alias("price"),
+                                                         F.sum("item_cnt_day").alias("sold"))
+    last_month = clean.select(F.max("date_block_num")).scalar()
+    spans = monthly.groupBy(*keys).agg(F.min("date_block_num").alias("__first"))
+    grid = spans.select(*keys, F.explode(F.sequence("__first", F.lit(last_month))).alias("date_block_num"))
+    x = grid.join(monthly, [*keys, "date_block_num"], "left")
+    upto = Window.partitionBy(*keys).orderBy("date_block_num").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    seen = F.last(F.when(F.col("price").isNotNull(), F.col("date_block_num")), ignorenulls=True).over(upto)
+    return x.select(*keys, F.col("date_block_num").cast("int"), "price",
+                    F.coalesce(F.col("sold"), F.lit(0.0)).alias("sold"),
+                    F.last("price", ignorenulls=True).over(upto).alias("filled_price"),
+                    (F.col("date_block_num") - seen).cast("int").alias("months_since_price"))
+
+
+def sales_price_forward_fill(spark: SparkSession, root: str) -> DataFrame:
+    return price_forward_fill(clean_sales(read_table(spark, root, "daily_sales")))
+
+
+SALES_PRICE_FORWARD_FILL_SQL = f"""
+WITH c AS ({SALES_CLEAN_SQL}),
+m AS (SELECT shop_id, item_id, date_block_num, avg(item_price) AS price, sum(item_cnt_day) AS sold FROM c GROUP BY ALL),
+f AS (SELECT shop_id, item_id, min(date_block_num) AS fm FROM m GROUP BY ALL),
+l AS (SELECT max(date_block_num) AS lm FROM c),
+g AS (SELECT shop_id, item_id, unnest(range(fm, lm + 1)) AS date_block_num FROM f, l)
+SELECT g.shop_id, g.item_id, g.date_block_num::INT AS date_block_num, m.price, coalesce(m.sold, 0.0) AS sold,
+  last_value(m.price IGNORE NULLS) OVER w AS filled_price,
+  (g.date_block_num - last_value(CASE WHEN m.price IS NOT NULL THEN g.date_block_num END IGNORE NULLS) OVER w)::INT
+    AS months_since_price
+FROM g LEFT JOIN m ON g.shop_id = m.shop_id AND g.item_id = m.item_id AND g.date_block_num = m.date_block_num
+WINDOW w AS (PARTITION BY g.shop_id, g.item_id ORDER BY g.date_block_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

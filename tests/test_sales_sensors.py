@@ -98,3 +98,9 @@ def test_table_catalog_lists_declared_columns(spark, sf):
     assert list(posts.column_name) == [f.name for f in catalog.read_table(spark, sf, "posts").schema.fields]
     assert posts.set_index("column_name").loc["hashtags", "data_type"] == "array<string>"
     assert got.table_name.nunique() == 12
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_price_forward_fill_matches_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_matches_sql(sales.sales_price_forward_fill(spark, root), root, sales.SALES_PRICE_FORWARD_FILL_SQL)

@@ -32,3 +32,13 @@ def test_fold_fits_do_not_depend_on_parallelism(spark, odd):
     pb = b["oof"].toPandas().sort_values("sk_id_curr").reset_index(drop=True)
     assert len(pa) == labelled.count()
     assert (pa.fold == pb.fold).all() and ((pa.prob - pb.prob).abs() < 1e-9).all()
+
+
+def test_feature_importance_is_a_ranked_distribution(spark, odd):
+    got = credit_models.credit_feature_importance(spark, odd).toPandas().sort_values("rank")
+    _, _, features = credit_models._inputs(spark, odd)
+    assert set(got.feature) <= set(features)
+    assert (got.importance > 0).all()
+    assert abs(got.importance.sum() - 1.0) < 1e-6
+    assert list(got["rank"]) == list(range(1, len(got) + 1))
+    assert got.importance.is_monotonic_decreasing

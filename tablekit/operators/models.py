@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from tablekit.operators.metrics import ranking_scores
-from tablekit.operators.ordering import dense_codes
+from tablekit.operators.ordering import dense_codes, ranged
 
 MISSING = -1e9
 
@@ -53,8 +53,7 @@ def positions_within(df: DataFrame, group: str, order: Sequence[str], name: str
     per-(partition, group) counts give each slice its offset.
     """
     cols = [group, *order]
-    parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    s = df.repartitionByRange(parts, *cols).withColumn("__pid", F.spark_partition_id())
+    s = ranged(df, cols, "__pid")
     totals = s.groupBy("__pid", group).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", group, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
@@ -170,6 +169,12 @@ def save_models(spark, models: list, path: str, features: Sequence[str]) -> None
         .coalesce(1).write.mode("overwrite").json(f"{path}/features")
 
 
+def models_saved(spark, path: str) -> bool:
+    """Whether anything was ever saved under ``path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def load_models(spark, path: str, k: int, features: Sequence[str]) -> list:
     """Reload k fold models; fails clearly when a model is missing or the saved
     feature list differs from ``features``."""

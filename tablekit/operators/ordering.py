@@ -12,11 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.session import materialize
+
 
 def _partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def ranged(df: DataFrame, order: Sequence[str], pid: str) -> DataFrame:
+    """``df`` in range partitions by ``order``, each row with its partition number ``pid``.
+
+    Spark samples the borders anew whenever it evaluates the partitioning, so the frame is
+    stored once; offsets and rows computed from it then agree.
+    """
+    return materialize(df.repartitionByRange(_partitions(df), *order).withColumn(pid, F.spark_partition_id()), "ranged")
+
+
 def global_prefix_sum(df: DataFrame, order: Sequence[str], values: dict[str, Column],
                       inclusive: bool = True) -> DataFrame:
     """Running sums of ``values`` over the whole frame in ``order`` (ascending, unique order keys).
@@ -26,7 +37,7 @@ def global_prefix_sum(df: DataFrame, order: Sequence[str], values: dict[str, Col
     """
     order = list(order)
     pid = "__pid"
-    s = df.repartitionByRange(_partitions(df), *order).withColumn(pid, F.spark_partition_id())
+    s = ranged(df, order, pid)
     totals = s.groupBy(pid).agg(*[F.sum(v).alias(n) for n, v in values.items()])
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(pid, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"__off_{n}")
@@ -55,3 +66,21 @@ def dense_codes(values: DataFrame, col: str, code_name: str = "code") -> DataFra
     distinct = values.select(col).filter(F.col(col).isNotNull()).distinct().withColumn("__one", F.lit(1))
     coded = global_prefix_sum(distinct, [col], {"__before": F.col("__one")}, inclusive=False)
     return coded.select(col, F.col("__before").cast("int").alias(code_name))
+
+
+def exact_quantiles(df: DataFrame, col: str, shares: Sequence[float]) -> list[float | None]:
+    """Quantiles of a numeric column, interpolated linearly between neighbouring values.
+
+    Equal values are counted first and ranked over range partitions, so no task holds
+    all values. Null values are left out; without any value every quantile is None.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    upto = materialize(global_prefix_sum(counts, [col], {"__upto": F.col("__n")}).select(col, "__upto"), "quantiles")
+    total = upto.agg(F.max("__upto")).first()[0]
+    if total is None:
+        return [None] * len(shares)
+    places = [(total - 1) * s for s in shares]
+    wanted = sorted({p for place in places for p in (int(place), min(int(place) + 1, total - 1))})
+    found = upto.agg(*[F.min(F.when(F.col("__upto") > p, F.col(col))).alias(f"p{p}") for p in wanted]).first()
+    return [float(low + (high - low) * (place - int(place))) for place in places
+            for low, high in [(found[f"p{int(place)}"], found[f"p{min(int(place) + 1, total - 1)}"])]]

@@ -5,15 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.sources.tables import PROJECT_TABLES, read_table, register_tables
+from tablekit.sources.tables import PROJECT_TABLES, read_table, register_tables, table_path
 
 
 def table_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """(table_name, column_name, position, data_type) for every registered table."""
-    names = register_tables(spark, root, PROJECT_TABLES)
+    """(table_name, column_name, position, data_type) for every registered table, as its files store it."""
     rows = []
-    for name in names:
-        for pos, field in enumerate(spark.table(name).schema.fields, start=1):
+    for name in register_tables(spark, root, PROJECT_TABLES):
+        stored = spark.read.parquet(table_path(root, name)).schema
+        for pos, field in enumerate(stored.fields, start=1):
             rows.append((name, field.name, pos, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
 

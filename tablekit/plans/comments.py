@@ -8,10 +8,12 @@ that every later aggregate works on counted pairs rather than raw tokens.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from tablekit.functions import text as T
 from tablekit.operators.metrics import classification_report, ranking_scores
 from tablekit.operators.models import stratified_split
-from tablekit.session import work_path, write_table
+from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table
 
 # Default stop words for the comment vocabulary (a caller may pass others).
@@ -170,18 +172,26 @@ def comment_normalize_text(spark: SparkSession, root: str) -> DataFrame:
     return _comments(spark, root).select("id", normalize_text("comment_text").alias("text_norm"))
 
 
-# Unicode scripts recognised by the script profile, tried in this order.
+# The commonest Unicode scripts, which the script profile tries first.
 SCRIPTS = ["Latin", "Cyrillic", "Greek", "Han", "Hiragana", "Katakana", "Hangul", "Arabic", "Hebrew",
            "Thai", "Devanagari", "Bengali", "Tamil", "Telugu", "Gujarati", "Gurmukhi", "Kannada",
            "Malayalam", "Sinhala", "Armenian", "Georgian", "Ethiopic", "Khmer", "Lao", "Myanmar",
            "Tibetan", "Mongolian", "Cherokee", "Syriac", "Thaana", "Bopomofo", "Yi"]
 
 
+@cache
+def unicode_scripts() -> tuple[str, ...]:
+    """Every script that the running Java knows, the usual ones first."""
+    known = SparkSession.getActiveSession()._jvm.java.lang.Character.UnicodeScript.values()
+    names = {"_".join(part.capitalize() for part in script.name().split("_")) for script in known}
+    return (*SCRIPTS, *sorted(names - set(SCRIPTS) - {"Unknown", "Inherited"}))
+
+
 def word_script(word) -> F.Column:
     """'None' without letters, the script when all letters share one, else 'Mixed'."""
     letters = F.regexp_replace(word, r"[^\p{L}]", "")
     expr = F.when(F.length(letters) == 0, F.lit("None"))
-    for s in SCRIPTS:
+    for s in unicode_scripts():
         expr = expr.when(letters.rlike(rf"^\p{{Is{s}}}+$"), F.lit(s))
     return expr.otherwise(F.lit("Mixed"))
 
@@ -272,10 +282,14 @@ def comment_stratified_split(spark: SparkSession, root: str, seed: int = 7) -> D
     return stratified_split(c, "id", "toxic", {"train": 0.8, "valid": 0.1, "test": 0.1}, seed)
 
 
+# No fixed count drops a word; the document frequency alone decides.
+WHOLE_VOCABULARY = (1 << 31) - 1
+
+
 def comment_topics_lda(spark: SparkSession, root: str, k: int = 10, seed: int = 11) -> DataFrame:
     """Online LDA over the comment vocabulary; each comment's dominant topic and weight."""
     c = _comments(spark, root).select("id", T.content_tokens("comment_text", STOPWORDS).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=5000, minDF=2).fit(c)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=WHOLE_VOCABULARY, minDF=2).fit(c)
     # Every LDA iteration samples the corpus, so the counted documents are kept
     # (spilling to disk) instead of re-tokenised per iteration.
     x = cv.transform(c).select("id", "features").persist(StorageLevel.MEMORY_AND_DISK)
@@ -295,13 +309,30 @@ def toxicity_classifier(spark: SparkSession, root: str, days: int = 60) -> DataF
     cutoff = F.lit(c.select(F.max("created_date")).first()[0]) - F.expr(f"INTERVAL {days} DAYS")
     train = c.filter(F.col("created_date") <= cutoff)
     scored = c.filter(F.col("created_date") > cutoff)
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=50000, minDF=1).fit(train)
-    model = NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label").fit(cv.transform(train))
-    pred = model.transform(cv.transform(scored)).select(
+    # Hashed word counts need no vocabulary, so no word is left out however many there are.
+    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
+    model = NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label").fit(counts.transform(train))
+    pred = model.transform(counts.transform(scored)).select(
         "id", "label", vector_to_array(F.col("probability"))[1].alias("probability"))
     pred = pred.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
-    run = work_path(spark, "runs", "toxicity")
+    run = dataset_path(spark, root, "runs", "toxicity")
     pred = write_table(pred, f"{run}/scored")
     classification_report(pred.withColumn("label", F.col("label").cast("int")), "label", "predicted").write.mode("overwrite").parquet(f"{run}/report")
     ranking_scores(pred, "label", "probability").write.mode("overwrite").parquet(f"{run}/ranking")
     return pred.select("id", "probability", "predicted")
+
+
+def comment_topic_terms(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Size and commonest terms of each topic that leads in at least one comment."""
+    topics = materialize(comment_topics_lda(spark, root).filter(F.col("topic").isNotNull()).select("id", "topic"), "topics")
+    sizes = topics.groupBy("topic").agg(F.count(F.lit(1)).alias("comments"))
+    total = topics.count()
+    words = _comments(spark, root).select("id", F.explode(T.content_tokens("comment_text", STOPWORDS)).alias("term"))
+    counts = words.join(topics, "id").groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n"))
+    first = Window.partitionBy("topic").orderBy(F.desc("n"), "term")
+    best = counts.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= top).groupBy("topic").agg(
+        F.sort_array(F.collect_list(F.struct("place", "term", "n"))).alias("best"))
+    return sizes.join(best, "topic", "left").select(
+        "topic", "comments", (F.col("comments") / total).alias("share"),
+        F.coalesce("best.term", F.array().cast("array<string>")).alias("top_terms"),
+        F.coalesce("best.n", F.array().cast("array<bigint>")).alias("top_counts"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tablekit.operators import encode, metrics, profile, reshape
 from tablekit.operators.clean import (impute_by_group_median, mad_outliers, mean_of_present, ratio,
                                       sentinel_to_null)
-from tablekit.operators.ordering import value_ranks
+from tablekit.operators.ordering import exact_quantiles, value_ranks
 from tablekit.operators.windows import add_group_aggs
-from tablekit.session import work_path, write_table
+from tablekit.session import dataset_path, write_table
 from tablekit.sources.tables import SCHEMAS, read_table
 
 EMPLOYED_SENTINEL = 365243
@@ -177,7 +177,7 @@ CREDIT_FEATURES_NAME = "credit_features"
 
 def credit_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Build and write the credit feature table; returns the table as read back."""
-    return write_table(credit_features(spark, root), work_path(spark, "tables", CREDIT_FEATURES_NAME))
+    return write_table(credit_features(spark, root), dataset_path(spark, root, "tables", CREDIT_FEATURES_NAME))
 
 
 CREDIT_FEATURE_TABLE_SQL = f"""
@@ -617,3 +617,34 @@ SELECT sk_id_curr, count(*)::BIGINT AS events, min(days_instalment) AS first_eve
   0.0 - max(days_entry_payment) AS since_last, 0.0 - min(days_instalment) AS since_first
 FROM installment_payments GROUP BY sk_id_curr
 """
+
+
+AGE_EDGES = (16, 32, 48, 64)
+
+
+def band(value: F.Column, edges: list[float]) -> F.Column:
+    """Number of edges below the value, so that an edge itself belongs to the lower band."""
+    return sum(((value > edge).cast("int") for edge in edges), F.lit(0))
+
+
+def applicant_band_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Default rate by age band and income quartile over the applicants with a known outcome."""
+    known = read_table(spark, root, "applicants").filter(F.col("target").isNotNull()).select(
+        "days_birth", "amt_income_total", "target")
+    quartiles = exact_quantiles(known, "amt_income_total", (0.25, 0.5, 0.75))
+    bands = known.select(band(-F.col("days_birth") / 365, AGE_EDGES).alias("age_band"), "target",
+                         band(F.col("amt_income_total"), [q for q in quartiles if q is not None]).alias("income_band"))
+    return bands.groupBy("age_band", "income_band").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("target") == 1).alias("defaults")).withColumn(
+        "default_rate", F.col("defaults") / F.col("n"))
+
+
+APPLICANT_BAND_RATES_SQL = """
+WITH k AS (SELECT -days_birth / 365.0 AS age, amt_income_total AS income, target FROM applicants WHERE target IS NOT NULL),
+q AS (SELECT quantile_cont(income, [0.25, 0.5, 0.75]) AS q FROM k),
+b AS (SELECT (age > 16)::INT + (age > 32)::INT + (age > 48)::INT + (age > 64)::INT AS age_band,
+             (income > q[1])::INT + (income > q[2])::INT + (income > q[3])::INT AS income_band, target FROM k, q)
+SELECT age_band, income_band, count(*) AS n, count(*) FILTER (WHERE target = 1) AS defaults,
+       count(*) FILTER (WHERE target = 1) / count(*) AS default_rate
+FROM b GROUP BY ALL
+"""

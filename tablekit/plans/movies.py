@@ -552,16 +552,22 @@ def title_trigram_weights(movies: DataFrame) -> DataFrame:
     return c.select("movie_id", "trigram", (F.col("c") / norm).alias("w"))
 
 
-def lsh_title_search(movies: DataFrame, k: int = 5, tables: int = 6, bits: int | None = None,
-                     radius: int = 2, seed: int = 17) -> DataFrame:
+def lsh_tables(bits: int, radius: int, cosine: float, recall: float) -> int:
+    """Tables needed so that a pair of this cosine meets within ``radius`` bits in at least one."""
+    apart = math.acos(cosine) / math.pi
+    meet = sum(math.comb(bits, i) * apart ** i * (1 - apart) ** (bits - i) for i in range(min(radius, bits) + 1))
+    return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
+
+
+def lsh_title_search(movies: DataFrame, k: int = 5, bits: int = 10, radius: int = 2, cosine: float = 0.2,
+                     recall: float = 0.9, seed: int = 17) -> DataFrame:
     """Near-duplicate titles: random-hyperplane codes of trigram vectors in several
     tables, probing every bucket within ``radius`` bits; candidates are scored by
-    their exact cosine and the k best with cosine > 0 are kept per movie."""
+    their exact cosine and the k best with cosine > 0 are kept per movie. The number of
+    tables follows from the ``recall`` wanted for pairs of ``cosine``, whatever the
+    size of the catalogue."""
     w = title_trigram_weights(movies).cache()
-    n = w.select("movie_id").distinct().count()
-    if bits is None:
-        bits = max(4, math.ceil(math.log2(max(n, 2) / 8)))
-    codes = hyperplane_codes(w, "movie_id", "trigram", "w", tables, bits, seed)
+    codes = hyperplane_codes(w, "movie_id", "trigram", "w", lsh_tables(bits, radius, cosine, recall), bits, seed)
     cands = lsh_candidates(codes, "movie_id", bits, radius)
     a = w.select("movie_id", "trigram", F.col("w").alias("wa"))
     b = w.select(F.col("movie_id").alias("other"), "trigram", F.col("w").alias("wb"))

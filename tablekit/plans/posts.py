@@ -201,7 +201,7 @@ def post_topics_lsa(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
     c = _current(spark, root).select("id", F.filter(T.word_tokens("text", 3),
                                                     lambda t: ~t.rlike(r"^\p{N}+$")).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=5000, minDF=2).fit(c)
+    cv = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=(1 << 31) - 1, minDF=2).fit(c)
     x = cv.transform(c).select("id", "tf")
     # The SVD makes one pass over the rows per iteration, so they are kept
     # (spilling to disk) instead of re-tokenised every pass.
@@ -316,3 +316,14 @@ WITH c AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY id ORDER
 SELECT source, is_retweet, count(*)::BIGINT AS n, count(*) / sum(count(*)) OVER (PARTITION BY source) AS row_share
 FROM c GROUP BY source, is_retweet
 """
+
+
+def post_top_authors_monthly(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Monthly posts and words of the authors with the most posts, ties at the last place included."""
+    posts = _current(spark, root).select("user_name", F.trunc("date", "month").alias("month"),
+                                         F.size(T.runs("text", T.NON_SPACE_RUN)).alias("words"))
+    totals = posts.groupBy("user_name").agg(F.count(F.lit(1)).alias("author_posts"))
+    least = totals.orderBy(F.desc("author_posts")).limit(top).agg(F.min("author_posts").alias("least"))
+    leaders = totals.join(F.broadcast(least), F.col("author_posts") >= F.col("least")).drop("least")
+    monthly = posts.groupBy("user_name", "month").agg(F.count(F.lit(1)).alias("posts"), F.sum("words").alias("words"))
+    return monthly.join(leaders, "user_name").select("user_name", "month", "posts", "words", "author_posts")

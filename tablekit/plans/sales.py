@@ -13,7 +13,7 @@ from tablekit.operators.clean import clip
 from tablekit.operators.models import assemble
 from tablekit.operators.windows import add_group_aggs, period_lags
 from tablekit.plans.clicks import duplicate_rows
-from tablekit.session import work_path, write_table
+from tablekit.session import dataset_path, write_table
 from tablekit.sources.tables import SCHEMAS, read_table
 
 SALES_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
@@ -69,7 +69,7 @@ def monthly_features(clean: DataFrame) -> DataFrame:
 
 def sales_monthly_features(spark: SparkSession, root: str) -> DataFrame:
     feats = monthly_features(clean_sales(read_table(spark, root, "daily_sales")))
-    return write_table(feats, work_path(spark, "tables", "sales_monthly_features"))
+    return write_table(feats, dataset_path(spark, root, "tables", "sales_monthly_features"))
 
 
 SALES_MONTHLY_FEATURES_SQL = f"""
@@ -103,7 +103,7 @@ def sales_forecast_model(spark: SparkSession, root: str, first_month: int = 12,
     pred = model.transform(assemble(valid, features, fill=fill)).select(
         "date_block_num", "shop_id", "item_id", "item_cnt_month",
         clip(F.col("prediction"), 0.0, 20.0).alias("prediction"))
-    run = work_path(spark, "runs", "sales_forecast")
+    run = dataset_path(spark, root, "runs", "sales_forecast")
     pred = write_table(pred, f"{run}/predictions")
     y, p = F.col("item_cnt_month"), F.col("prediction")
     pred.agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((p - y) * (p - y))).alias("rmse"),

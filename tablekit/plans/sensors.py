@@ -25,7 +25,7 @@ from pyspark.util import inheritable_thread_target
 from tablekit.operators.metrics import classification_report, confusion_counts
 from tablekit.operators.models import assemble, group_folds
 from tablekit.operators.profile import kurtosis_sample, skewness_sample
-from tablekit.session import work_path, write_table
+from tablekit.session import dataset_path, write_table
 from tablekit.sources.tables import read_table
 
 RAW = ["angular_velocity_x", "angular_velocity_y", "angular_velocity_z",
@@ -71,7 +71,7 @@ def series_features(readings: DataFrame) -> DataFrame:
 
 
 def surface_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return write_table(series_features(_readings(spark, root)), work_path(spark, "tables", "surface_features"))
+    return write_table(series_features(_readings(spark, root)), dataset_path(spark, root, "tables", "surface_features"))
 
 
 def _feature_columns(df: DataFrame) -> list[str]:
@@ -107,7 +107,7 @@ def surface_classifier(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
         preds = preds.unionByName(p)
     lookup = F.array(*[F.lit(n) for n in names])
     preds = preds.withColumn("predicted", F.element_at(lookup, F.col("pi") + 1))
-    run = work_path(spark, "runs", "surface_classifier")
+    run = dataset_path(spark, root, "runs", "surface_classifier")
     preds = write_table(preds, f"{run}/oof")
     preds.groupBy("fold").agg(F.avg((F.col("surface") == F.col("predicted")).cast("double")).alias("accuracy")) \
         .unionByName(preds.agg(F.lit(-1).alias("fold"),

@@ -7,6 +7,7 @@ is written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (as set on the session)."""
+    """The shared folder named by ``spark.checkpoint.dir``, the same for every session that names it."""
     path = spark.sparkContext.getCheckpointDir()
     if path is None:
         path = spark.conf.get("spark.checkpoint.dir", None)
@@ -57,7 +58,8 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir()
-    return path.rstrip("/")
+    # Spark adds a folder of its own per session below the named one.
+    return path.rstrip("/").rpartition("/")[0]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
@@ -65,6 +67,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tablekit", *parts])
 
 
+def dataset_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A lasting path for what is built from the tables in ``root``, apart from other data sets."""
+    return work_path(spark, *parts, hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path below the shared folder for one run's intermediate data."""
     return work_path(spark, *parts, uuid.uuid4().hex)

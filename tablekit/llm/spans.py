@@ -37,8 +37,9 @@ def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, t
     found = F.array(*[F.struct(F.lit(n).alias("rank"), F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)).alias("value"),
                                F.split(text, k.pattern, -1).alias("gap")) for n, k in enumerate(kinds)])
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).where(worth)
-    rows = texts.select("id", text_key("text").alias("key"), F.monotonically_increasing_id().alias("row"),
-                        F.explode(found).alias("of")).where(F.size("of.value") > 0)
+    # Numbered before the kinds are unfolded, so that all spans of one text share its number.
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = texts.select("id", text_key("text").alias("key"), "row", F.explode(found).alias("of")).where(F.size("of.value") > 0)
     pieces = rows.select("id", "key", "row", "of.rank", F.posexplode(F.arrays_zip(F.col("of.value"), F.col("of.gap")))
                          .alias("turn", "piece")).where("piece.value is not null").select(
         "id", "key", "row", "rank", "turn", "piece.value", F.char_length("piece.gap").alias("gap"),

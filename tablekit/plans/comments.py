@@ -22,7 +22,7 @@ from tablekit.functions import text as T
 from tablekit.operators.metrics import classification_report, ranking_scores
 from tablekit.operators.models import stratified_split
 from tablekit.session import dataset_path, materialize, write_table
-from tablekit.sources.tables import read_table
+from tablekit.sources.tables import read_table, table_path
 
 # Default stop words for the comment vocabulary (a caller may pass others).
 STOPWORDS = ["the", "and", "to", "of", "is", "in", "it", "you", "not", "this", "that", "for", "on", "with",
@@ -207,14 +207,19 @@ def comment_script_profile(spark: SparkSession, root: str) -> DataFrame:
                                    F.count_distinct("id").alias("comments"))
 
 
+def word_ids(tokens: DataFrame, max_words: int = 20000) -> DataFrame:
+    """(tok, wid) of the ``max_words`` commonest tokens in column ``tok``: 1 for the commonest, ties by token."""
+    counts = tokens.groupBy("tok").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.col("n").desc(), F.col("tok")).limit(max_words)
+    # At most max_words rows: numbering them in one task and broadcasting is bounded.
+    return top.select("tok", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("tok"))).alias("wid"))
+
+
 def encode_sequences(docs: DataFrame, key: str, tokens, max_words: int = 20000, max_len: int = 100) -> DataFrame:
     """Fixed-length id sequences: ids by frequency rank from 1 (ties by token),
     unknown tokens dropped, last ``max_len`` ids kept, left-padded with 0."""
     toks = docs.select(key, F.posexplode(tokens).alias("pos", "tok"))
-    counts = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.col("n").desc(), F.col("tok")).limit(max_words)
-    # At most max_words rows: numbering them in one task and broadcasting is bounded.
-    vocab = top.select("tok", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("tok"))).alias("wid"))
+    vocab = word_ids(toks, max_words)
     ids = toks.join(F.broadcast(vocab), "tok").groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("pos", "wid"))).alias("s"))
     seq = F.transform(F.col("s"), lambda e: e["wid"].cast("int"))
@@ -336,3 +341,57 @@ def comment_topic_terms(spark: SparkSession, root: str, top: int = 10) -> DataFr
         "topic", "comments", (F.col("comments") / total).alias("share"),
         F.coalesce("best.term", F.array().cast("array<string>")).alias("top_terms"),
         F.coalesce("best.n", F.array().cast("array<bigint>")).alias("top_counts"))
+
+
+def _word_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each word once, with its vector."""
+    return spark.read.parquet(table_path(root, "word_vectors")).groupBy("word").agg(F.min("vector").alias("vector"))
+
+
+def comment_embedding_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """The vector of every word id of the encoded comments, zeros for padding and words without one."""
+    vectors = _word_vectors(spark, root)
+    length = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
+    tokens = _comments(spark, root).select(F.explode(T.sequence_tokens("comment_text")).alias("tok"))
+    padding = spark.range(1).select(F.lit(None).cast("string").alias("tok"), F.lit(0).alias("wid"))
+    found = word_ids(tokens).unionByName(padding).join(vectors, F.col("tok") == F.col("word"), "left")
+    zeros = F.array_repeat(F.lit(0.0).cast("float"), length)
+    return found.select(F.col("wid").alias("word_id"), F.col("tok").alias("token"),
+                        F.col("word").isNotNull().alias("known"), F.coalesce("vector", zeros).alias("vector"))
+
+
+def vocabulary_coverage(texts: dict[str, F.Column], docs: DataFrame, words: DataFrame, unknown: str) -> DataFrame:
+    """How many word types and tokens of each text form are among ``words``.
+
+    The first form of ``texts`` is the raw one and needs an exact match. In the others
+    the lower-case form of a known raw token is known too. The unknown words of each
+    form are written to ``unknown`` with their counts, the commonest first.
+    """
+    raw = next(iter(texts))
+    forms = F.explode(F.array(*[F.struct(F.lit(stage).alias("stage"), T.runs(text, T.NON_SPACE_RUN).alias("tokens"))
+                                for stage, text in texts.items()]))
+    counts = materialize(docs.select(forms.alias("form")).select("form.stage", F.explode("form.tokens").alias("token"))
+                         .groupBy("stage", "token").agg(F.count(F.lit(1)).alias("n")), "tokens")
+    exact = words.select(F.col("word").alias("token")).distinct()
+    lowered = counts.where(F.col("stage") == raw).join(exact, "token", "semi").select(F.lower("token").alias("token"))
+    known = exact.withColumn("is_raw", F.explode(F.array(F.lit(True), F.lit(False)))).unionByName(
+        lowered.withColumn("is_raw", F.lit(False))).distinct().withColumn("known", F.lit(True))
+    marked = materialize(counts.withColumn("is_raw", F.col("stage") == raw).join(known, ["is_raw", "token"], "left"),
+                         "coverage")
+    marked.where("known IS NULL").select("stage", "token", "n").orderBy("stage", F.desc("n"), "token").write.mode(
+        "overwrite").parquet(unknown)
+    found = marked.groupBy("stage").agg(
+        F.count(F.lit(1)).alias("types"), F.count("known").alias("known_types"), F.sum("n").alias("tokens"),
+        F.sum(F.when(F.col("known"), F.col("n"))).alias("known_tokens"))
+    stages = docs.sparkSession.range(1).select(F.explode(F.array(*[F.lit(s) for s in texts])).alias("stage"))
+    return stages.join(found, "stage", "left").fillna(0).select(
+        "*", F.try_divide("known_types", "types").alias("type_share"),
+        F.try_divide("known_tokens", "tokens").alias("token_share"))
+
+
+def comment_vocab_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the comments' words that have a vector: as written, lower-cased, and normalised."""
+    text = F.col("comment_text")
+    forms = {"raw": text, "lower": F.lower(text), "spaced": F.lower(normalize_text("comment_text"))}
+    return vocabulary_coverage(forms, _comments(spark, root), _word_vectors(spark, root),
+                               dataset_path(spark, root, "tables", "words_without_vector"))

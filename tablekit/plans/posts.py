@@ -327,3 +327,37 @@ def post_top_authors_monthly(spark: SparkSession, root: str, top: int = 10) -> D
     leaders = totals.join(F.broadcast(least), F.col("author_posts") >= F.col("least")).drop("least")
     monthly = posts.groupBy("user_name", "month").agg(F.count(F.lit(1)).alias("posts"), F.sum("words").alias("words"))
     return monthly.join(leaders, "user_name").select("user_name", "month", "posts", "words", "author_posts")
+
+
+# Country of the usual spellings of a location, lower-cased and trimmed (a caller may pass others).
+COUNTRIES = {
+    "lagos": "Nigeria", "lagos, nigeria": "Nigeria", "abuja, nigeria": "Nigeria", "ibadan": "Nigeria",
+    "port harcourt": "Nigeria", "london, england": "United Kingdom", "paris": "France", "paris, france": "France",
+    "berlin": "Germany", "nairobi": "Kenya", "toronto, ontario": "Canada", "são paulo": "Brazil",
+    "kraków, polska": "Poland", "new delhi, india": "India", "sydney, nsw": "Australia", "ljubljana": "Slovenia"}
+
+
+def post_country_activity(spark: SparkSession, root: str, countries: dict[str, str] = COUNTRIES) -> DataFrame:
+    """Current posts, their authors and engagement per country of the author's free-text location.
+
+    Places without a country are 'Other', missing locations 'Unknown'.
+    """
+    place = F.lower(F.regexp_replace("user_location", r"(?U)^\s+|\s+$", ""))
+    mapping = F.create_map(*[F.lit(x) for pair in countries.items() for x in pair])
+    country = F.when(F.col("user_location").isNull(), "Unknown").otherwise(F.coalesce(mapping[place], F.lit("Other")))
+    found = _current(spark, root).groupBy(country.alias("country")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("user_name").alias("authors"),
+        F.sum("retweets").alias("retweets_sum"), F.sum("favorites").alias("favorites_sum"))
+    # One row per country of the mapping at most, so one window over all of them is small.
+    return found.withColumn("post_share", F.col("posts") / F.sum("posts").over(Window.partitionBy()))
+
+
+POST_COUNTRY_ACTIVITY_SQL = f"""
+WITH c AS ({CURRENT_POSTS_SQL}),
+m(place, country) AS (VALUES {", ".join(f"('{p}', '{c}')" for p, c in COUNTRIES.items())})
+SELECT CASE WHEN user_location IS NULL THEN 'Unknown' ELSE coalesce(m.country, 'Other') END AS country,
+       count(*) AS posts, count(DISTINCT user_name) AS authors, sum(retweets) AS retweets_sum,
+       sum(favorites) AS favorites_sum, count(*) / (SELECT count(*) FROM c) AS post_share
+FROM c LEFT JOIN m ON lower(regexp_replace(user_location, '^\\s+|\\s+$', '', 'g')) = place
+GROUP BY 1
+"""

@@ -238,3 +238,27 @@ SELECT g.shop_id, g.item_id, g.date_block_num::INT AS date_block_num, m.price, c
 FROM g LEFT JOIN m ON g.shop_id = m.shop_id AND g.item_id = m.item_id AND g.date_block_num = m.date_block_num
 WINDOW w AS (PARTITION BY g.shop_id, g.item_id ORDER BY g.date_block_num ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def recover_shifted_amounts(rows: DataFrame, key: list[str], history: str, lags: int = 5) -> DataFrame:
+    """Estimates the amount before each history from rows that hold the same history shifted in time.
+
+    ``history`` is an array of amounts, the latest first. At lag k, a row whose amounts
+    from k + 2 on equal this row's first ones knows this row's next amount, at its place k.
+    It counts if it is the only such row. The first non-zero amount by rising lag is the
+    estimate; without one it is the mean of the non-zero history on a log scale.
+    """
+    steps, size = F.explode(F.sequence(F.lit(0), F.lit(lags - 1))), F.size(history)
+    later = rows.withColumn("lag", steps).groupBy(
+        "lag", F.slice(history, F.col("lag") + 3, size - 2 - F.col("lag")).alias("shared")).agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.col(history)[F.col("lag")]).alias("amount"))
+    known = later.where("n = 1 AND amount <> 0").drop("n")
+    seeking = rows.select(*key, history, steps.alias("lag")).select(
+        *key, "lag", F.slice(history, 1, size - 2 - F.col("lag")).alias("shared"))
+    hits = seeking.join(known, ["lag", "shared"]).groupBy(*[F.col(c).alias(f"__{c}") for c in key]).agg(
+        F.min(F.struct("lag", "amount")).alias("hit"))
+    seen = F.filter(history, lambda x: x != 0)
+    mean_log = F.aggregate(seen, F.lit(0.0), lambda total, x: total + F.log1p(x)) / F.size(seen)
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key]
+    return rows.join(hits, same, "left").select(
+        *key, F.coalesce("hit.amount", F.when(F.size(seen) > 0, F.expm1(mean_log))).alias("estimate"), "hit.lag")

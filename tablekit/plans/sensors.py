@@ -25,7 +25,7 @@ from pyspark.util import inheritable_thread_target
 from tablekit.operators.metrics import classification_report, confusion_counts
 from tablekit.operators.models import assemble, group_folds
 from tablekit.operators.profile import kurtosis_sample, skewness_sample
-from tablekit.session import dataset_path, write_table
+from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table
 
 RAW = ["angular_velocity_x", "angular_velocity_y", "angular_velocity_z",
@@ -562,3 +562,39 @@ SELECT series_id, window_id::INT AS window_id, (window_id * 16)::INT AS start, c
   sum(CASE WHEN pm >= window_id * 16 THEN abs(x - p) END) AS waveform_length
 FROM e GROUP BY ALL
 """
+
+
+def repeated_features(df: DataFrame, features: list[str], tolerance: float = 1e-9) -> DataFrame:
+    """For each feature its greatest absolute correlation and the first earlier feature it only repeats.
+
+    Every pair of features is correlated over the rows where both are present. Rows
+    unfold into pairs of columns, whose sums combine before the shuffle.
+    """
+    value = F.array(*[F.col(c).cast("double") for c in features])
+    pairs = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"))
+                      for j in range(len(features)) for i in range(j)])
+    unfolded = df.select(value.alias("v"), F.explode(pairs).alias("pair")).select(
+        "pair.*", F.col("v")[F.col("pair.a")].alias("x"), F.col("v")[F.col("pair.b")].alias("y"))
+    both = unfolded.where("x IS NOT NULL AND y IS NOT NULL")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    corr = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    found = both.groupBy("a", "b").agg(F.when(varies, F.abs(corr)).alias("r"))
+    sides = found.select(F.inline(F.array(
+        F.struct(F.col("b").alias("at"), F.col("a").alias("other"), "r"),
+        F.struct(F.col("a").alias("at"), F.col("b").alias("other"), "r"))))
+    repeats = (F.col("r") >= 1 - tolerance) & (F.col("other") < F.col("at"))
+    best = sides.groupBy("at").agg(F.max("r").alias("max_abs_corr"), F.min(F.when(repeats, F.col("other"))).alias("twin"))
+    names = F.array(*[F.lit(c) for c in features])
+    listed = df.sparkSession.range(len(features)).select(F.col("id").cast("int").alias("at"))
+    return listed.join(best, "at", "left").select(
+        F.get(names, F.col("at")).alias("feature"), (F.col("at") + 1).alias("position"), "max_abs_corr",
+        F.get(names, F.col("twin")).alias("twin"), F.col("twin").isNull().alias("keep"))
+
+
+def surface_feature_select(spark: SparkSession, root: str) -> DataFrame:
+    """Which surface features only repeat an earlier one; also writes the feature table without those."""
+    table = surface_feature_table(spark, root)
+    report = materialize(repeated_features(table, [c for c in table.columns if c != "series_id"]), "feature_report")
+    kept = [r.feature for r in report.where("keep").orderBy("position").collect()]
+    write_table(table.select("series_id", *kept), dataset_path(spark, root, "tables", "surface_features_reduced"))
+    return report

@@ -1,10 +1,12 @@
-"""Trade between nations: money flows from buyers to suppliers, and monthly demand next to supply."""
+"""Trade jobs: money flows between nations, demand next to supply, buying habits, ledgers and site catchments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.clean import grouped_number
+from tablekit.operators.spatial import nearest_sites
 from tablekit.sources.tables import table_path
 
 
@@ -79,3 +81,89 @@ SELECT n_name, month, ordered, coalesce(orders, 0) AS orders, shipped, coalesce(
        shipped / nullif(ordered, 0) AS ratio
 FROM d FULL JOIN s USING (n_name, month)
 """
+
+
+def _whole_days(start: Column, end: Column) -> Column:
+    return F.extract(F.lit("DAY"), end - start).cast("long")
+
+
+def customer_purchase_features(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer: how much, how often, how recently and how broadly it buys.
+
+    Recency is measured against the latest order date of all orders. Customers without
+    orders keep their row, with zero counts and null statistics.
+    """
+    orders, lines = _table(spark, root, "orders"), _table(spark, root, "lineitem")
+    day, amount = F.col("o_orderdate"), F.col("o_totalprice")
+    latest = orders.agg(F.max("o_orderdate")).scalar()
+    by_customer = orders.where("o_custkey IS NOT NULL").withColumn("days_ago", _whole_days(day, latest)).groupBy(
+        "o_custkey").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum(amount).alias("amount_sum"), F.avg(amount).alias("amount_mean"),
+        F.min(amount).alias("amount_min"), F.max(amount).alias("amount_max"), F.stddev_samp(amount).alias("amount_std"),
+        F.min(day).alias("first_order"), F.max(day).alias("last_order"), F.min("days_ago").alias("days_since_last"),
+        F.avg(F.floor(F.col("days_ago") / 30)).alias("months_ago_mean"),
+        F.count_distinct(F.trunc(day, "month")).alias("active_months"),
+        F.avg(F.dayofweek(day).isin(1, 7).cast("int")).alias("weekend_share"))
+    buyers = orders.select("o_orderkey", "o_custkey").where("o_custkey IS NOT NULL").distinct()
+    goods = lines.join(buyers, F.col("l_orderkey") == F.col("o_orderkey")).groupBy("o_custkey").agg(
+        F.count_distinct("l_suppkey").alias("suppliers"), F.count_distinct("l_partkey").alias("parts"))
+    found = _table(spark, root, "customer").select("c_custkey").join(
+        by_customer.join(goods, "o_custkey", "left"), F.col("c_custkey") == F.col("o_custkey"), "left")
+    found = found.withColumn("span_days", _whole_days(F.col("first_order"), F.col("last_order")))
+    return found.fillna(0, ["order_count", "active_months", "suppliers", "parts"]).select(
+        "c_custkey", "order_count", "amount_sum", "amount_mean", "amount_min", "amount_max", "amount_std", "first_order",
+        "last_order", "span_days", "days_since_last", "months_ago_mean", "active_months", "weekend_share", "suppliers",
+        "parts")
+
+
+CUSTOMER_PURCHASE_FEATURES_SQL = """
+WITH o AS (SELECT *, date_sub('day', o_orderdate, (SELECT max(o_orderdate) FROM orders)) AS ago FROM orders),
+a AS (SELECT o_custkey, count(*) AS order_count, sum(o_totalprice) AS amount_sum, avg(o_totalprice) AS amount_mean,
+             min(o_totalprice) AS amount_min, max(o_totalprice) AS amount_max, stddev_samp(o_totalprice) AS amount_std,
+             min(o_orderdate) AS first_order, max(o_orderdate) AS last_order, min(ago) AS days_since_last,
+             avg(ago // 30) AS months_ago_mean, count(DISTINCT date_trunc('month', o_orderdate)) AS active_months,
+             avg((dayofweek(o_orderdate) IN (0, 6))::INT) AS weekend_share
+      FROM o GROUP BY o_custkey),
+g AS (SELECT o_custkey, count(DISTINCT l_suppkey) AS suppliers, count(DISTINCT l_partkey) AS parts
+      FROM orders JOIN lineitem ON l_orderkey = o_orderkey GROUP BY o_custkey)
+SELECT c_custkey, coalesce(order_count, 0) AS order_count, amount_sum, amount_mean, amount_min, amount_max, amount_std,
+       first_order, last_order, date_sub('day', first_order, last_order) AS span_days, days_since_last, months_ago_mean,
+       coalesce(active_months, 0) AS active_months, weekend_share, coalesce(suppliers, 0) AS suppliers,
+       coalesce(parts, 0) AS parts
+FROM customer LEFT JOIN a ON a.o_custkey = c_custkey LEFT JOIN g ON g.o_custkey = c_custkey
+"""
+
+LEDGER_LINE = "o_orderkey long, o_custkey long, total string"
+
+
+def clean_order_ledger(lines: DataFrame, corrections: DataFrame, customers: DataFrame, nations: DataFrame,
+                       rejected: str) -> DataFrame:
+    """Orders of a text ledger with their amount as a number and the buyer's nation.
+
+    ``lines`` has one comma-separated line (order, customer, total) in column ``value``.
+    A row of ``corrections`` (o_orderkey, amount) overrides the total of its order. Lines
+    with neither a readable total nor a correction are written to ``rejected`` unchanged.
+    """
+    parsed = lines.select("value", F.inline(F.array(F.from_csv("value", LEDGER_LINE))))
+    fixed = parsed.join(corrections.select("o_orderkey", F.col("amount").alias("correction")), "o_orderkey", "left")
+    priced = fixed.withColumn("amount", F.coalesce("correction", grouped_number("total")))
+    priced.where("amount IS NULL").select("value").write.mode("overwrite").text(rejected)
+    homes = customers.groupBy(F.col("c_custkey").alias("o_custkey")).agg(F.min("c_nationkey").alias("n_nationkey"))
+    names = nations.groupBy("n_nationkey").agg(F.min("n_name").alias("name"))
+    return priced.where("amount IS NOT NULL").join(homes.join(names, "n_nationkey"), "o_custkey", "left").select(
+        "o_orderkey", "amount", F.col("correction").isNotNull().alias("corrected"),
+        F.coalesce("name", F.lit("unknown")).alias("nation"))
+
+
+def site_catchments(customers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Customers, distances and balances of each supplier site, every customer going to its nearest site.
+
+    ``customers`` has x, y and c_acctbal, ``sites`` has x, y and s_suppkey. Customers of
+    one place are added up first, so that a crowded place costs as much as any other.
+    """
+    places = customers.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"), F.sum("c_acctbal").alias("balance"))
+    nearest = nearest_sites(places, sites, "s_suppkey")
+    summary = nearest.groupBy("s_suppkey").agg(
+        F.sum("n").alias("customers"), (F.sum(F.col("distance") * F.col("n")) / F.sum("n")).alias("distance_mean"),
+        F.max("distance").alias("distance_max"), F.sum("balance").alias("balance_sum"))
+    return sites.select("s_suppkey").distinct().join(summary, "s_suppkey", "left").fillna(0, ["customers"])

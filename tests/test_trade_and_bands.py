@@ -1,12 +1,15 @@
 import pytest
 
-from tablekit.plans import comments, credit, posts, trade
+from tablekit.plans import comments, credit, events, posts, trade
 from tests.oracle import assert_matches_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [(trade.nation_trade_flow, trade.NATION_TRADE_FLOW_SQL),
                                       (trade.nation_demand_supply, trade.NATION_DEMAND_SUPPLY_SQL),
+                                      (trade.customer_purchase_features, trade.CUSTOMER_PURCHASE_FEATURES_SQL),
+                                      (events.user_activity_features, events.USER_ACTIVITY_FEATURES_SQL),
+                                      (posts.post_country_activity, posts.POST_COUNTRY_ACTIVITY_SQL),
                                       (credit.applicant_band_rates, credit.APPLICANT_BAND_RATES_SQL)])
 def test_job_matches_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"

@@ -570,11 +570,9 @@ def repeated_features(df: DataFrame, features: list[str], tolerance: float = 1e-
     Every pair of features is correlated over the rows where both are present. Rows
     unfold into pairs of columns, whose sums combine before the shuffle.
     """
-    value = F.array(*[F.col(c).cast("double") for c in features])
-    pairs = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"))
-                      for j in range(len(features)) for i in range(j)])
-    unfolded = df.select(value.alias("v"), F.explode(pairs).alias("pair")).select(
-        "pair.*", F.col("v")[F.col("pair.a")].alias("x"), F.col("v")[F.col("pair.b")].alias("y"))
+    values = df.select(F.array(*[F.col(c).cast("double") for c in features]).alias("v"))
+    unfolded = values.select("v", F.posexplode("v").alias("b", "y")).select(
+        "b", "y", F.posexplode(F.slice("v", 1, F.col("b"))).alias("a", "x"))
     both = unfolded.where("x IS NOT NULL AND y IS NOT NULL")
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     corr = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tablekit.functions.time import trunc_ntz
 from tablekit.sources.tables import SCHEMAS
-from tablekit.streaming.tables import current, reduce_latest, replace_by_batch, run_keyed_stream
+from tablekit.streaming.tables import current, newest_version, reduce_latest, run_keyed_stream
 
 
 def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: str = "parquet",
@@ -25,30 +25,36 @@ def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: s
     return reader.load(landing)
 
 
+def newest_fetch(posts: DataFrame) -> DataFrame:
+    return reduce_latest(posts, ["id"], "fetched_at")
+
+
+def first_fetch(posts: DataFrame) -> DataFrame:
+    return reduce_latest(posts, ["id"], "fetched_at", earliest=True)
+
+
 def post_upsert_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, audit: str,
-                       max_files: int | None = None, buckets: int = 16) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Merge landed post fetches into ``target``: the newest fetch of each id wins.
     One audit row per micro-batch records the table size before, the rows that
     arrived and the size after."""
     stream = _file_stream(spark, landing, SCHEMAS["posts"], max_files=max_files)
-    run_keyed_stream(stream, target, checkpoint, ["id"], lambda df: reduce_latest(df, ["id"], "fetched_at"),
-                     buckets=buckets, audit=audit)
-    return current(spark, target)
+    run_keyed_stream(stream, target, checkpoint, ["id"], newest_fetch, audit=audit)
+    return current(spark, target, newest_fetch)
 
 
 def post_first_fetch_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                            max_files: int | None = None, buckets: int = 16) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Keep the first fetch of each post. The stored table is the sink: when a later
-    fetch happens to land before the first one, the first one replaces it in place,
+    fetch happens to land before the first one, the first one takes its place,
     so readers only ever see each id's earliest fetch."""
     stream = _file_stream(spark, landing, SCHEMAS["posts"], max_files=max_files)
-    run_keyed_stream(stream, target, checkpoint, ["id"],
-                     lambda df: reduce_latest(df, ["id"], "fetched_at", earliest=True), buckets=buckets)
-    return current(spark, target).select("id", "user_name", "date", "text", "retweets", "favorites", "fetched_at")
+    run_keyed_stream(stream, target, checkpoint, ["id"], first_fetch)
+    return current(spark, target, first_fetch).select("id", "user_name", "date", "text", "retweets", "favorites", "fetched_at")
 
 
 def click_hourly_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        max_files: int | None = None, buckets: int = 8) -> DataFrame:
+                        max_files: int | None = None) -> DataFrame:
     """Hourly clicks and attributions kept current as click files land.
 
     The running totals live in the streaming aggregation state (no watermark, so
@@ -58,6 +64,6 @@ def click_hourly_stream(spark: SparkSession, landing: str, target: str, checkpoi
     stream = _file_stream(spark, landing, SCHEMAS["click_log"], max_files=max_files)
     totals = stream.groupBy(trunc_ntz("click_time", "HOUR").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("is_attributed") == 1).alias("attributed"))
-    run_keyed_stream(totals, target, checkpoint, ["hour_start"], replace_by_batch(["hour_start"]),
-                     buckets=buckets, output_mode="update", stamp_batch=True)
-    return current(spark, target)
+    latest_totals = newest_version(["hour_start"])
+    run_keyed_stream(totals, target, checkpoint, ["hour_start"], latest_totals, output_mode="update")
+    return current(spark, target, latest_totals)

@@ -1,31 +1,25 @@
 """Keyed tables kept current by Structured Streaming micro-batches.
 
-Plain Parquet has no MERGE, so a stored table is partitioned by a hash bucket of
-its key. Each micro-batch (``foreachBatch``) reduces its rows to one per key,
-reads only the buckets it touches, merges, stages the result under the table and
-overwrites just those bucket partitions. The merge is a pure function of (stored
-rows, batch rows), so replaying a batch after a failure gives the same table; the
-stream's checkpoint records which files were consumed, so a restart resumes
-without counting anything twice.
+Each micro-batch is stored as a version of its own: its rows, one per key, in a new
+folder, and then one row in a log that makes the version count. Readers take the
+versions in the log and reduce them to one row per key. A batch therefore writes only
+what it brought, and a run that stops between two writes leaves the table as it was;
+the replayed batch writes the same version again. Now and then a version holds the
+whole table, so that readers need only the versions since then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-BUCKET = "__bucket"
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created for the current batch."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
-
+# Every so many versions one holds the whole table.
+WHOLE_EVERY = 16
+LOG = "version long, stream string, batch_id long, whole boolean, old_count long, new_rows long, merged_count long"
+STAMP = "__version"
 
 def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
@@ -35,92 +29,83 @@ def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame
         return None
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def reduce_latest(df: DataFrame, keys: Sequence[str], version: str, earliest: bool = False) -> DataFrame:
     """One row per key: the row with the greatest (or smallest) ``version``.
 
     ``max_by``/``min_by`` aggregate partially on the map side, so a key holding
     many rows is reduced before the shuffle.
     """
-    cols = [c for c in df.columns]
     pick = F.min_by if earliest else F.max_by
-    row = pick(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("__row")
+    row = pick(F.struct(*[F.col(c) for c in df.columns]), F.col(version)).alias("__row")
     return df.groupBy(*keys).agg(row).select("__row.*")
 
 
-def merge_batch(batch: DataFrame, target: str, keys: Sequence[str], batch_id: int, buckets: int,
-                reduce: Callable[[DataFrame], DataFrame]) -> dict:
-    """Merge one micro-batch into the bucketed table at ``target``.
+def versions(spark: SparkSession, target: str) -> list[Row]:
+    """The log from the last version that holds the whole table on, oldest first."""
+    log = read_table_or_none(spark, f"{target}/log", LOG)
+    if log is None:
+        return []
+    recent = log.orderBy(F.desc("version")).limit(WHOLE_EVERY + 1).collect()
+    last_whole = next(i for i, row in enumerate(recent) if row.whole)
+    return recent[last_whole::-1]
+
+
+def stored_rows(spark: SparkSession, target: str, log: list[Row]) -> DataFrame:
+    """The rows of all versions in ``log``; a key has a row in each version that changed it."""
+    return spark.read.parquet(*[f"{target}/data/{row.version}" for row in log])
+
 
-    ``reduce`` maps any set of rows (stored and new together) to one row per key.
-    Returns counts for auditing: rows in, rows stored in the touched buckets
-    before and after.
+def current(spark: SparkSession, target: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table as of its last complete version, one row per key, without bookkeeping columns."""
+    return reduce(stored_rows(spark, target, versions(spark, target))).drop(STAMP)
+
+
+def newest_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reduction for streams whose batches carry complete new values for a key
+    (for example updated aggregate totals): the most recent version wins."""
+    return lambda df: reduce_latest(df, keys, STAMP)
+
+
+def merge_batch(batch: DataFrame, target: str, keys: Sequence[str], stream: str, batch_id: int,
+                reduce: Callable[[DataFrame], DataFrame]) -> Row:
+    """Store one micro-batch of ``stream`` as the next version and return its row of the log.
+
+    ``reduce`` maps any set of rows (stored and new together) to one row per key. A batch
+    that is in the log already is not stored again.
     """
     spark = batch.sparkSession
-    incoming = reduce(batch).withColumn(BUCKET, bucket_of(keys, buckets)).cache()
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        incoming.unpersist()
-        return {"touched_before": 0, "touched_after": 0}
-    stored = read_table_or_none(spark, target)
-    before = 0
-    if stored is not None:
-        old = stored.filter(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-        before = old.count()
-        merged = reduce(old.drop(BUCKET).unionByName(incoming.drop(BUCKET)))
-    else:
-        merged = reduce(incoming.drop(BUCKET))
-    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
-    staging = f"{target}/_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    after = staged.count()
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target)
-    _delete_own(spark, staging)
-    incoming.unpersist()
-    return {"touched_before": before, "touched_after": after}
-
-
-VERSION = "__batch"
-
-
-def current(spark: SparkSession, target: str) -> DataFrame:
-    """The stored table without its bookkeeping columns."""
-    return spark.read.parquet(target).drop(BUCKET, VERSION)
-
-
-def replace_by_batch(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reduction for streams whose batches carry complete new values for a key
-    (for example updated aggregate totals): the most recent batch wins."""
-    return lambda df: reduce_latest(df, keys, VERSION)
+    log = versions(spark, target)
+    if log:
+        done = spark.read.schema(LOG).parquet(f"{target}/log").where(
+            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).first()
+        if done:
+            return done
+    version, before = (log[-1].version + 1, log[-1].merged_count) if log else (0, 0)
+    whole = not log or len(log) >= WHOLE_EVERY
+    stamped = batch.withColumn(STAMP, F.lit(version).cast("long"))
+    rows, old = reduce(stamped), stored_rows(spark, target, log) if log else None
+    if whole and log:
+        rows = reduce(old.unionByName(rows))
+    path = f"{target}/data/{version}"
+    rows.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path)
+    count = written.count() if whole else before + written.join(old.select(*keys), list(keys), "anti").count()
+    row = spark.createDataFrame([(version, stream, batch_id, whole, before, batch.count(), count)], LOG).coalesce(1)
+    row.write.mode("append").parquet(f"{target}/log")
+    return row.first()
 
 
 def run_keyed_stream(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str],
-                     reduce: Callable[[DataFrame], DataFrame], buckets: int = 16,
-                     audit: str | None = None, output_mode: str = "append", stamp_batch: bool = False) -> None:
+                     reduce: Callable[[DataFrame], DataFrame], audit: str | None = None,
+                     output_mode: str = "append") -> None:
     """Run ``stream`` over everything available now, merging each micro-batch into
-    ``target``; optionally append one audit row per batch (idempotent per batch id)."""
+    ``target``; optionally keep one audit row per batch (idempotent per batch id)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if stamp_batch:
-            batch = batch.withColumn(VERSION, F.lit(batch_id).cast("long"))
-        arrived = batch.count()
-        stats = merge_batch(batch, target, keys, batch_id, buckets, reduce)
+        done = merge_batch(batch, target, keys, checkpoint, batch_id, reduce)
         if audit is not None:
-            prev = read_table_or_none(spark, audit)
-            old = 0
-            if prev is not None:
-                last = prev.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-                old = last[0]["merged_count"] if last else 0
-            merged = old - stats["touched_before"] + stats["touched_after"]
-            row = spark.createDataFrame([(batch_id, old, arrived, merged)],
-                                        "batch_id long, old_count long, new_rows long, merged_count long")
-            row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(audit)
+            row = batch.sparkSession.createDataFrame([done], LOG).select("old_count", "new_rows", "merged_count")
+            row.write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}")
 
     query = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,7 +26,7 @@ from tablekit.operators.metrics import regression_metrics
 from tablekit.operators.ordering import dense_codes
 from tablekit.operators.similarity import (block_top_k, gram_products, hyperplane_codes, lsh_candidates,
                                            segment_candidates)
-from tablekit.session import bounded_broadcast
+from tablekit.session import bounded_broadcast, materialize
 from tablekit.sources.tables import GENRES, read_table
 
 CATALOGUE_BOUND = 100_000
@@ -328,26 +329,40 @@ def top_n_hit_metrics(spark: SparkSession, root: str, n: int = 10, min_ratings:
                  F.avg(F.coalesce(1.0 / F.col("rank"), F.lit(0.0))).alias("arhr"))
 
 
-def list_quality_metrics(spark: SparkSession, root: str, n: int = 10, min_ratings: int = 20,
-                         good: float = 4.0) -> DataFrame:
-    """User coverage (a list holding a movie scored >= ``good``), diversity
-    (1 - mean cosine of pairs within a list) and novelty (mean popularity rank)."""
-    r = _ratings(spark, root)
-    lists = popularity_top_n(r, None, n, min_ratings).cache()
-    sims = item_cosine(r, min_ratings).select("movie_id", F.col("neighbor_id").alias("other"), "cosine")
-    pos = lists.select("user_id", "rank", "movie_id")
-    pairs = pos.join(pos.select("user_id", F.col("rank").alias("r2"), F.col("movie_id").alias("other")), "user_id") \
-        .filter(F.col("rank") < F.col("r2"))
-    pair_sim = pairs.join(sims, ["movie_id", "other"], "left").fillna(0.0, ["cosine"])
-    diversity = 1.0 - (pair_sim.agg(F.avg("cosine")).first()[0] or 0.0)
-    pop = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
+def list_quality(lists: DataFrame, ratings: DataFrame, min_ratings: int = 20, good: float = 4.0,
+                 by: list[str] | None = None) -> DataFrame:
+    """Quality of top lists (user_id, rank, movie_id, score), for each value of the columns ``by``.
+
+    Coverage is the share of users whose list holds a movie scored >= ``good``, diversity
+    is 1 - the mean cosine of pairs within a list, and novelty the mean popularity rank.
+    """
+    by = by or []
+    sims = item_cosine(ratings, min_ratings).select("movie_id", F.col("neighbor_id").alias("other"), "cosine")
+    places = lists.select(*by, "user_id", "rank", "movie_id")
+    pairs = places.join(places.withColumnsRenamed({"rank": "r2", "movie_id": "other"}), [*by, "user_id"]).filter(
+        F.col("rank") < F.col("r2"))
+    pop = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c"))
     # Popularity rank 1 = most rated (ties by smaller movie_id), numbered without a global window.
     pop_rank = dense_codes(pop.select(F.struct(F.negative("c").alias("a"), F.col("movie_id").alias("m")).alias("o")),
                            "o", "p").select(F.col("o.m").alias("movie_id"), (F.col("p") + 1).alias("pop_rank"))
-    novelty = lists.join(pop_rank, "movie_id").agg(F.avg("pop_rank")).first()[0]
-    per_user = lists.groupBy("user_id").agg(F.max(F.col("score") >= good).alias("covered"))
-    out = per_user.agg(F.count(F.lit(1)).alias("users"), F.avg(F.col("covered").cast("double")).alias("coverage"))
-    return out.select("users", "coverage", F.lit(diversity).alias("diversity"), F.lit(novelty).cast("double").alias("novelty"))
+
+    def summary(df: DataFrame, *values) -> DataFrame:
+        # A constant stands for the missing group when all lists are summed up together.
+        return df.groupBy(*by, F.lit(1).alias("all")).agg(*values)
+
+    per_user = lists.groupBy(*by, "user_id").agg(F.max(F.col("score") >= good).alias("covered"))
+    out = summary(per_user, F.count(F.lit(1)).alias("users"), F.avg(F.col("covered").cast("double")).alias("coverage"))
+    out = out.join(summary(pairs.join(sims, ["movie_id", "other"], "left"),
+                           (1 - F.avg(F.coalesce("cosine", F.lit(0.0)))).alias("diversity")), [*by, "all"], "left")
+    out = out.join(summary(lists.join(pop_rank, "movie_id"), F.avg("pop_rank").alias("novelty")), [*by, "all"], "left")
+    return out.select(*by, "users", "coverage", F.coalesce("diversity", F.lit(1.0)).alias("diversity"), "novelty")
+
+
+def list_quality_metrics(spark: SparkSession, root: str, n: int = 10, min_ratings: int = 20,
+                         good: float = 4.0) -> DataFrame:
+    """Coverage, diversity and novelty of the popularity lists."""
+    r = _ratings(spark, root)
+    return list_quality(materialize(popularity_top_n(r, None, n, min_ratings), "top_lists"), r, min_ratings, good)
 
 
 def hybrid_predictions(ratings: DataFrame, w_movie: float = 0.5, w_user: float = 0.5) -> DataFrame:
@@ -500,30 +515,40 @@ def factorization_machine_ratings(spark: SparkSession, root: str) -> DataFrame:
     return fm_predictions(train, held, _movies(spark, root))
 
 
-def recommender_evaluation(spark: SparkSession, root: str) -> DataFrame:
-    """RMSE and MAE of each predictor on the leave-one-out held-out ratings, with the
-    top-10 hit rate of the popularity lists (same for every predictor)."""
+def recommender_evaluation(spark: SparkSession, root: str, n: int = 10, candidates: int = 30,
+                           min_ratings: int = 20) -> DataFrame:
+    """Accuracy, top-N hits and list quality of each rating predictor.
+
+    One rating of each user is held out. Every predictor scores it together with the
+    ``candidates`` best-rated movies that the user has not rated, and its ``n`` best
+    form the user's list. The held-out movie is a hit if it is in that list.
+    """
     train, held = _split(spark, root)
-    train, held = train.cache(), held.cache()
-    train.count(), held.count()
+    train, held = materialize(train, "train"), materialize(held.select("user_id", "movie_id", "rating"), "held_out")
+    popular = popularity_top_n(train, None, candidates, min_ratings).select("user_id", "movie_id").join(
+        held, ["user_id", "movie_id"], "anti").withColumn("rating", F.lit(None).cast("double"))
+    asked = materialize(held.unionByName(popular), "candidates")
     builders = {
-        "movie_mean": lambda: movie_mean_predictions(train, held),
-        "knn_item_pearson": lambda: knn_predictions(train, held),
-        "matrix_factorization": lambda: factorization_predictions(train, held),
-        "factorization_machine": lambda: fm_predictions(train, held, _movies(spark, root)),
+        "movie_mean": lambda: movie_mean_predictions(train, asked),
+        "knn_item_pearson": lambda: knn_predictions(train, asked),
+        "matrix_factorization": lambda: factorization_predictions(train, asked),
+        "factorization_machine": lambda: fm_predictions(train, asked, _movies(spark, root)),
     }
     # The predictors fit independently (each seeded), so they are fitted at once
-    # from driver threads over the cached split.
+    # from driver threads over the stored split.
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(build)) for name, build in builders.items()}
-        algos = {name: f.result() for name, f in futures.items()}
-    hits = top_n_hit_metrics(spark, root).first()
-    out = None
-    for name, pred in algos.items():
-        m = regression_metrics(pred, "rating", "prediction").select(
-            F.lit(name).alias("algorithm"), F.col("n").cast("long"), "rmse", "mae")
-        out = m if out is None else out.unionByName(m)
-    return out.select("*", F.lit(hits["hit_rate"]).alias("hit_rate"), F.lit(hits["arhr"]).alias("arhr"))
+        predicted = [f.result().select(F.lit(name).alias("algorithm"), "user_id", "movie_id", "rating", "prediction")
+                     for name, f in futures.items()]
+    best_first = Window.partitionBy("algorithm", "user_id").orderBy(F.desc("prediction"), "movie_id")
+    ranked = materialize(reduce(DataFrame.unionByName, predicted).withColumn("rank", F.row_number().over(best_first)),
+                         "ranked")
+    tests, hit, error = ranked.where("rating IS NOT NULL"), F.col("rank") <= n, F.col("prediction") - F.col("rating")
+    accuracy = tests.groupBy("algorithm").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
+        F.avg(hit.cast("double")).alias("hit_rate"), F.avg(F.when(hit, 1 / F.col("rank")).otherwise(0.0)).alias("arhr"))
+    lists = ranked.where(hit).withColumnRenamed("prediction", "score")
+    return accuracy.join(list_quality(lists, train, min_ratings, by=["algorithm"]).drop("users"), "algorithm")
 
 
 def fuzzy_match(queries: DataFrame, catalogue: DataFrame, max_dist: int = 2) -> DataFrame:

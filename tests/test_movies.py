@@ -108,4 +108,7 @@ def test_recommender_evaluation_agrees_with_each_predictor(spark, sf):
     assert abs(got.loc["movie_mean", "rmse"] - float((err ** 2).mean() ** 0.5)) < 1e-9
     assert abs(got.loc["movie_mean", "mae"] - float(err.abs().mean())) < 1e-9
     assert (got.rmse >= got.mae).all() and (got.mae >= 0).all()
-    assert got.hit_rate.nunique() == 1
+    assert got.hit_rate.between(0, 1).all() and (got.arhr <= got.hit_rate).all()
+    assert got.coverage.between(0, 1).all() and got.diversity.between(0, 1).all() and (got.novelty >= 1).all()
+    # Each predictor ranks the candidates itself, so the lists differ.
+    assert got.novelty.nunique() > 1

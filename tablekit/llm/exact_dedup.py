@@ -71,7 +71,7 @@ def exact_duplicates(rows: DataFrame, incoming: Column) -> DataFrame:
     """
     known = materialize(text_groups(rows.where(~incoming)), "snapshot")
     fresh = materialize(text_groups(rows.where(incoming)), "batch")
-    buckets = 1 + known.count() // BUCKET_KEYS
+    buckets = 1 + max(known.count(), fresh.count()) // BUCKET_KEYS
     filters = materialize(build_filters(known, buckets), "filters")
     found = screen(fresh, filters, buckets).join(
         known.withColumnsRenamed({"keep_id": "known_id", "group_size": "known_size"}), ["digest", "bytes"])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.operators.ordering import dense_codes
+from tablekit.operators.ordering import dense_codes, exact_quantiles
 from tablekit.session import bounded_broadcast
 
 
@@ -38,10 +38,9 @@ def label_encode(df: DataFrame, col: str, code: str = "code", max_levels: int =
 
 def fit_scaling(df: DataFrame, col: str) -> dict:
     """Statistics for standard, robust and min-max scaling, over non-null values."""
-    q = F.percentile(F.col(col), [0.25, 0.5, 0.75])
-    row = df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"), q.alias("q"),
+    row = df.agg(F.avg(col).alias("mean"), F.stddev_pop(col).alias("std"),
                  F.min(col).alias("min"), F.max(col).alias("max")).first()
-    q = row["q"] or [None, None, None]
+    q = exact_quantiles(df, col, [0.25, 0.5, 0.75])
     return {"mean": row["mean"], "std": row["std"], "q25": q[0], "median": q[1], "q75": q[2],
             "min": row["min"], "max": row["max"]}
 

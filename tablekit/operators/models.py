@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from tablekit.operators.metrics import ranking_scores
-from tablekit.operators.ordering import dense_codes, ranged
+from tablekit.operators.ordering import dense_codes, group_quantiles, ranged
+from tablekit.operators.profile import long_values
 
 MISSING = -1e9
 
@@ -201,6 +202,6 @@ __all__ = ["Pipeline", "assemble", "fit_out_of_fold", "group_folds", "hash_folds
 
 
 def median_fill(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Per-feature medians (0 for an all-null feature), one aggregation pass."""
-    row = df.agg(*[F.median(c).alias(c) for c in features]).first()
-    return {c: float(row[c]) if row[c] is not None else 0.0 for c in features}
+    """Per-feature medians, 0 for an all-null feature."""
+    rows = group_quantiles(long_values(df, features), ["column_name"], "value", [0.5]).collect()
+    return dict.fromkeys(features, 0.0) | {r.column_name: r.quantiles[0] for r in rows}

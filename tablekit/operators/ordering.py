@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.session import materialize
+from tablekit.operators.windows import add_group_aggs
+from tablekit.session import bounded_broadcast, materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -68,19 +69,37 @@ def dense_codes(values: DataFrame, col: str, code_name: str = "code") -> DataFra
     return coded.select(col, F.col("__before").cast("int").alias(code_name))
 
 
-def exact_quantiles(df: DataFrame, col: str, shares: Sequence[float]) -> list[float | None]:
-    """Quantiles of a numeric column, interpolated linearly between neighbouring values.
+def group_quantiles(df: DataFrame, keys: Sequence[str], col: str, shares: Sequence[float]) -> DataFrame:
+    """(keys..., quantiles): an array with a quantile of the group's values for each share.
 
-    Equal values are counted first and ranked over range partitions, so no task holds
-    all values. Null values are left out; without any value every quantile is None.
+    Quantiles are interpolated linearly between neighbouring values. Equal values are
+    counted first and ranked over range partitions, so no task holds a whole group. Null
+    keys form their own group, null values are left out, and groups without values are missing.
     """
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    upto = materialize(global_prefix_sum(counts, [col], {"__upto": F.col("__n")}).select(col, "__upto"), "quantiles")
-    total = upto.agg(F.max("__upto")).first()[0]
-    if total is None:
-        return [None] * len(shares)
-    places = [(total - 1) * s for s in shares]
-    wanted = sorted({p for place in places for p in (int(place), min(int(place) + 1, total - 1))})
-    found = upto.agg(*[F.min(F.when(F.col("__upto") > p, F.col(col))).alias(f"p{p}") for p in wanted]).first()
-    return [float(low + (high - low) * (place - int(place))) for place in places
-            for low, high in [(found[f"p{int(place)}"], found[f"p{min(int(place) + 1, total - 1)}"])]]
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, F.col(col).cast("double").alias("__value")).agg(
+        F.count(F.lit(1)).alias("__n"))
+    upto = global_prefix_sum(counts, [*keys, "__value"], {"__upto": F.col("__n")})
+    upto = add_group_aggs(upto, keys, {"__size": F.sum("__n"), "__end": F.max("__upto")})
+    rank = F.col("__upto") - F.col("__end") + F.col("__size")
+
+    def quantile(share: float) -> Column:
+        place = (F.col("__size") - 1) * F.lit(float(share))
+        low = F.min(F.when(rank > F.floor(place), F.col("__value")))
+        high = F.min(F.when(rank > F.ceil(place), F.col("__value")))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    return materialize(upto.groupBy(*keys).agg(F.array(*[quantile(s) for s in shares]).alias("quantiles")), "quantiles")
+
+
+def add_group_quantiles(df: DataFrame, keys: Sequence[str], col: str, shares: Sequence[float], name: str) -> DataFrame:
+    """``df`` with the quantiles of each row's group as array ``name``, null for groups without values."""
+    found = group_quantiles(df, keys, col, shares).select(*[F.col(k).alias(f"__q_{k}") for k in keys],
+                                                          F.col("quantiles").alias(name))
+    same = [F.col(k).eqNullSafe(F.col(f"__q_{k}")) for k in keys]
+    return df.join(bounded_broadcast(found), same, "left").drop(*[f"__q_{k}" for k in keys])
+
+
+def exact_quantiles(df: DataFrame, col: str, shares: Sequence[float]) -> list[float | None]:
+    """The quantiles of a whole column as by ``group_quantiles``; without any value every quantile is None."""
+    row = group_quantiles(df.select(F.lit(0).alias("__all"), col), ["__all"], col, shares).first()
+    return list(row.quantiles) if row else [None] * len(shares)

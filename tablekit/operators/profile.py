@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.operators.ordering import add_group_quantiles, group_quantiles
 from tablekit.operators.windows import add_group_aggs
 
 
@@ -81,13 +82,13 @@ def top_value_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles (linear interpolation), max per column."""
     long = long_values(df, cols)
-    q = F.percentile(F.col("value"), [0.25, 0.5, 0.75])
+    quartiles = group_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), q.alias("q"),
-        F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+        F.max("value").alias("max")).join(F.broadcast(quartiles), "column_name", "left")  # one row per column
     return agg.select("column_name", "count", "mean", _nan_null(F.col("std")).alias("std"), "min",
-                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+                      *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def _nan_null(c: Column) -> Column:
@@ -97,8 +98,7 @@ def _nan_null(c: Column) -> Column:
 def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR and outlier count per group."""
     vals = df.select(group, col).filter(F.col(col).isNotNull())
-    q = F.percentile(F.col(col), [0.25, 0.5, 0.75])
-    with_q = add_group_aggs(vals, [group], {"__q": q})
+    with_q = add_group_quantiles(vals, [group], col, [0.25, 0.5, 0.75], "__q")
     lo = F.col("__q")[0] - 1.5 * (F.col("__q")[2] - F.col("__q")[0])
     hi = F.col("__q")[2] + 1.5 * (F.col("__q")[2] - F.col("__q")[0])
     x = F.col(col)

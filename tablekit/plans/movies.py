@@ -144,28 +144,26 @@ def fraction_concordant(pred: DataFrame) -> float | None:
     """Mean over users of nc / (nc + nd) for pairs of the user's ratings with
     different true values; ties in prediction count as discordant.
 
-    Counted without forming pairs: per (user, prediction) the ratings below each
-    rating value are counted, and running sums over the user's predictions give
-    the concordant pairs. The rating scale (distinct values) must be small.
+    Counted without forming pairs. Ratings are coded in order, and two different codes
+    part at one binary digit. Among a user's ratings that agree above a digit, those with
+    a 1 there are the higher ones, so running counts of the 0s in order of prediction
+    give the concordant pairs.
     """
-    values = [r[0] for r in pred.select("rating").distinct().collect()]
-    if len(values) > 1000:
-        raise ValueError("too many distinct rating values for pair counting")
-    values.sort()
-    g = pred.groupBy("user_id", "prediction").agg(
-        *[F.count_if(F.col("rating") == v).alias(f"eq{i}") for i, v in enumerate(values)])
-    before = Window.partitionBy("user_id").orderBy("prediction").rowsBetween(Window.unboundedPreceding, -1)
-    cums = []
-    for i in range(len(values)):
-        below = sum((F.col(f"eq{j}") for j in range(i)), F.lit(0))
-        cums.append(F.coalesce(F.sum(below).over(before), F.lit(0)).alias(f"lt{i}"))
-    g = g.select("user_id", *[f"eq{i}" for i in range(len(values))], *cums)
-    nc = sum((F.col(f"eq{i}") * F.col(f"lt{i}") for i in range(len(values))), F.lit(0))
-    per_user = g.groupBy("user_id").agg(F.sum(nc).alias("nc"), *[F.sum(f"eq{i}").alias(f"n{i}") for i in range(len(values))])
-    total = sum((F.col(f"n{i}") * sum((F.col(f"n{j}") for j in range(i)), F.lit(0)) for i in range(len(values))),
-                F.lit(0))
-    per_user = per_user.select((F.col("nc") / total).alias("f"), total.alias("t")).filter(F.col("t") > 0)
-    return per_user.agg(F.avg("f")).first()[0]
+    codes = materialize(dense_codes(pred, "rating"), "rating_codes")
+    top = codes.agg(F.max("code")).first()[0]
+    if not top:
+        return None
+    digits = F.array(*[F.struct(F.lit(d).alias("digit"), F.shiftright("code", d + 1).alias("above"),
+                                F.shiftright("code", d).bitwiseAND(1).alias("one")) for d in range(top.bit_length())])
+    parted = pred.join(bounded_broadcast(codes), "rating").select("user_id", "prediction", F.inline(digits))
+    group = ["user_id", "digit", "above"]
+    counts = parted.groupBy(*group, "prediction").agg(F.sum("one").alias("high"), F.sum(1 - F.col("one")).alias("low"))
+    before = Window.partitionBy(*group).orderBy("prediction").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("lower_before", F.coalesce(F.sum("low").over(before), F.lit(0)))
+    pairs = counts.groupBy(*group).agg(F.sum(F.col("high") * F.col("lower_before")).alias("concordant"),
+                                       (F.sum("high") * F.sum("low")).alias("pairs"))
+    per_user = pairs.groupBy("user_id").agg((F.sum("concordant") / F.nullif(F.sum("pairs"), F.lit(0))).alias("share"))
+    return per_user.agg(F.avg("share")).first()[0]
 
 
 def rating_accuracy_metrics(spark: SparkSession, root: str) -> DataFrame:

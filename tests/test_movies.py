@@ -112,3 +112,18 @@ def test_recommender_evaluation_agrees_with_each_predictor(spark, sf):
     assert got.coverage.between(0, 1).all() and got.diversity.between(0, 1).all() and (got.novelty >= 1).all()
     # Each predictor ranks the candidates itself, so the lists differ.
     assert got.novelty.nunique() > 1
+
+
+def test_fraction_concordant_equals_pair_count(spark):
+    """Ratings made up for the test, with more different values than a rating scale has."""
+    rng = np.random.default_rng(5)
+    rows = [(u, float(r), float(p)) for u in range(4) for r, p in zip(rng.normal(size=500), rng.integers(0, 60, 500))]
+    rows += [(9, 1.0, 2.0), (9, 1.0, 3.0)]
+    shares = []
+    for u in range(4):
+        r, p = np.array([x[1:] for x in rows if x[0] == u]).T
+        higher = r[:, None] > r[None, :]
+        shares.append((higher & (p[:, None] > p[None, :])).sum() / higher.sum())
+    pred = spark.createDataFrame(rows, "user_id long, rating double, prediction double")
+    assert M.fraction_concordant(pred) == pytest.approx(np.mean(shares))
+    assert M.fraction_concordant(pred.where("user_id = 9")) is None

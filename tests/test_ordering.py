@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.models import stratified_split
-from tablekit.operators.ordering import dense_codes, exact_quantiles
+from tablekit.operators.ordering import add_group_quantiles, dense_codes, exact_quantiles
 
 
 @pytest.fixture(scope="module")
@@ -35,3 +35,15 @@ def test_quantiles_match_numpy(spark):
     shares = (0.0, 0.25, 0.5, 0.9, 1.0)
     assert exact_quantiles(df, "x", shares) == pytest.approx(list(np.quantile([v for v in values if v is not None], shares)))
     assert exact_quantiles(df.limit(0), "x", shares) == [None] * 5
+
+
+def test_group_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {None: rng.integers(0, 9, 50).tolist(), "a": rng.normal(size=2_001).tolist(), "b": [4.0], "c": [None]}
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, vs in groups.items() for v in vs],
+                               "g string, x double")
+    got = add_group_quantiles(df, ["g"], "x", (0.1, 0.5), "q")
+    assert got.count() == df.count()
+    found = {r.g: r.q for r in got.select("g", "q").distinct().collect()}
+    assert found.pop("c") is None
+    assert all(found[g] == pytest.approx(list(np.quantile(groups[g], (0.1, 0.5)))) for g in (None, "a", "b"))

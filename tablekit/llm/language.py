@@ -36,7 +36,9 @@ def learn_dictionaries(docs: DataFrame, usable: Column, text_col: str = "text",
     counts = rows.groupBy("lang").count().withColumnRenamed("lang", "__lang")
     draw = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) / float(1 << 30)
     drawn = rows.join(F.broadcast(counts), F.col("lang") == F.col("__lang")).where(draw * F.col("count") < PASSAGES)
-    passages = drawn.select("lang", F.lower(F.substring("text", 1, PASSAGE_CHARS)).alias("text")).distinct()
+    # A passage begins anywhere in its text, since openings are often alike.
+    begin = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - PASSAGE_CHARS, F.lit(0)) + 1).cast("int")
+    passages = drawn.select("lang", F.lower(F.substring("text", begin, F.lit(PASSAGE_CHARS))).alias("text")).distinct()
     joined = passages.groupBy("lang").agg(F.concat_ws("\n", F.sort_array(F.collect_list("text"))).alias("text"))
     return {r.lang: r.text.encode() for r in joined.collect()}
 

@@ -247,20 +247,9 @@ SELECT movie_id, neighbor_id, cosine, rank::INT AS rank FROM (SELECT *, row_numb
 """
 
 
-def user_vectors(ratings: DataFrame) -> tuple[DataFrame, int]:
-    """(user_id, dense rating vector over the catalogue), zero where unrated."""
-    codes = dense_codes(ratings, "movie_id", "code").cache()
-    dim = codes.count()
-    x = ratings.join(bounded_broadcast(codes, CATALOGUE_BOUND), "movie_id")
-    per = x.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("code", "rating"))).alias("m"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.element_at("m", i), F.lit(0.0)))
-    return per.select("user_id", vec.alias("v")), dim
-
-
 def user_neighbor_recs(spark: SparkSession, root: str, k: int = 10, n: int = 10) -> DataFrame:
     r = _ratings(spark, root)
-    vecs, dim = user_vectors(r)
-    nb = block_top_k(vecs, "user_id", "v", dim, k).select("user_id", F.col("neighbor").alias("nb"))
+    nb = block_top_k(r, "user_id", "movie_id", "rating", k).select("user_id", F.col("neighbor").alias("nb"))
     pop = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("popularity"))
     cand = nb.join(r.select(F.col("user_id").alias("nb"), "movie_id", "rating"), "nb")
     cand = cand.join(r.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
@@ -270,6 +259,21 @@ def user_neighbor_recs(spark: SparkSession, root: str, k: int = 10, n: int = 10)
         .select("user_id", F.col("rank").cast("int"), "movie_id", "score", "popularity")
 
 
+USER_NEIGHBOR_RECS_SQL = """
+WITH u AS (SELECT user_id, sqrt(sum(rating * rating)) AS nrm FROM movie_ratings GROUP BY 1),
+d AS (SELECT a.user_id, b.user_id AS nb, sum(a.rating * b.rating) AS dot FROM movie_ratings a JOIN movie_ratings b
+      ON a.movie_id = b.movie_id AND a.user_id <> b.user_id GROUP BY ALL),
+s AS (SELECT d.user_id, nb, round(dot / (x.nrm * y.nrm), 12) AS sim FROM d JOIN u x ON d.user_id = x.user_id
+      JOIN u y ON nb = y.user_id),
+k AS (SELECT user_id, nb FROM s WHERE sim > 0 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sim DESC, nb) <= 10),
+c AS (SELECT k.user_id, r.movie_id, avg(r.rating) AS score FROM k JOIN movie_ratings r ON r.user_id = k.nb
+      WHERE NOT EXISTS (SELECT 1 FROM movie_ratings m WHERE m.user_id = k.user_id AND m.movie_id = r.movie_id) GROUP BY ALL),
+p AS (SELECT movie_id, count(*) AS popularity FROM movie_ratings GROUP BY 1)
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, popularity DESC, movie_id))::INT AS rank,
+  movie_id, score, popularity FROM c JOIN p USING (movie_id) QUALIFY rank <= 10
+"""
+
+
 def popularity_top_n(ratings: DataFrame, movies: DataFrame | None, n: int = 10, min_ratings: int = 20) -> DataFrame:
     """Best unseen eligible movies per user by mean rating (ties: more ratings, then
     smaller movie_id).

@@ -14,6 +14,7 @@ CASES = [
     (M.rating_accuracy_metrics, M.RATING_ACCURACY_METRICS_SQL),
     (M.rating_distribution, M.RATING_DISTRIBUTION_SQL),
     (M.movie_neighbors, M.MOVIE_NEIGHBORS_SQL),
+    (M.user_neighbor_recs, M.USER_NEIGHBOR_RECS_SQL),
     (M.recommend_top_n, M.RECOMMEND_TOP_N_SQL),
     (M.hybrid_rating_predict, M.HYBRID_RATING_PREDICT_SQL),
 ]

@@ -240,22 +240,10 @@ def sensor_rolling_summary(spark: SparkSession, root: str, windows: tuple[int, .
 
 
 def _ewma_group(span: float):
-    a = 2.0 / (span + 1.0)
-
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("measurement_number", kind="stable")
-        x = pdf["linear_acceleration_z"].to_numpy(dtype=float)
-        s = w = 0.0
-        out = np.empty(len(x))
-        for t, v in enumerate(x):
-            s *= 1 - a
-            w *= 1 - a
-            if not np.isnan(v):
-                s += v
-                w += 1.0
-            out[t] = s / w if w > 0 else np.nan
-        return pd.DataFrame({"series_id": pdf["series_id"].to_numpy(), "measurement_number": pdf["measurement_number"].to_numpy(),
-                             "ewma": out})
+        means = pdf["linear_acceleration_z"].astype(float).ewm(span=span, adjust=True, ignore_na=False).mean()
+        return pdf[["series_id", "measurement_number"]].assign(ewma=means)
     return fn
 
 

@@ -11,12 +11,16 @@ user's or a movie's ratings.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline
+import numpy as np
+import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import FMRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -471,9 +475,20 @@ def knn_rating_predict(spark: SparkSession, root: str) -> DataFrame:
     return knn_predictions(*_split(spark, root))
 
 
-def factorization_predictions(train: DataFrame, held: DataFrame, rank: int = 10, reg: float = 0.1,
-                              bias_reg: float = 5.0, seed: int = 3) -> DataFrame:
-    """Global mean + regularised user and movie biases + ALS factors on the residuals."""
+class Factorization(NamedTuple):
+    """Global mean, regularised user and movie biases, and ALS factors of what they leave over."""
+
+    mean: float
+    user_bias: DataFrame
+    movie_bias: DataFrame
+    users: DataFrame
+    movies: DataFrame
+    als: ALSModel
+
+
+def fit_factorization(train: DataFrame, held: DataFrame, rank: int = 10, reg: float = 0.1,
+                      bias_reg: float = 5.0, seed: int = 3) -> Factorization:
+    """The factorization of ``train``, with codes for the users and movies of ``held`` too."""
     mu = train.agg(F.avg("rating")).first()[0]
     bi = train.groupBy("movie_id").agg((F.sum(F.col("rating") - mu) / (F.count(F.lit(1)) + bias_reg)).alias("bi"))
     t = train.join(bi, "movie_id")
@@ -484,7 +499,13 @@ def factorization_predictions(train: DataFrame, held: DataFrame, rank: int = 10,
     t = t.withColumn("resid", F.col("rating") - mu - F.col("bu") - F.col("bi"))
     als = ALS(rank=rank, regParam=reg, maxIter=10, userCol="u", itemCol="i", ratingCol="resid",
               coldStartStrategy="nan", seed=seed, nonnegative=False)
-    model = als.fit(t)
+    return Factorization(mu, bu, bi, users, items, als.fit(t))
+
+
+def factorization_predictions(train: DataFrame, held: DataFrame, rank: int = 10, reg: float = 0.1,
+                              bias_reg: float = 5.0, seed: int = 3) -> DataFrame:
+    """Global mean + regularised user and movie biases + ALS factors on the residuals."""
+    mu, bu, bi, users, items, model = fit_factorization(train, held, rank, reg, bias_reg, seed)
     h = held.join(users, "user_id").join(items, "movie_id").join(bu, "user_id", "left").join(bi, "movie_id", "left")
     p = model.transform(h)
     f = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
@@ -496,20 +517,28 @@ def matrix_factorization_ratings(spark: SparkSession, root: str) -> DataFrame:
     return factorization_predictions(*_split(spark, root))
 
 
-def fm_predictions(train: DataFrame, held: DataFrame, movies: DataFrame, factors: int = 8, seed: int = 5) -> DataFrame:
+def _genre_flags(movies: DataFrame) -> DataFrame:
+    return bounded_broadcast(movies.select("movie_id", *[
+        F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in GENRES]), CATALOGUE_BOUND)
+
+
+def fit_fm(train: DataFrame, genres: DataFrame, factors: int = 8, seed: int = 5) -> PipelineModel:
     """Second-order factorization machine over one-hot user, one-hot movie and genre flags."""
-    g = movies.select("movie_id", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in GENRES])
-    g = bounded_broadcast(g, CATALOGUE_BOUND)
-    tr = train.join(g, "movie_id", "left").fillna(0.0, GENRES)
-    te = held.join(g, "movie_id", "left").fillna(0.0, GENRES)
+    tr = train.join(genres, "movie_id", "left").fillna(0.0, GENRES)
     stages = [StringIndexer(inputCol="user_id", outputCol="ui", handleInvalid="keep"),
               StringIndexer(inputCol="movie_id", outputCol="mi", handleInvalid="keep"),
               OneHotEncoder(inputCols=["ui", "mi"], outputCols=["uv", "mv"], dropLast=False, handleInvalid="keep"),
               VectorAssembler(inputCols=["uv", "mv", *GENRES], outputCol="features"),
               FMRegressor(labelCol="rating", factorSize=factors, regParam=0.05, stepSize=0.05, maxIter=200,
                           seed=seed, solver="adamW")]
-    model = Pipeline(stages=stages).fit(tr)
-    return model.transform(te).select("user_id", "movie_id", "rating", F.col("prediction").cast("double"))
+    return Pipeline(stages=stages).fit(tr)
+
+
+def fm_predictions(train: DataFrame, held: DataFrame, movies: DataFrame, factors: int = 8, seed: int = 5) -> DataFrame:
+    """Predictions of the factorization machine for the pairs in ``held``."""
+    g = _genre_flags(movies)
+    te = held.join(g, "movie_id", "left").fillna(0.0, GENRES)
+    return fit_fm(train, g, factors, seed).transform(te).select("user_id", "movie_id", "rating", F.col("prediction").cast("double"))
 
 
 def factorization_machine_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -517,29 +546,165 @@ def factorization_machine_ratings(spark: SparkSession, root: str) -> DataFrame:
     return fm_predictions(train, held, _movies(spark, root))
 
 
-def recommender_evaluation(spark: SparkSession, root: str, n: int = 10, candidates: int = 30,
-                           min_ratings: int = 20) -> DataFrame:
+class Scorer(NamedTuple):
+    """A fitted predictor: what it knows of each user and each movie, and how a block of both is scored."""
+
+    users: DataFrame
+    movies: DataFrame
+    score: Callable[[pd.DataFrame, pd.DataFrame], np.ndarray]
+
+
+def _dot_scores(users: pd.DataFrame, movies: pd.DataFrame) -> np.ndarray:
+    return np.stack(users["u"].to_list()) @ np.stack(movies["v"].to_list()).T
+
+
+def movie_mean_scorer(train: DataFrame, users: DataFrame, catalogue: DataFrame) -> Scorer:
+    asked = catalogue.select(F.lit(None).alias("user_id"), "movie_id", F.lit(None).alias("rating"))
+    means = movie_mean_predictions(train, asked).select("movie_id", F.array("prediction").alias("v"))
+    return Scorer(users.select("user_id", F.array(F.lit(1.0)).alias("u")), means, _dot_scores)
+
+
+def knn_scorer(train: DataFrame, users: DataFrame, catalogue: DataFrame, k: int = 40) -> Scorer:
+    """The predictor of ``knn_predictions``; a movie brings its similar movies, a user the mean to fall back to."""
+    near = F.sort_array(F.collect_list(F.struct("neighbor_id", "sim")))
+    near = item_pearson(train).filter(F.col("sim") > 0).groupBy("movie_id").agg(near.alias("near"))
+    movies = catalogue.join(near, "movie_id", "left").select(
+        "movie_id", *[F.coalesce(f"near.{c}", F.array()).alias(c) for c in ("neighbor_id", "sim")])
+    mean = train.groupBy("user_id").agg(F.avg("rating").alias("mean"))
+    mu = train.agg(F.avg("rating")).first()[0]
+
+    def score(block: pd.DataFrame, movies: pd.DataFrame) -> np.ndarray:
+        known = np.unique(np.concatenate([*movies["neighbor_id"], [-1]])).astype("int64")
+        sims = np.zeros((len(movies), len(known)))
+        for row, (ids, values) in enumerate(zip(movies["neighbor_id"], movies["sim"])):
+            sims[row, np.searchsorted(known, ids)] = values
+        out = np.empty((len(block), len(movies)))
+        for row, user in enumerate(block.itertuples()):
+            mine = ~user.test & np.isin(user.rated, known)
+            s, r = sims[:, np.searchsorted(known, user.rated[mine])], np.nan_to_num(user.given[mine])
+            # Rated movies ascend, so a stable sort settles ties by the smaller one.
+            best = np.argsort(-s, axis=1, kind="stable")[:, :k]
+            s, r = np.take_along_axis(s, best, 1), r[best]
+            total = s.sum(axis=1)
+            out[row] = np.divide((s * r).sum(axis=1), total, out=np.full(len(movies), user.mean), where=total > 0)
+        return out
+
+    return Scorer(users.join(mean, "user_id", "left").fillna(mu, ["mean"]), movies, score)
+
+
+def factorization_scorer(train: DataFrame, users: DataFrame, catalogue: DataFrame) -> Scorer:
+    """Biases and factors of ``fit_factorization`` as one vector per user and movie."""
+    asked = users.select("user_id", F.lit(None).cast("long").alias("movie_id"))
+    asked = asked.unionByName(catalogue.select("movie_id"), allowMissingColumns=True)
+    fitted = fit_factorization(train, asked)
+    none = F.array_repeat(F.lit(0.0), fitted.als.rank)
+
+    def side(rows, codes, code, bias, name, factors, *first):
+        x = rows.join(codes, rows.columns[0]).join(bias, rows.columns[0], "left").join(
+            factors.withColumnRenamed("id", code), code, "left")
+        return x.select(rows.columns[0], F.concat(F.array(*first), F.coalesce(
+            F.col("features").cast("array<double>"), none)).alias(name))
+
+    bu, bi = F.coalesce("bu", F.lit(0.0)), F.coalesce("bi", F.lit(0.0))
+    return Scorer(side(users, fitted.users, "u", fitted.user_bias, "u", fitted.als.userFactors, fitted.mean + bu, F.lit(1.0)),
+                  side(catalogue, fitted.movies, "i", fitted.movie_bias, "v", fitted.als.itemFactors, F.lit(1.0), bi),
+                  _dot_scores)
+
+
+def fm_scorer(train: DataFrame, users: DataFrame, catalogue: DataFrame, movies: DataFrame) -> Scorer:
+    """The factorization machine cut in two: a movie's vector holds all that its id and genres add together."""
+    g = _genre_flags(movies)
+    user_index, movie_index, encoder, _, machine = fit_fm(train, g).stages
+    w, v, start = machine.linear.toArray(), machine.factors.toArray(), machine.intercept
+    first_movie = encoder.categorySizes[0] + 1
+    first_genre = len(w) - len(GENRES)
+
+    @F.pandas_udf("array<double>")
+    def user_side(index: pd.Series) -> pd.Series:
+        at = index.to_numpy().astype(int)
+        return pd.Series(list(np.column_stack([start + w[at], np.ones(len(at)), v[at]])))
+
+    @F.pandas_udf("array<double>")
+    def movie_side(index: pd.Series, flags: pd.Series) -> pd.Series:
+        at, x = first_movie + index.to_numpy().astype(int), np.stack(flags.to_list())
+        both = v[at] + x @ v[first_genre:]
+        squares = v[at] ** 2 + x ** 2 @ v[first_genre:] ** 2
+        own = w[at] + x @ w[first_genre:] + (both ** 2 - squares).sum(axis=1) / 2
+        return pd.Series(list(np.column_stack([np.ones(len(at)), own, both])))
+
+    flagged = movie_index.transform(catalogue.join(g, "movie_id", "left").fillna(0.0, GENRES))
+    return Scorer(user_index.transform(users).select("user_id", user_side("ui").alias("u")),
+                  flagged.select("movie_id", movie_side("mi", F.array(*GENRES)).alias("v")), _dot_scores)
+
+
+def best_unrated(people: DataFrame, scorer: Scorer, n: int, users_per_block: int = 1024,
+                 movies_per_block: int = 256) -> DataFrame:
+    """(user_id, movie_id, rating, prediction) of the n best unrated movies per user and block of the catalogue.
+
+    ``people`` has each user's movies, ratings and which of them are held out. Those
+    count as unrated, and are returned with their rating whatever their place. A task
+    scores one block of users for one block of movies, so no table of all pairs is
+    stored or shuffled.
+    """
+    users, movies, score = people.join(scorer.users, "user_id"), scorer.movies, scorer.score
+    parts = [max(1, math.ceil(df.count() / size)) for df, size in ((people, users_per_block), (movies, movies_per_block))]
+
+    def blocks(df: DataFrame, key: str, own: int):
+        names = ["user_block", "movie_block"]
+        return df.withColumn(names[own], F.pmod(F.xxhash64(key), F.lit(parts[own])).cast("int")).withColumn(
+            names[1 - own], F.explode(F.sequence(F.lit(0), F.lit(parts[1 - own] - 1)))).groupBy(*names)
+
+    def best(block: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"user_id": [], "movie_id": [], "rating": [], "prediction": []})]
+        if len(block) and len(movies):
+            movies = movies.sort_values("movie_id")
+            ids = movies["movie_id"].to_numpy()
+            for user, scores in zip(block.itertuples(), score(block, movies)):
+                at = np.minimum(np.searchsorted(ids, user.rated), len(ids) - 1)
+                here = ids[at] == user.rated
+                tests = here & user.test
+                free, truth = np.ones(len(ids), bool), np.full(len(ids), np.nan)
+                free[at[here]], truth[at[tests]] = False, user.given[tests]
+                free[at[tests]] = True
+                order = np.argsort(-scores, kind="stable")
+                order = order[free[order]]
+                order = order[(np.arange(len(order)) < n) | ~np.isnan(truth[order])]
+                found.append(pd.DataFrame({"user_id": user.user_id, "movie_id": ids[order], "rating": truth[order],
+                                           "prediction": scores[order]}))
+        return pd.concat(found[1:] or found)
+
+    found = blocks(users, "user_id", 0).cogroup(blocks(movies, "movie_id", 1)).applyInPandas(
+        best, "user_id long, movie_id long, rating double, prediction double")
+    return found.withColumn("rating", F.nanvl("rating", F.lit(None)))
+
+
+def recommender_evaluation(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Accuracy, top-N hits and list quality of each rating predictor.
 
-    One rating of each user is held out. Every predictor scores it together with the
-    ``candidates`` best-rated movies that the user has not rated, and its ``n`` best
-    form the user's list. The held-out movie is a hit if it is in that list.
+    One rating of each user is held out. Every predictor ranks all movies that the user
+    has not rated otherwise, and its ``n`` best form the user's list. The held-out movie
+    is a hit if it is in that list.
     """
     train, held = _split(spark, root)
     train, held = materialize(train, "train"), materialize(held.select("user_id", "movie_id", "rating"), "held_out")
-    popular = popularity_top_n(train, None, candidates, min_ratings).select("user_id", "movie_id").join(
-        held, ["user_id", "movie_id"], "anti").withColumn("rating", F.lit(None).cast("double"))
-    asked = materialize(held.unionByName(popular), "candidates")
+    rated = train.select("user_id", "movie_id", "rating", F.lit(False).alias("test")).unionByName(
+        held.withColumn("test", F.lit(True))).where("user_id IS NOT NULL AND movie_id IS NOT NULL")
+    people = materialize(rated.groupBy("user_id").agg(F.sort_array(F.collect_list(
+        F.struct("movie_id", "rating", "test"))).alias("r")).select(
+        "user_id", F.col("r.movie_id").alias("rated"), F.col("r.rating").cast("array<double>").alias("given"),
+        F.col("r.test").alias("test")), "people")
+    users, catalogue = people.select("user_id"), materialize(rated.select("movie_id").distinct(), "catalogue")
     builders = {
-        "movie_mean": lambda: movie_mean_predictions(train, asked),
-        "knn_item_pearson": lambda: knn_predictions(train, asked),
-        "matrix_factorization": lambda: factorization_predictions(train, asked),
-        "factorization_machine": lambda: fm_predictions(train, asked, _movies(spark, root)),
+        "movie_mean": lambda: movie_mean_scorer(train, users, catalogue),
+        "knn_item_pearson": lambda: knn_scorer(train, users, catalogue),
+        "matrix_factorization": lambda: factorization_scorer(train, users, catalogue),
+        "factorization_machine": lambda: fm_scorer(train, users, catalogue, _movies(spark, root)),
     }
     # The predictors fit independently (each seeded), so they are fitted at once
     # from driver threads over the stored split.
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(build)) for name, build in builders.items()}
+        futures = {name: pool.submit(inheritable_thread_target(spark)(lambda build=build: best_unrated(people, build(), n)))
+                   for name, build in builders.items()}
         predicted = [f.result().select(F.lit(name).alias("algorithm"), "user_id", "movie_id", "rating", "prediction")
                      for name, f in futures.items()]
     best_first = Window.partitionBy("algorithm", "user_id").orderBy(F.desc("prediction"), "movie_id")
@@ -550,7 +715,7 @@ def recommender_evaluation(spark: SparkSession, root: str, n: int = 10, candidat
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"),
         F.avg(hit.cast("double")).alias("hit_rate"), F.avg(F.when(hit, 1 / F.col("rank")).otherwise(0.0)).alias("arhr"))
     lists = ranked.where(hit).withColumnRenamed("prediction", "score")
-    return accuracy.join(list_quality(lists, train, min_ratings, by=["algorithm"]).drop("users"), "algorithm")
+    return accuracy.join(list_quality(lists, train, 1, by=["algorithm"]).drop("users"), "algorithm")
 
 
 def fuzzy_match(queries: DataFrame, catalogue: DataFrame, max_dist: int = 2) -> DataFrame:

@@ -115,6 +115,27 @@ def test_recommender_evaluation_agrees_with_each_predictor(spark, sf):
     assert got.novelty.nunique() > 1
 
 
+def test_recommender_evaluation_ranks_all_unrated_movies(spark, sf):
+    train, held = M._split(spark, sf)
+    train, held = train.select("user_id", "movie_id", "rating").cache(), held.select("user_id", "movie_id", "rating").cache()
+    rated = train.unionByName(held)
+    pairs = rated.select("user_id").distinct().crossJoin(rated.select("movie_id").distinct()).join(
+        train, ["user_id", "movie_id"], "anti").join(held, ["user_id", "movie_id"], "left").cache()
+    popularity = train.groupBy("movie_id").count().toPandas().sort_values(["count", "movie_id"], ascending=[False, True])
+    place = {m: i + 1 for i, m in enumerate(popularity.movie_id)}
+    got = M.recommender_evaluation(spark, sf).toPandas().set_index("algorithm")
+    for name, predicted in {"movie_mean": M.movie_mean_predictions(train, pairs),
+                            "knn_item_pearson": M.knn_predictions(train, pairs),
+                            "matrix_factorization": M.factorization_predictions(train, pairs),
+                            "factorization_machine": M.fm_predictions(train, pairs, M._movies(spark, sf))}.items():
+        p = predicted.toPandas().sort_values(["user_id", "prediction", "movie_id"], ascending=[True, False, True])
+        p["rank"] = p.groupby("user_id").cumcount() + 1
+        tests, top = p[p.rating.notna()], p[p["rank"] <= 10]
+        expected = {"rmse": ((tests.prediction - tests.rating) ** 2).mean() ** 0.5, "hit_rate": (tests["rank"] <= 10).mean(),
+                    "arhr": (1 / tests["rank"]).where(tests["rank"] <= 10, 0).mean(), "novelty": top.movie_id.map(place).mean()}
+        assert got.loc[name, list(expected)].to_dict() == pytest.approx(expected, rel=1e-4), name
+
+
 def test_fraction_concordant_equals_pair_count(spark):
     """Ratings made up for the test, with more different values than a rating scale has."""
     rng = np.random.default_rng(5)

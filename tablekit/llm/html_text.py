@@ -4,7 +4,8 @@ Every element has a density: its characters per tag, lowered where links hold mu
 the text. The densities of an element's children are summed, and the element with the
 largest sum holds the main text. It grows to its parent while all text there is as dense
 as the thinnest element between it and the body, and to the article or main element
-around it. Elements that are page furniture by tag, role or class are left out first.
+around it. Elements that are page furniture by tag, role or class are left out first,
+unless they wrap the page's largest article or nearly all of its text.
 """
 
 from __future__ import annotations
@@ -24,11 +25,17 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "var", "wbr", "br", "img"}
 FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe",
              "svg", "canvas", "object", "button", "select", "textarea", "dialog", "menu"}
+# Elements without text for readers, whatever they wrap.
+UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "textarea"}
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
     r"subscri\w+|signup|login|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|share|sharing|social|related|"
     r"recommend\w*|comments?|replies|reply|disqus|widget|toolbar|pagination|skip)(?:$|[\s_-])", re.I)
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
+# Text left outside an element that wraps the page, at most, as a share of the text in it.
+# These tags wrap a page only where their end is missing, which leaves nothing outside.
+OUTSIDE_SHARE = 0.25
+BESIDE = {"nav", "header", "footer", "aside"}
 LEAVES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "td", "th", "dt", "dd", "pre", "blockquote", "figcaption"}
 # An opening tag ends these open elements, up to the nearest element of the second set.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -38,10 +45,11 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 class Element:
     """A page element with its text and child elements in page order, and its counts."""
 
-    __slots__ = ("tag", "dropped", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "dropped", "unseen", "article", "parts", "chars", "free", "tags", "link_chars", "link_tags",
+                 "density", "total")
 
-    def __init__(self, tag: str, dropped: bool):
-        self.tag, self.dropped, self.parts = tag, dropped, []
+    def __init__(self, tag: str, dropped: bool, unseen: bool = False, article: bool = False):
+        self.tag, self.dropped, self.unseen, self.article, self.parts = tag, dropped, unseen, article, []
 
 
 class Page(HTMLParser):
@@ -53,6 +61,7 @@ class Page(HTMLParser):
         self.open = [self.root]
         self.feed(html)
         self.close()
+        keep_wrappers(self.root)
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -71,9 +80,11 @@ class Page(HTMLParser):
         elif tag not in INLINE:
             self._end({"p"}, {"td", "th", "li", "div", "article", "section", "main", "button"})
         names = dict(attrs)
-        dropped = tag in FURNITURE or names.get("role") in FURNITURE_ROLES or "hidden" in names or (
-            tag not in ("article", "main") and bool(FURNITURE_NAMES.search(f"{names.get('class')} {names.get('id')}")))
-        element = Element(tag, dropped)
+        named = bool(FURNITURE_NAMES.search(f"{names.get('class')} {names.get('id')}"))
+        unseen = tag in UNSEEN or "hidden" in names
+        dropped = unseen or tag in FURNITURE or names.get("role") in FURNITURE_ROLES or (
+            tag not in ("article", "main") and named)
+        element = Element(tag, dropped, unseen, tag == "main" or (tag == "article" and not named))
         self.open[-1].parts.append(element)
         if tag not in VOID:
             self.open.append(element)
@@ -88,16 +99,45 @@ class Page(HTMLParser):
         self.open[-1].parts.append(data)
 
 
-def _ordered(root: Element) -> list[tuple[Element, Element | None]]:
-    """(element, parent) for all elements that aren't furniture, parents first."""
+def _ordered(root: Element, furniture: bool = False) -> list[tuple[Element, Element | None]]:
+    """(element, parent) for all elements, parents first; furniture only if asked for, unseen elements never."""
     found, at = [(root, None)], 0
     while at < len(found):
         one = found[at][0]
-        found += [(x, one) for x in one.parts if isinstance(x, Element) and not x.dropped]
+        found += [(x, one) for x in one.parts if isinstance(x, Element) and not (x.unseen if furniture else x.dropped)]
         at += 1
     return found
 
 
+def keep_wrappers(root: Element) -> None:
+    """Takes back the furniture mark of elements that wrap the page rather than stand beside its text."""
+    order = _ordered(root, furniture=True)
+    if not any(one.dropped for one, _ in order):
+        return
+    parents = {id(one): parent for one, parent in order}
+    for one, _ in order:
+        one.chars = 0 if one.tag == "a" else sum(len(" ".join(x.split())) for x in one.parts if isinstance(x, str))
+        one.free = one.chars
+    for one, parent in reversed(order):
+        if parent and one.tag != "a":
+            parent.chars += one.chars
+    around = max((one for one, _ in order if one.article), key=lambda one: one.chars, default=None)
+    while around is not None:
+        around.dropped = False
+        around = parents[id(around)]
+    for one, parent in reversed(order):
+        if parent and not one.dropped:
+            parent.free += one.free
+    # At most one element at each depth holds over half of the text, so these lie in each other.
+    free = root.free
+    for one, _ in order:
+        if one.dropped and one.chars > root.chars / 2:
+            if free > (0 if one.tag in BESIDE else OUTSIDE_SHARE * one.chars):
+                break
+            one.dropped = False
+            free += one.free
+
+
 def measure(order: list[tuple[Element, Element | None]]) -> None:
     """Sets density and the sum of the children's densities on every element."""
     body = order[0][0]

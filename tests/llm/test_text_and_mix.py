@@ -18,6 +18,26 @@ def test_main_text(html, text):
     assert html_text.extract(html) == text
 
 
+ARTICLE = "<h1>Title</h1><p>First long paragraph of the text.</p><p>Second long one, right here.</p>"
+PLAIN = "Title\n\nFirst long paragraph of the text.\n\nSecond long one, right here."
+MENU = "<nav><a href=x>Home</a></nav>"
+COMMENTS = "<div id=comments>" + "<article class=comment><p>Some reader wrote this long reply.</p></article>" * 4 + "</div>"
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<div class='layout right-sidebar'>{MENU}<article>{ARTICLE}</article><div class=sidebar>More</div></div>", PLAIN),
+    (f"<div class=has-sidebar>{MENU}<div>{ARTICLE}</div><div class=sidebar>More</div></div><footer>Us</footer>", PLAIN),
+    (f"<form id=page><div class=no-comments>{MENU}<div>{ARTICLE}</div></div></form>", PLAIN),
+    (f"<article>{ARTICLE}</article>{COMMENTS}", PLAIN),
+    (f"<div>{ARTICLE}</div>{COMMENTS}", PLAIN),
+    (f"<main>{ARTICLE}<aside><article><p>Another story</p></article></aside></main>", PLAIN),
+    ("<div><p>Short.</p></div><footer>A long line about who owns this site.</footer>", "Short."),
+    (MENU, ""),
+])
+def test_wrappers_with_furniture_names_are_kept(html, text):
+    assert html_text.extract(html) == text
+
+
 def fewest_edits(item, text):
     row = [0] * (len(text) + 1)
     for x in item:

@@ -5,6 +5,8 @@ toxic documents and hardly anywhere else. It is kept as a trie. Intersected with
 Levenshtein automaton, the trie gives an automaton that reads a word letter by letter
 and knows every term still within its number of edits. The first letter must be right.
 States are made when a word first needs them, so most words end after a few steps.
+Digits inside a word are read as the letters they stand for. Words that clean texts use
+are never taken for misspellings.
 
 Each match is weighed by the evidence of its kind in the labelled documents. A window
 around it tells whether the term stands in quotation marks, which counts as reporting
@@ -27,6 +29,8 @@ from tablekit.llm.common import labelled_texts, read, text_of
 from tablekit.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
+MIXED = re.compile(r"[^\W\d_]+(?:[0-9]+[^\W\d_]+)*")
+DIGIT_LETTERS = str.maketrans("01345789", "oieastbg")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 WINDOW = 80
 TRAINING_ROWS = 12_000
@@ -49,7 +53,7 @@ class Term(NamedTuple):
 
     @property
     def edits(self) -> int:
-        return 0 if self.stem or len(self.text) < 6 else 1
+        return 0 if self.stem or len(self.text) < 4 else 1
 
 
 class LexiconAutomaton:
@@ -95,9 +99,10 @@ class LexiconAutomaton:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.moves.append({})
-            found = [(edits, number) for node, edits in state for number in self.ends[node]
+            # A whole word comes before a stem that it begins with.
+            found = [(edits, self.terms[number].stem, number) for node, edits in state for number in self.ends[node]
                      if edits <= self.terms[number].edits]
-            self.accepts.append(min(found)[::-1] if found else None)
+            self.accepts.append(min(found)[::-2] if found else None)
         return self.numbers[state]
 
     def _move(self, state: int, letter: str) -> int:
@@ -148,21 +153,32 @@ def is_quoted(text: str, start: int, end: int) -> bool:
     return opened > 0 and opened % 2 == 1 and any(m in after for m in CLOSING)
 
 
-def find_terms(text: str, automaton: LexiconAutomaton) -> list[Match]:
-    """Every lexicon term in the text, misspelled ones included."""
+def find_terms(text: str, automaton: LexiconAutomaton, ordinary: frozenset[str] = frozenset()) -> list[Match]:
+    """Every lexicon term in the text, misspelled ones included, but no ``ordinary`` word for a misspelling."""
     lowered = text.lower()
-    hits = {word: hit for word in set(WORD.findall(lowered)) if (hit := automaton.match(word))}
+
+    def hit_of(word: str) -> tuple[int, int] | None:
+        hit = automaton.match(word.translate(DIGIT_LETTERS))
+        return None if hit and hit[1] and word in ordinary else hit
+
+    words = set(MIXED.findall(lowered))
+    hits = {word: hit for word in words if (hit := hit_of(word))}
+    # Where the digits aren't letters, they part words.
+    split = {word for word in words if word not in hits and not word.isalpha() and WORD.fullmatch(word) is None}
+    hits |= {part: hit for word in split for part in WORD.findall(word) if (hit := hit_of(part))}
     if not hits:
         return []
     source = text if len(text) == len(lowered) else lowered
-    return [Match(*hits[m.group()], is_quoted(source, *m.span()), *m.span())
-            for m in WORD.finditer(lowered) if m.group() in hits]
+    spans = [span for m in MIXED.finditer(lowered)
+             for span in ([p.span() for p in WORD.finditer(lowered, *m.span())] if m.group() in split else [m.span()])]
+    return [Match(*hits[lowered[a:b]], is_quoted(source, a, b), a, b) for a, b in spans if lowered[a:b] in hits]
 
 
 class Model(NamedTuple):
     terms: tuple[Term, ...]
     prior: float
     weights: dict[tuple[int, int, bool], float]
+    ordinary: frozenset[str] = frozenset()
 
     def score(self, matches: list[Match]) -> float:
         best: dict[int, float] = {}
@@ -198,8 +214,9 @@ def learn_terms(texts: DataFrame) -> tuple[Term, ...]:
         chosen(stems).select("word", "toxic", F.lit(True).alias("stem")))
     best = found.orderBy(F.desc("toxic"), "word", "stem").limit(MAX_TERMS).collect()
     stems = {r.word for r in best if r.stem}
+    # Whole words stay beside their stems, since only they can be matched with an edit.
     return tuple(Term(r.word, r.stem) for r in best
-                 if not any(r.word[:n] in stems for n in range(STEM_LETTERS, len(r.word) + (not r.stem))))
+                 if not r.stem or not any(r.word[:n] in stems for n in range(STEM_LETTERS, len(r.word))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable, label: str = "toxic", max_rows: int = TRAINING_ROWS) -> Model:
@@ -213,14 +230,23 @@ def fit(docs: DataFrame, labels: DataFrame, usable, label: str = "toxic", max_ro
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     terms = learn_terms(texts) if toxic and clean else ()
 
-    @F.pandas_udf("array<struct<term: int, edits: int, quoted: boolean>>")
+    @F.pandas_udf("array<struct<term: int, edits: int, quoted: boolean, word: string>>")
     def kinds(batch: pd.Series) -> pd.Series:
         automaton = automaton_of(terms)
-        return batch.map(lambda t: [{"term": a, "edits": b, "quoted": c}
-                                    for a, b, c in {m[:3] for m in find_terms(t, automaton)}])
+        return batch.map(lambda t: [{"term": a, "edits": b, "quoted": c, "word": d} for a, b, c, d in {
+            (*m[:3], t.lower()[m.start:m.end] if m.edits else "") for m in find_terms(t, automaton)}])
 
     seen = texts.select("label", F.explode(kinds("text")).alias("kind")).groupBy("kind", "label").count().collect()
-    counts = Counter({(r.kind.term, r.kind.edits, r.kind.quoted, r.label): r["count"] for r in seen})
+    uses = Counter()
+    for r in seen:
+        uses[r.kind.word, r.label] += r["count"]
+    ordinary = frozenset(word for word, label in uses if word and label == 0
+                         and uses[word, 0] * (toxic + 1) >= uses[word, 1] * (clean + 1))
+    # Edited words that one document uses tell how words behave that no labelled document has.
+    counts = Counter()
+    for r in seen:
+        if not r.kind.word or uses[r.kind.word, 0] + uses[r.kind.word, 1] == 1:
+            counts[r.kind.term, r.kind.edits, r.kind.quoted, r.label] += r["count"]
 
     def evidence(*kind) -> float:
         return math.log((counts[(*kind, 1)] + 0.5) / (toxic + 1)) - math.log((counts[(*kind, 0)] + 0.5) / (clean + 1))
@@ -233,14 +259,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable, label: str = "toxic", max_ro
                 known = counts[number, edits, quoted, 0] + counts[number, edits, quoted, 1] >= 2
                 guess = plain * (EDITED_SHARE if edits else 1) * (QUOTED_SHARE if quoted else 1)
                 weights[number, edits, quoted] = evidence(number, edits, quoted) if known else guess
-    return Model(terms, math.log((toxic + 0.5) / (clean + 0.5)) if toxic + clean else -3.0, weights)
+    return Model(terms, math.log((toxic + 0.5) / (clean + 0.5)) if toxic + clean else -3.0, weights,
+                 ordinary)
 
 
 def toxicity_score(text_col: str, model: Model):
     """Column with the score (0 to 1) of the whole text; null and empty texts get the model's prior."""
     def scores(batch: pd.Series) -> pd.Series:
         automaton = automaton_of(model.terms)
-        return batch.map(lambda t: model.score(find_terms(t, automaton)))
+        return batch.map(lambda t: model.score(find_terms(t, automaton, model.ordinary)))
 
     return F.pandas_udf(scores, "double")(text_of(text_col))
 
@@ -250,7 +277,7 @@ def toxicity_terms(text_col: str, model: Model):
     def spans(batch: pd.Series) -> pd.Series:
         automaton = automaton_of(model.terms)
         return batch.map(lambda t: [{"term": model.terms[m.term].text, "edits": m.edits, "quoted": m.quoted,
-                                     "start": m.start, "end": m.end} for m in find_terms(t, automaton)])
+                                     "start": m.start, "end": m.end} for m in find_terms(t, automaton, model.ordinary)])
 
     return F.pandas_udf(spans, "array<struct<term: string, edits: int, quoted: boolean, start: int, end: int>>")(
         text_of(text_col))

@@ -40,6 +40,21 @@ def test_automaton_equals_edit_distance():
         assert automaton.match(word) == (min(reach)[::-1] if reach else None), word
 
 
+def test_misspelled_short_terms_are_found(spark):
+    """The chat lines are made up, with mild insults and deliberate misspellings."""
+    before = [a + b + "n" for a in "bdfgklpr" for b in ("ai", "ee", "ia", "io", "oa", "oo", "ui", "ua")]
+    texts = [(f"{word} {term}", 1) for word in before for term in ("clown", "stupid", "stupidity", "stupidly")]
+    texts += [(f"{word} crown and {word} rooms", 0) for word in before for _ in range(4)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+    automaton = toxicity.LexiconAutomaton(model.terms)
+    score = lambda text: model.score(toxicity.find_terms(text, automaton, model.ordinary))
+    for text in ("you clown", "you cllown", "you cl0wn", "you stup1d", "you stuupid", "room12clown"):
+        assert score(text) > 0.5, text
+    for text in ("a crown", "room 12", "room12b"):
+        assert score(text) <= 0.5, text
+
+
 def test_quoted_terms_weigh_less():
     model = toxicity.Model((toxicity.Term("planet", False),), -2.0, {
         (0, e, q): 5.0 * (0.3 if q else 1) for e in (0, 1) for q in (False, True)})

@@ -1,11 +1,11 @@
 """Personal data in texts: known formats, and identifiers that only their context gives away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by format. They are the
-seeds of a bootstrap. The label in front of a seed ("contact:", "card no =") is a pattern,
-and every value that stands behind the same label is an instance. Patterns and instances
-form a graph that is scored in turns: a pattern is as good as its instances, and an
-instance as good as its best pattern. Values behind patterns that end up reliable are
-reported as identifiers, whatever they look like.
+seeds of a bootstrap. The one to three words before a seed, after it, or on both sides are
+patterns ("contact:", "you can reach me at"), and every value in the same words is an
+instance. Patterns and instances form a graph that is scored in turns: a pattern is as good
+as its instances, and an instance as good as its best pattern. Values in patterns that end
+up reliable are reported as identifiers, whatever they look like.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.common import read
 from tablekit.llm.spans import Kind, find_spans, stored, summarise
-from tablekit.session import materialize
+from tablekit.session import bounded_broadcast, materialize
 
 
 def _luhn(digits: Column) -> Column:
@@ -43,9 +43,10 @@ BASE = [
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda: F.char_length(_digits()).between(9, 15)),
 ]
-LABELLED = Kind("identifier", r"(?<=[:=#]\x20{0,2}[\"']?)(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._/@+-]{3,}+",
-                lambda: F.col("value").rlike("[0-9]"))
-LABEL = r"""([\p{L}_.]+(?:\x20[\p{L}_.]+)?)\x20?[:=#]\x20{0,2}["']?$"""
+# Starts at a letter or digit, ends at one, and has a digit; the look ahead for it is bounded, so that it stays linear.
+UNKNOWN = Kind("identifier", r"(?<![A-Za-z0-9])(?=[A-Za-z._/@+-]{0,64}+[0-9])[A-Za-z0-9][A-Za-z0-9._/@+-]{2,}[A-Za-z0-9]")
+CONTEXT_WORD = r"[\p{L}\p{M}_]+"
+WORDS = 3
 WORTH = r"[0-9@]"
 TURNS = 3
 # A pattern counts with so many different seeds behind it, and reports from this score on.
@@ -69,27 +70,55 @@ def score_patterns(pairs: DataFrame, turns: int = TURNS) -> DataFrame:
     return scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds"))
 
 
+def _patterns() -> Column:
+    """The patterns of a span from its nearest words, ``left`` and ``right``, with _ for the value.
+
+    A single word after the value counts only together with the word before it.
+    """
+    left, right = F.size("left"), F.size("right")
+
+    def last(n: int) -> Column:
+        return F.array_join(F.slice("left", F.greatest(left - n + 1, F.lit(1)), F.lit(n)), " ")
+
+    def first(n: int) -> Column:
+        return F.array_join(F.slice("right", 1, n), " ")
+
+    turns = range(1, WORDS + 1)
+    before = [F.when(left >= n, F.concat(last(n), F.lit(" _"))) for n in turns]
+    after = [F.when(right >= n, F.concat(F.lit("_ "), first(n))) for n in turns if n > 1]
+    both = [F.when((left >= n) & (right >= n), F.concat(last(n), F.lit(" _ "), first(n))) for n in turns]
+    return F.array_compact(F.array(*before, *after, *both))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, key, row, kind, rank, start, end, value, pattern) for all personal data in the texts.
 
-    Kinds are email, ip, card, phone, and identifier for values that only their label
-    gives away. An identifier that overlaps data of a known format is left out. Null
-    texts are empty. Rows equal in id and text are reported each.
+    Kinds are email, ip, card, phone, and identifier for values that only the words
+    around them give away; those have a ``pattern``. An identifier that overlaps data of a
+    known format is left out. Null texts are empty. Rows equal in id and text are reported each.
     """
-    spans = find_spans(docs, [*BASE, LABELLED], F.col("text").rlike(WORTH), id_col, text_col)
-    pattern = F.nullif(F.lower(F.regexp_extract("before", LABEL, 1)), F.lit(""))
-    spans = stored(spans.withColumn("pattern", pattern).drop("before"), "personal_data")
+    spans = find_spans(docs, [*BASE, UNKNOWN], F.col("text").rlike(WORTH), id_col, text_col, after=True)
+    # Words of the same line only.
+    left = F.regexp_extract_all(F.lower(F.substring_index("before", "\n", -1)), F.lit(CONTEXT_WORD), F.lit(0))
+    right = F.regexp_extract_all(F.lower(F.substring_index("after", "\n", 1)), F.lit(CONTEXT_WORD), F.lit(0))
+    spans = spans.withColumn("left", F.slice(left, F.greatest(F.size(left) - WORDS + 1, F.lit(1)), F.lit(WORDS)))
+    spans = stored(spans.withColumn("right", F.slice(right, 1, WORDS)).drop("before", "after"), "personal_data")
     known = F.col("rank") < len(BASE)
     order = Window.partitionBy("row").orderBy("start", "rank")
     reached = F.max(F.when(known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     ahead = F.min(F.when(known, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     free = known | ((F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(ahead, F.col("end")) >= F.col("end")))
     spans = spans.withColumn("__free", free).where("__free").drop("__free")
-    pairs = materialize(spans.where("pattern is not null").groupBy("pattern", "value").agg(
-        F.bool_or(known).alias("seed")), "patterns")
+    placed = spans.withColumn("pattern", F.explode(_patterns())).drop("left", "right")
+    # Other patterns can't become reliable, so their values needn't be kept.
+    seeded = materialize(placed.where(known).groupBy("pattern").agg(F.count_distinct("value").alias("seeds")).where(
+        F.col("seeds") >= MIN_SEEDS).select("pattern"), "seeded")
+    placed = materialize(placed.join(bounded_broadcast(seeded), "pattern"), "placed")
+    pairs = materialize(placed.groupBy("pattern", "value").agg(F.bool_or(known).alias("seed")), "patterns")
     good = score_patterns(pairs).where((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= RELIABLE)).select("pattern")
-    found = spans.where(~known).join(good, "pattern", "left_semi")
-    return spans.where(known).unionByName(found)
+    columns = ["id", "key", "row", "kind", "rank", "start", "end", "value"]
+    found = placed.where(~known).join(good, "pattern", "left_semi").groupBy(*columns).agg(F.min("pattern").alias("pattern"))
+    return spans.where(known).select(*columns, F.lit(None).cast("string").alias("pattern")).unionByName(found)
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.common import text_key, text_of
 from tablekit.session import materialize
 
-# Characters before a span that are kept as its context.
+# Characters before and after a span that are kept as its context.
 CONTEXT = 64
 
 
@@ -23,13 +23,15 @@ class Kind(NamedTuple):
     valid: Callable[[], Column] | None = None
 
 
-def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, text_col: str) -> DataFrame:
+def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, text_col: str,
+               after: bool = False) -> DataFrame:
     """(id, key, row, kind, rank, start, end, value, before) for every match of every kind.
 
     Matches of one kind are leftmost and don't overlap; those that its condition on
     ``value`` rejects are dropped without another try inside them. Only texts that meet
     ``worth`` are searched. ``rank`` is the kind's place in the list, ``before`` the text
-    right before the match, and ``row`` tells rows with equal ids and texts apart.
+    right before the match, and ``row`` tells rows with equal ids and texts apart. The text
+    right behind the match is added as ``after`` if asked for.
     Texts are split at the matches, and running lengths of the pieces give the offsets,
     so the work is linear in the text.
     """
@@ -40,10 +42,15 @@ def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, t
     # Numbered before the kinds are unfolded, so that all spans of one text share its number.
     texts = texts.withColumn("row", F.monotonically_increasing_id())
     rows = texts.select("id", text_key("text").alias("key"), "row", F.explode(found).alias("of")).where(F.size("of.value") > 0)
-    pieces = rows.select("id", "key", "row", "of.rank", F.posexplode(F.arrays_zip(F.col("of.value"), F.col("of.gap")))
+    parts = [F.col("of.value"), F.col("of.gap")]
+    if after:
+        parts.append(F.transform(F.slice("of.gap", 2, F.size("of.gap")), lambda gap: F.left(gap, F.lit(CONTEXT))).alias("after"))
+    kept = ["after"] if after else []
+    pieces = rows.select("id", "key", "row", "of.rank", F.posexplode(F.arrays_zip(*parts))
                          .alias("turn", "piece")).where("piece.value is not null").select(
         "id", "key", "row", "rank", "turn", "piece.value", F.char_length("piece.gap").alias("gap"),
-        F.char_length("piece.value").alias("length"), F.right("piece.gap", F.lit(CONTEXT)).alias("before"))
+        F.char_length("piece.value").alias("length"), F.right("piece.gap", F.lit(CONTEXT)).alias("before"),
+        *[f"piece.{name}" for name in kept])
     so_far = Window.partitionBy("row", "rank").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("long")
     names = F.array(*[F.lit(k.name) for k in kinds])
@@ -52,7 +59,7 @@ def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, t
         accepted = F.when(F.col("rank") == n, F.lit(True) if k.valid is None else k.valid()).otherwise(accepted)
     return pieces.withColumn("end", end).where(accepted).select(
         "id", "key", "row", F.get(names, "rank").alias("kind"), "rank", (F.col("end") - F.col("length")).alias("start"),
-        "end", "value", "before")
+        "end", "value", "before", *kept)
 
 
 def summarise(docs: DataFrame, spans: DataFrame, base: list[str], id_col: str, text_col: str) -> DataFrame:

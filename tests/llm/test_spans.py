@@ -75,6 +75,15 @@ def test_labels_reveal_unseen_identifiers(spark):
     assert [(r.id, r.value) for r in found.where("kind = 'identifier'").collect()] == [(20, "ZX-4471-Q")]
 
 
+def test_running_text_reveals_unseen_identifiers(spark):
+    """People give made-up e-mail addresses in a sentence, and some a made-up number instead."""
+    rows = [(i, f"Hi, you can reach me under user{i}@mail.example.com most days") for i in range(12)]
+    rows += [(12 + i, f"Write; user{i}@post.example.com is my own address") for i in range(12)]
+    rows += [(30, "So you can reach me under X1234567."), (31, "K-7654321 is my own address"), (32, "It was built in 1987 by us")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.id, r.value) for r in found.where("kind = 'identifier'").collect()) == [(30, "X1234567"), (31, "K-7654321")]
+
+
 def test_odd_rows(odd_docs):
     for module, find in ((secrets, secrets.find_secrets), (personal_data, personal_data.find_personal_data)):
         names = [k.name for k in module.BASE]

@@ -1,10 +1,11 @@
+import hashlib
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm import vector_dedup
+from tablekit.llm import clustering, vector_dedup
 
 
 def brute_force(rows, cosine=0.98):
@@ -68,3 +69,60 @@ def test_recall_on_given_vectors(spark, sf):
     assert found.columns == ["vec_id", "n_links", "component_id", "kept"]
     rows = [tuple(r) for r in spark.read.parquet(f"{sf}/embeddings.parquet").select("vec_id", "embedding", "label").collect()]
     assert found.count() == len(rows)
+
+
+def plain_kmeans(rows, clusters, rounds, size):
+    """(id, cluster, distance) by comparing every vector with every centroid."""
+    kept = [(i, [math.floor(256 * x) for x in v]) for i, v in rows
+            if v and len(v) == size and all(x is not None and math.isfinite(x) for x in v)]
+    order = sorted(kept, key=lambda r: (r[0] is None, hashlib.sha256(f"2:{r[0]}".encode()).hexdigest(), r[1]))
+    centroids = [v for _, v in order[:clusters]]
+
+    def closest(v):
+        return min((sum((a - b) ** 2 for a, b in zip(v, c)), k) for k, c in enumerate(centroids))
+
+    for _ in range(rounds):
+        members = [[] for _ in centroids]
+        for _, v in kept:
+            members[closest(v)[1]].append(v)
+        centroids = [[sum(column) // len(m) for column in zip(*m)] if m else c for m, c in zip(members, centroids)]
+    return sorted((i or -1, closest(v)[1], closest(v)[0]) for i, v in kept), centroids
+
+
+@pytest.mark.parametrize("count", [1, 5, 700])
+def test_clusters_equal_plain_kmeans(spark, monkeypatch, count):
+    monkeypatch.setattr(clustering, "SAMPLE_ROWS", 300)
+    rng = np.random.default_rng(count)
+    centres = rng.normal(size=(6, 8))
+    vectors = [(centres[i % 6] + 0.3 * rng.normal(size=8)).tolist() for i in range(count)]
+    vectors[-1] = [50.0] * 8  # far outside the sampled range
+    odd = [None, [], [1.0], [None] * 8, [float("nan")] * 8, [float("inf")] * 8, vectors[0], vectors[0]]
+    rows = [(i, v) for i, v in enumerate(vectors + odd, 1)] + [(3, [0.25] * 8), (None, [0.5] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("cluster", F.lit("x"))
+    got = clustering.cluster_vectors(table, clusters=9, rounds=4, size=8).collect()
+    expected, centroids = plain_kmeans(rows, 9, 4, 8)
+    assert sorted((r.id or -1, r.cluster, r.distance) for r in got) == expected
+    for r in got:
+        assert r.inertia == sum(d for *_, d in expected)
+        assert r.cluster_inertia == sum(d for _, k, d in expected if k == r.cluster)
+        assert r.centroid_sha256 == hashlib.sha256(",".join(map(str, centroids[r.cluster])).encode()).hexdigest()
+
+
+def test_no_vectors_give_no_clusters(spark):
+    table = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<float>")
+    assert clustering.cluster_vectors(table, clusters=3, rounds=2, size=2).count() == 0
+
+
+def test_cells_decide_most_clear_cases():
+    rng = np.random.default_rng(0)
+    centroids = rng.integers(-200, 200, (10, 16))
+    vectors = centroids[rng.integers(0, 10, 1000)] + rng.integers(-9, 9, (1000, 16))
+    grid, fetched = clustering.Cells(vectors), []
+
+    def fetch(rows):
+        fetched.extend(rows)
+        return vectors[rows]
+
+    found = clustering.nearest(grid.of(vectors), fetch, centroids, grid.tables(centroids))
+    assert (found == ((vectors[:, None] - centroids) ** 2).sum(axis=2).argmin(axis=1)).all()
+    assert len(fetched) < 100

@@ -1,4 +1,4 @@
-"""Nearest-site assignment on a plane without comparing every point with every site."""
+"""Nearest sites and polygons on a plane, without comparing every point with each of them."""
 
 from __future__ import annotations
 
@@ -50,3 +50,75 @@ def nearest_sites(points: DataFrame, sites: DataFrame, key: str) -> DataFrame:
         open_points = reached.where("best IS NULL").select(points.columns)
         size *= 2
     return done
+
+
+# A polygon is cut into about so many grid cells along its longer side.
+CELLS_PER_POLYGON = 8
+
+
+def _sides(corners: str) -> Column:
+    """The sides of a polygon as structs (x1, y1, x2, y2), the last corner joined to the first."""
+    def side(corner: Column, at: Column) -> Column:
+        following = F.get(corners, (at + 1) % F.size(corners))
+        return F.struct(corner["x"].cast("double").alias("x1"), corner["y"].cast("double").alias("y1"),
+                        following["x"].cast("double").alias("x2"), following["y"].cast("double").alias("y2"))
+    return F.transform(corners, side)
+
+
+def polygon_area(corners: str) -> Column:
+    """The area inside a list of corners (x, y), in either direction."""
+    # Measured from the first corner, so that far-off coordinates cost no digits.
+    x, y = (F.get(corners, F.lit(0))[c].cast("double") for c in "xy")
+    parts = F.transform(_sides(corners), lambda s: (s.x1 - x) * (s.y2 - y) - (s.x2 - x) * (s.y1 - y))
+    return F.abs(F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)) / 2
+
+
+def _holds(sides: str, x: Column, y: Column) -> Column:
+    """Whether the point is on one of the sides, or the ray to its left meets an odd number of them."""
+    def turn(s: Column) -> Column:
+        return (s.x2 - s.x1) * (y - s.y1) - (x - s.x1) * (s.y2 - s.y1)
+
+    def on_side(s: Column) -> Column:
+        return (turn(s) == 0) & x.between(F.least(s.x1, s.x2), F.greatest(s.x1, s.x2)) & y.between(
+            F.least(s.y1, s.y2), F.greatest(s.y1, s.y2))
+
+    def met(s: Column) -> Column:
+        return F.when(s.y1 <= y, (s.y2 > y) & (turn(s) < 0)).otherwise((s.y2 <= y) & (turn(s) > 0))
+
+    return F.exists(sides, on_side) | (F.size(F.filter(sides, met)) % 2 == 1)
+
+
+def points_in_polygons(points: DataFrame, polygons: DataFrame, key: str, corners: str = "corners") -> DataFrame:
+    """(key, x, y, points): every distinct place of ``points`` that lies in a polygon, with its number of points.
+
+    ``points`` has columns x and y. ``corners`` lists the corners (x, y) of a polygon whose
+    sides don't cross; the last one is joined to the first. Borders and corners belong to
+    the polygon. A place in several polygons has a row for each; points without coordinates
+    and polygons without corners have none.
+
+    Each polygon is cut into the cells of a grid whose width, a power of two, follows the
+    polygon's own size. A cell keeps only the sides that a point in it has to be tested
+    against, so large, small and finely drawn polygons can be mixed. Places meet polygons by
+    cell, once for each grid in use.
+    """
+    outlined = polygons.where(F.size(corners) > 0).select(F.col(key), _sides(corners).alias("sides"))
+    low_x, low_y = F.array_min("sides.x1"), F.array_min("sides.y1")
+    high_x, high_y = F.array_max("sides.x1"), F.array_max("sides.y1")
+    extent = F.greatest(high_x - low_x, high_y - low_y, F.lit(2.0 ** -20))
+    level = F.ceil(F.log2(extent / CELLS_PER_POLYGON)).cast("int").alias("level")
+    leveled = outlined.select("*", level).withColumn("width", F.pow(F.lit(2.0), "level"))
+
+    def cells(low: Column, high: Column) -> Column:
+        return F.explode(F.sequence(F.floor(low / F.col("width")), F.floor(high / F.col("width"))))
+
+    left, bottom = F.col("cx") * F.col("width"), F.col("cy") * F.col("width")
+    beside = F.filter("sides", lambda s: (F.least(s.x1, s.x2) <= left + F.col("width")) & (
+        F.greatest(s.y1, s.y2) >= bottom) & (F.least(s.y1, s.y2) <= bottom + F.col("width")))
+    gridded = leveled.withColumn("cy", cells(low_y, high_y)).withColumn("cx", cells(low_x, high_x)).select(
+        key, "level", "cx", "cy", beside.alias("sides")).where(F.size("sides") > 0)
+    levels = [r.level for r in leveled.select("level").distinct().collect()]
+    places = points.where("x IS NOT NULL AND y IS NOT NULL").groupBy("x", "y").agg(F.count(F.lit(1)).alias("points"))
+    met = places.withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).withColumns(
+        {f"c{c}": F.floor(F.col(c) / F.pow(F.lit(2.0), "level")) for c in "xy"})
+    inside = _holds("sides", F.col("x").cast("double"), F.col("y").cast("double"))
+    return met.join(gridded, ["level", "cx", "cy"]).where(inside).select(key, "x", "y", "points")

@@ -1,4 +1,5 @@
-"""Trade jobs: money flows between nations, demand next to supply, buying habits, ledgers and site catchments."""
+"""Trade jobs: money flows between nations, demand next to supply, buying habits, ledgers, site catchments
+and delivery zones."""
 
 from __future__ import annotations
 
@@ -6,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.clean import grouped_number
-from tablekit.operators.spatial import nearest_sites
+from tablekit.operators.spatial import nearest_sites, points_in_polygons, polygon_area
+from tablekit.session import materialize
 from tablekit.sources.tables import table_path
 
 
@@ -167,3 +169,20 @@ def site_catchments(customers: DataFrame, sites: DataFrame) -> DataFrame:
         F.sum("n").alias("customers"), (F.sum(F.col("distance") * F.col("n")) / F.sum("n")).alias("distance_mean"),
         F.max("distance").alias("distance_max"), F.sum("balance").alias("balance_sum"))
     return sites.select("s_suppkey").distinct().join(summary, "s_suppkey", "left").fillna(0, ["customers"])
+
+
+def zone_densities(customers: DataFrame, zones: DataFrame) -> DataFrame:
+    """Area, customers and customer density of each supplier's delivery zone.
+
+    ``customers`` has x and y, ``zones`` has s_suppkey and corners, any list of (x, y) whose
+    sides don't cross. Zones may overlap: ``exclusive`` counts the customers that lie in no
+    other zone. ``density`` is 10 ln(customers / area), rounded, and null without customers.
+    """
+    found = materialize(points_in_polygons(customers, zones, "s_suppkey"), "zone_places")
+    shared = found.groupBy("x", "y").agg(F.count(F.lit(1)).alias("zones"))
+    per_zone = found.join(shared, ["x", "y"]).groupBy("s_suppkey").agg(
+        F.sum("points").alias("customers"), F.sum(F.when(F.col("zones") == 1, F.col("points")).otherwise(0)).alias("exclusive"))
+    areas = zones.select("s_suppkey", polygon_area("corners").alias("area"))
+    return areas.join(per_zone, "s_suppkey", "left").fillna(0, ["customers", "exclusive"]).select(
+        "s_suppkey", "area", "customers", "exclusive",
+        F.when(F.col("customers") > 0, F.round(10 * F.log(F.col("customers") / F.col("area")))).cast("long").alias("density"))

@@ -1,6 +1,6 @@
 """Comment text jobs: lengths, vocabularies, n-grams, TF-IDF, document-term
 matrix, normalisation, script profile, id sequences, term associations, a
-keyword rule report, a stratified split, topics and the toxicity classifier.
+keyword rule report, a stratified split, topics, term clusters and the toxicity classifier.
 
 Token lists are built JVM-side; counting always goes (document, term) first so
 that every later aggregate works on counted pairs rather than raw tokens.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablekit.functions import text as T
 from tablekit.operators.metrics import classification_report, ranking_scores
 from tablekit.operators.models import stratified_split
+from tablekit.operators.term_groups import term_clusters
 from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table, table_path
 
@@ -395,3 +396,10 @@ def comment_vocab_coverage(spark: SparkSession, root: str) -> DataFrame:
     forms = {"raw": text, "lower": F.lower(text), "spaced": F.lower(normalize_text("comment_text"))}
     return vocabulary_coverage(forms, _comments(spark, root), _word_vectors(spark, root),
                                dataset_path(spark, root, "tables", "words_without_vector"))
+
+
+def comment_term_clusters(spark: SparkSession, root: str, share: float = 0.01, groups: int = 5) -> DataFrame:
+    """The terms found in more than ``share`` of the comments, in ``groups`` clusters by the comments they occur in."""
+    docs = materialize(_comments(spark, root).select("id", T.content_tokens("comment_text", STOPWORDS).alias("tokens")), "tokens")
+    frequent = term_counts(docs, "id", F.col("tokens")).where(F.col("docs") > share * docs.count())
+    return term_clusters(docs, "tokens", frequent, groups)

@@ -5,15 +5,10 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.ml.functions import vector_to_array
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def gram_matrix(rows: DataFrame, col: str) -> np.ndarray:
-    """The sum over all rows of the vector in ``col`` times itself, added up in tasks and then in a tree."""
-    return RowMatrix(MLUtils.convertVectorColumnsFromML(rows.select(col), col)).computeGramianMatrix().toArray()
+from tablekit.operators.linear import gram_matrix
 
 
 def term_distances(docs: DataFrame, tokens: str, terms: list[str]) -> np.ndarray:

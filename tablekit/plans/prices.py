@@ -1,4 +1,4 @@
-"""Goods prices predicted by several regressors, whose log prices are averaged."""
+"""Goods prices: predicted by the mean of several regressors, and explained by a sparse linear model."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
+from tablekit.operators.linear import degree_two, elastic_net, penalty_path, products, robust_scale
 from tablekit.operators.models import assemble, hash_folds
 from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table
@@ -78,3 +79,34 @@ def goods_price_model(spark: SparkSession, root: str, k: int = 5, seed: int = 17
     write_table(errors, dataset_path(spark, root, "tables", "goods_price_errors"))
     write_table(leak_report(applicants, AMOUNTS + NUMBERS), dataset_path(spark, root, "tables", "goods_price_leaks"))
     return scored.select("sk_id_curr", F.greatest(F.expm1("mean"), F.lit(0.0)).alias("price"), "held_out")
+
+
+SPARSE_VARIABLES = ["amt_credit", "amt_annuity", "amt_income_total", "days_birth", "cnt_children", "ext_source_2"]
+
+
+def goods_price_sparse_model(spark: SparkSession, root: str, absolute: float = 0.00045, squared: float = 0.000025,
+                             k: int = 5, seed: int = 17) -> DataFrame:
+    """(term, weight) of a linear model of log prices on few attributes, their squares and products.
+
+    ``absolute`` and ``squared`` are the penalties on the weights; the first one sets most
+    weights to 0. The errors on held-out folds, for stronger and weaker penalties too, and a
+    predicted price for every applicant are written as tables.
+    """
+    number = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in [*SPARSE_VARIABLES, PRICE]}
+    number |= {c: F.when(number[c] >= 0, F.log1p(number[c])) for c in AMOUNTS}
+    rows = hash_folds(read_table(spark, root, "applicants"), "sk_id_curr", k, seed).select(
+        "sk_id_curr", "fold", F.when(number[PRICE] >= 0, F.log1p(number[PRICE])).alias("log_price"),
+        *[number[c].alias(c) for c in SPARSE_VARIABLES])
+    priced = F.col("log_price").isNotNull()
+    scaled = materialize(robust_scale(materialize(rows, "price_variables"), SPARSE_VARIABLES, priced), "price_variables")
+    terms = degree_two(SPARSE_VARIABLES)
+    folds = [products(scaled.where(priced & (F.col("fold") == i)), list(terms.values()), ["log_price"]) for i in range(k)]
+    weights, intercept = elastic_net(sum(folds[1:], folds[0]), absolute, squared)
+    path = penalty_path(folds, [(absolute * s, squared * s) for s in (100, 30, 10, 3, 1, 0.3)])
+    write_table(spark.createDataFrame(path, "absolute double, squared double, terms int, log_error double"),
+                dataset_path(spark, root, "tables", "goods_price_sparse_errors"))
+    predicted = reduce(Column.__add__, [F.lit(float(w)) * t for w, t in zip(weights, terms.values()) if w], F.lit(intercept))
+    write_table(scaled.select("sk_id_curr", F.greatest(F.expm1(predicted), F.lit(0.0)).alias("price")),
+                dataset_path(spark, root, "tables", "goods_price_sparse_prices"))
+    found = [*zip(terms, map(float, weights)), ("intercept", intercept)]
+    return spark.createDataFrame(found, "term string, weight double")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablekit.operators import encode, metrics, profile, reshape
 from tablekit.operators.clean import (impute_by_group_median, mad_outliers, mean_of_present, ratio,
                                       sentinel_to_null)
+from tablekit.operators.normality import normal_plot, normality
 from tablekit.operators.ordering import exact_quantiles, value_ranks
 from tablekit.operators.windows import add_group_aggs
 from tablekit.session import dataset_path, write_table
@@ -648,3 +649,20 @@ SELECT age_band, income_band, count(*) AS n, count(*) FILTER (WHERE target = 1)
        count(*) FILTER (WHERE target = 1) / count(*) AS default_rate
 FROM b GROUP BY ALL
 """
+
+
+AMOUNTS = ["amt_income_total", "amt_credit", "amt_annuity", "amt_goods_price"]
+
+
+def amount_normality(spark: SparkSession, root: str) -> DataFrame:
+    """How close each applicant amount comes to a normal distribution, as it is and after ln(1 + v).
+
+    The points (q, value) of each normal plot are written as a table.
+    """
+    amounts = profile.long_values(read_table(spark, root, "applicants"), AMOUNTS, name="amount", keep=["sk_id_curr"])
+    placed = normal_plot(amounts.where((F.col("value") > -1) & ~F.isnan("value")), "amount", "value", "sk_id_curr")
+    scales = F.array(F.struct(F.lit("raw").alias("scale"), F.col("value")),
+                     F.struct(F.lit("log").alias("scale"), F.log1p("value").alias("value")))
+    points = write_table(placed.select("amount", "q", F.inline(scales)), dataset_path(spark, root, "tables", "amount_normality_points"))
+    every = spark.createDataFrame([(a, s) for a in AMOUNTS for s in ("raw", "log")], "amount string, scale string")
+    return every.join(normality(points, ["amount", "scale"], "value"), ["amount", "scale"], "left").fillna(0, ["n"])

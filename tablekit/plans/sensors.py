@@ -25,6 +25,7 @@ from pyspark.util import inheritable_thread_target
 from tablekit.operators.metrics import classification_report, confusion_counts
 from tablekit.operators.models import assemble, group_folds
 from tablekit.operators.profile import kurtosis_sample, skewness_sample
+from tablekit.operators.signals import envelope, hann_smooth
 from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table
 
@@ -319,6 +320,23 @@ def sensor_spectrogram(spark: SparkSession, root: str, n_fft: int = 32, hop: int
                                                 "series_id long, frame int, bin int, db double")
 
 
+def _envelope_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("measurement_number", kind="stable")
+    x = np.nan_to_num(pdf["linear_acceleration_z"].to_numpy(dtype=float), nan=0.0)
+    height, level = envelope(x), hann_smooth(x, 15)
+    return pd.DataFrame({"series_id": [pdf["series_id"].iloc[0]], "envelope_mean": [height.mean()],
+                         "envelope_std": [height.std()], "envelope_max": [height.max()], "smooth_mean": [level.mean()],
+                         "smooth_min": [level.min()], "smooth_max": [level.max()]})
+
+
+def sensor_signal_envelope(spark: SparkSession, root: str) -> DataFrame:
+    """Amplitude envelope and smoothed level of vertical acceleration per series."""
+    r = _readings(spark, root).select("series_id", "measurement_number", "linear_acceleration_z")
+    return r.groupBy("series_id").applyInPandas(
+        _envelope_group, "series_id long, envelope_mean double, envelope_std double, envelope_max double, "
+                         "smooth_mean double, smooth_min double, smooth_max double")
+
+
 def sensor_group_folds(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:
     labels = read_table(spark, root, "surface_labels")
     return group_folds(labels, "group_id", k, seed).select("series_id", "group_id", "fold")

@@ -1,9 +1,9 @@
-"""Streaming jobs over landed files: keep the post table current, keep each
-post's first fetch, and keep hourly click totals current, late rows included.
+"""Streaming jobs over landed files: current posts, each post's first fetch, hourly click
+totals, and one discussion table from two feeds.
 
 Every job runs with ``trigger(availableNow=True)``: it consumes what has landed,
-commits its progress to the checkpoint and stops, so a scheduler can run it
-after each delivery and a failed run can simply be started again.
+saves its progress and stops, so a scheduler can run it after each delivery and a
+failed run can simply be started again. Late rows are never dropped.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tablekit.functions.time import trunc_ntz
 from tablekit.sources.tables import SCHEMAS
-from tablekit.streaming.tables import current, newest_version, reduce_latest, run_keyed_stream
+from tablekit.streaming.tables import BATCH, FEED, batch_counts, reduce_latest, store_streams, stored_rows
 
 
 def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: str = "parquet",
@@ -25,45 +25,59 @@ def _file_stream(spark: SparkSession, landing: str, schema: T.StructType, fmt: s
     return reader.load(landing)
 
 
-def newest_fetch(posts: DataFrame) -> DataFrame:
-    return reduce_latest(posts, ["id"], "fetched_at")
-
-
-def first_fetch(posts: DataFrame) -> DataFrame:
-    return reduce_latest(posts, ["id"], "fetched_at", earliest=True)
-
-
 def post_upsert_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, audit: str,
                        max_files: int | None = None) -> DataFrame:
-    """Merge landed post fetches into ``target``: the newest fetch of each id wins.
-    One audit row per micro-batch records the table size before, the rows that
-    arrived and the size after."""
+    """The newest fetch of each post, from all fetch files landed so far.
+
+    ``audit`` gets a row for each batch: posts held before, rows that arrived, posts held after.
+    """
     stream = _file_stream(spark, landing, SCHEMAS["posts"], max_files=max_files)
-    run_keyed_stream(stream, target, checkpoint, ["id"], newest_fetch, audit=audit)
-    return current(spark, target, newest_fetch)
+    store_streams({"posts": stream}, target, checkpoint)
+    rows = stored_rows(spark, target, stream.schema)
+    batch_counts(rows, ["id"]).write.mode("overwrite").parquet(audit)
+    return reduce_latest(rows.drop(FEED, BATCH), ["id"], "fetched_at")
 
 
 def post_first_fetch_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files: int | None = None) -> DataFrame:
-    """Keep the first fetch of each post. The stored table is the sink: when a later
-    fetch happens to land before the first one, the first one takes its place,
-    so readers only ever see each id's earliest fetch."""
+    """The first fetch of each post. It also wins when a later fetch landed before it."""
     stream = _file_stream(spark, landing, SCHEMAS["posts"], max_files=max_files)
-    run_keyed_stream(stream, target, checkpoint, ["id"], first_fetch)
-    return current(spark, target, first_fetch).select("id", "user_name", "date", "text", "retweets", "favorites", "fetched_at")
+    store_streams({"posts": stream}, target, checkpoint)
+    return reduce_latest(stored_rows(spark, target, stream.schema), ["id"], "fetched_at", earliest=True).select(
+        "id", "user_name", "date", "text", "retweets", "favorites", "fetched_at")
 
 
 def click_hourly_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                         max_files: int | None = None) -> DataFrame:
     """Hourly clicks and attributions kept current as click files land.
 
-    The running totals live in the streaming aggregation state (no watermark, so
-    no late row is dropped); each micro-batch hands over the updated hours, which
-    replace the stored rows for those hours.
+    The running totals live in the streaming aggregation state (no watermark, so no late
+    row is dropped). A batch stores the hours it changed, and an hour's last batch counts.
     """
     stream = _file_stream(spark, landing, SCHEMAS["click_log"], max_files=max_files)
     totals = stream.groupBy(trunc_ntz("click_time", "HOUR").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_if(F.col("is_attributed") == 1).alias("attributed"))
-    latest_totals = newest_version(["hour_start"])
-    run_keyed_stream(totals, target, checkpoint, ["hour_start"], latest_totals, output_mode="update")
-    return current(spark, target, latest_totals)
+    store_streams({"clicks": totals}, target, checkpoint, output_mode="update")
+    return reduce_latest(stored_rows(spark, target, totals.schema), ["hour_start"], BATCH).drop(FEED, BATCH)
+
+
+def discussion_stream(spark: SparkSession, posts_landing: str, comments_landing: str, target: str, checkpoint: str,
+                      audit: str, max_files: int | None = None, link: str = "https://feed.example/") -> DataFrame:
+    """One discussion table from two feeds with different layouts, posts and comments.
+
+    Each feed is brought into the common layout while it streams. Of a post's fetches the
+    newest counts. ``audit`` gets a row for each batch of a feed: entries held before, rows
+    that arrived, entries held after.
+    """
+    posts = _file_stream(spark, posts_landing, SCHEMAS["posts"], max_files=max_files).select(
+        F.concat(F.lit("p"), "id").alias("id"), F.col("text").alias("title"), F.concat(F.lit(link), "id").alias("url"),
+        F.col("favorites").alias("score"), F.col("retweets").alias("comms_num"), F.col("date").alias("created"),
+        F.coalesce("user_description", F.lit("")).alias("body"), F.col("fetched_at").alias("seen"))
+    comments = _file_stream(spark, comments_landing, SCHEMAS["comments"], max_files=max_files).select(
+        F.concat(F.lit("c"), "id").alias("id"), F.lit("Comment").alias("title"), F.lit("").alias("url"),
+        F.col("toxicity_annotator_count").cast("long").alias("score"), F.lit(0).cast("long").alias("comms_num"),
+        F.col("created_date").alias("created"), F.col("comment_text").alias("body"), F.col("created_date").alias("seen"))
+    store_streams({"posts": posts, "comments": comments}, target, checkpoint)
+    rows = stored_rows(spark, target, posts.schema)
+    batch_counts(rows, ["id"]).write.mode("overwrite").parquet(audit)
+    return reduce_latest(rows.drop(FEED, BATCH), ["id"], "seen").drop("seen")

@@ -1,25 +1,22 @@
-"""Keyed tables kept current by Structured Streaming micro-batches.
-
-Each micro-batch is stored as a version of its own: its rows, one per key, in a new
-folder, and then one row in a log that makes the version count. Readers take the
-versions in the log and reduce them to one row per key. A batch therefore writes only
-what it brought, and a run that stops between two writes leaves the table as it was;
-the replayed batch writes the same version again. Now and then a version holds the
-whole table, so that readers need only the versions since then.
+"""Tables that streams keep current: plain Parquet, one folder for each micro-batch.
+
+A micro-batch is written under its number, so a replayed one takes the place of itself
+and a run that stops halfway leaves nothing behind that a restart doesn't mend. Nothing is
+merged while writing. Readers reduce the rows to one per key with an ordinary aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-# Every so many versions one holds the whole table.
-WHOLE_EVERY = 16
-LOG = "version long, stream string, batch_id long, whole boolean, old_count long, new_rows long, merged_count long"
-STAMP = "__version"
+# Columns that Spark reads from the folder names.
+FEED, BATCH = "feed", "batch"
+
 
 def read_table_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
@@ -40,76 +37,39 @@ def reduce_latest(df: DataFrame, keys: Sequence[str], version: str, earliest: bo
     return df.groupBy(*keys).agg(row).select("__row.*")
 
 
-def versions(spark: SparkSession, target: str) -> list[Row]:
-    """The log from the last version that holds the whole table on, oldest first."""
-    log = read_table_or_none(spark, f"{target}/log", LOG)
-    if log is None:
-        return []
-    recent = log.orderBy(F.desc("version")).limit(WHOLE_EVERY + 1).collect()
-    last_whole = next(i for i, row in enumerate(recent) if row.whole)
-    return recent[last_whole::-1]
-
-
-def stored_rows(spark: SparkSession, target: str, log: list[Row]) -> DataFrame:
-    """The rows of all versions in ``log``; a key has a row in each version that changed it."""
-    return spark.read.parquet(*[f"{target}/data/{row.version}" for row in log])
-
-
-def current(spark: SparkSession, target: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The table as of its last complete version, one row per key, without bookkeeping columns."""
-    return reduce(stored_rows(spark, target, versions(spark, target))).drop(STAMP)
-
-
-def newest_version(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reduction for streams whose batches carry complete new values for a key
-    (for example updated aggregate totals): the most recent version wins."""
-    return lambda df: reduce_latest(df, keys, STAMP)
-
-
-def merge_batch(batch: DataFrame, target: str, keys: Sequence[str], stream: str, batch_id: int,
-                reduce: Callable[[DataFrame], DataFrame]) -> Row:
-    """Store one micro-batch of ``stream`` as the next version and return its row of the log.
+def store_streams(feeds: Mapping[str, DataFrame], target: str, checkpoint: str, output_mode: str = "append") -> None:
+    """Store everything that is there now of each stream, all of one layout, in ``target``.
 
-    ``reduce`` maps any set of rows (stored and new together) to one row per key. A batch
-    that is in the log already is not stored again.
+    Each feed is a query of its own with its own saved progress, so one that has ended,
+    paused or failed doesn't hold up the others. A failure is raised once all have stopped.
     """
-    spark = batch.sparkSession
-    log = versions(spark, target)
-    if log:
-        done = spark.read.schema(LOG).parquet(f"{target}/log").where(
-            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).first()
-        if done:
-            return done
-    version, before = (log[-1].version + 1, log[-1].merged_count) if log else (0, 0)
-    whole = not log or len(log) >= WHOLE_EVERY
-    stamped = batch.withColumn(STAMP, F.lit(version).cast("long"))
-    rows, old = reduce(stamped), stored_rows(spark, target, log) if log else None
-    if whole and log:
-        rows = reduce(old.unionByName(rows))
-    path = f"{target}/data/{version}"
-    rows.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    count = written.count() if whole else before + written.join(old.select(*keys), list(keys), "anti").count()
-    row = spark.createDataFrame([(version, stream, batch_id, whole, before, batch.count(), count)], LOG).coalesce(1)
-    row.write.mode("append").parquet(f"{target}/log")
-    return row.first()
-
-
-def run_keyed_stream(stream: DataFrame, target: str, checkpoint: str, keys: Sequence[str],
-                     reduce: Callable[[DataFrame], DataFrame], audit: str | None = None,
-                     output_mode: str = "append") -> None:
-    """Run ``stream`` over everything available now, merging each micro-batch into
-    ``target``; optionally keep one audit row per batch (idempotent per batch id)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = merge_batch(batch, target, keys, checkpoint, batch_id, reduce)
-        if audit is not None:
-            row = batch.sparkSession.createDataFrame([done], LOG).select("old_count", "new_rows", "merged_count")
-            row.write.mode("overwrite").parquet(f"{audit}/batch_id={batch_id}")
-
-    query = (stream.writeStream.foreachBatch(handle).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise RuntimeError(f"stream into {target} failed: {exc}")
+    def store(feed: str):
+        return lambda batch, number: batch.write.mode("overwrite").parquet(f"{target}/{FEED}={feed}/{BATCH}={number}")
+
+    queries = [stream.writeStream.foreachBatch(store(feed)).outputMode(output_mode).option(
+        "checkpointLocation", f"{checkpoint}/{feed}").trigger(availableNow=True).start() for feed, stream in feeds.items()]
+    failed = []
+    for query in queries:
+        try:
+            query.awaitTermination()
+        except Exception as error:
+            failed.append(error)
+    if failed:
+        raise failed[0]
+
+
+def stored_rows(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """All rows stored so far, with their ``feed`` and ``batch``; none if no batch has arrived yet."""
+    layout = StructType(schema.fields).add(FEED, "string").add(BATCH, "long")
+    rows = read_table_or_none(spark, target, layout)
+    return spark.createDataFrame([], layout) if rows is None else rows
+
+
+def batch_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each stored batch of a feed: keys held before it, rows it brought, and keys held after it."""
+    first = rows.groupBy(FEED, *keys).agg(F.min(BATCH).alias(BATCH)).groupBy(FEED, BATCH).agg(F.count(F.lit(1)).alias("fresh"))
+    brought = rows.groupBy(FEED, BATCH).agg(F.count(F.lit(1)).alias("new_rows"))
+    upto = Window.partitionBy(FEED).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.sum(F.coalesce("fresh", F.lit(0))).over(upto)
+    return brought.join(first, [FEED, BATCH], "left").withColumn("merged_count", held).select(
+        FEED, BATCH, (F.col("merged_count") - F.coalesce("fresh", F.lit(0))).alias("old_count"), "new_rows", "merged_count")

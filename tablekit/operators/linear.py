@@ -128,3 +128,21 @@ def penalty_path(folds: Sequence[Products], penalties: Iterable[tuple[float, flo
         used = int(np.count_nonzero(elastic_net(whole, absolute, squared)[0]))
         out.append((absolute, squared, used, float(np.sqrt(errors / max(1.0, whole.sums[0, 0])))))
     return out
+
+
+def fit_targets(df: DataFrame, features: Sequence[str], targets: Sequence[str], squared: float = 1e-6) -> dict[str, tuple[np.ndarray, float]]:
+    """Weights and intercept of a linear model for each target, all from one pass over the rows.
+
+    Without rows every model is 0 throughout.
+    """
+    data = products(df, features, targets)
+    return {t: elastic_net(data, 0.0, squared, i) for i, t in enumerate(targets)}
+
+
+def predicted(features: Sequence[str], model: tuple[np.ndarray, float], low: float, high: float) -> Column:
+    """The model's value for a row, clipped to [low, high]."""
+    weights, intercept = model
+    total = F.lit(float(intercept))
+    for name, weight in zip(features, weights):
+        total = total + F.col(name) * float(weight)
+    return F.greatest(F.least(total, F.lit(float(high))), F.lit(float(low)))

@@ -1,6 +1,7 @@
 """Shop-sales jobs: outlier cleaning, the monthly shop-item grid with lags and
 lagged mean encodings, the next-month forecast model, date parsing, duplicate
-reports, revenue shares, period lags and forward-filled monthly prices.
+reports, revenue shares, period lags, forward-filled monthly prices and the
+forecast of three months at once.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.clean import clip
+from tablekit.operators.linear import fit_targets, predicted
 from tablekit.operators.models import assemble
+from tablekit.operators.selection import choose_features
 from tablekit.operators.windows import add_group_aggs, period_lags
 from tablekit.plans.clicks import duplicate_rows
-from tablekit.session import dataset_path, write_table
+from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import SCHEMAS, read_table
 
 SALES_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
@@ -262,3 +265,77 @@ def recover_shifted_amounts(rows: DataFrame, key: list[str], history: str, lags:
     same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in key]
     return rows.join(hits, same, "left").select(
         *key, F.coalesce("hit.amount", F.when(F.size(seen) > 0, F.expm1(mean_log))).alias("estimate"), "hit.lag")
+
+
+TARGETS = ["next_1", "next_2", "next_3"]
+HISTORY = ["last_0", "last_1", "last_2", "mean_3", "mean_6", "mean_12", "sold_6", "shop_mean", "item_mean", "item_shop_mean"]
+
+
+def monthly_histories(clean: DataFrame) -> DataFrame:
+    """(shop_id, item_id, first, sales): each pair's first month with a row, and its clipped sales in months 0, 1, ..."""
+    monthly = clean.groupBy("shop_id", "item_id", "date_block_num").agg(F.sum("item_cnt_day").alias("sold"))
+    last = clean.agg(F.coalesce(F.max("date_block_num"), F.lit(0))).first()[0]
+    sold = F.map_from_entries(F.collect_list(F.struct("date_block_num", clip(F.coalesce("sold", F.lit(0.0)), 0.0, 20.0))))
+    pairs = monthly.groupBy("shop_id", "item_id").agg(F.min("date_block_num").alias("first"), sold.alias("by_month"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(last)), lambda m: F.coalesce(F.try_element_at("by_month", m), F.lit(0.0)))
+    return pairs.select("shop_id", "item_id", "first", every.alias("sales"))
+
+
+def quarter_rows(histories: DataFrame, origins: list[int]) -> DataFrame:
+    """A row per origin and pair known by then: ``HISTORY``, from months up to the origin, and the three months after it."""
+    rows = histories.withColumn("origin", F.explode(F.array(*map(F.lit, origins)).cast("array<int>"))).where("first <= origin")
+
+    def month(back: int) -> F.Column:
+        at = F.col("origin") - back
+        return F.when(at >= 0, F.coalesce(F.get("sales", at), F.lit(0.0))).otherwise(0.0)
+
+    def mean(months: int) -> F.Column:
+        return sum((month(i) for i in range(1, months)), month(0)) / months
+
+    sold = sum(((month(i) > 0).cast("double") for i in range(1, 6)), (month(0) > 0).cast("double"))
+    rows = rows.select("origin", "shop_id", "item_id", *[month(i).alias(f"last_{i}") for i in range(3)],
+                       *[mean(m).alias(f"mean_{m}") for m in (3, 6, 12)], sold.alias("sold_6"),
+                       *[month(-i).alias(t) for i, t in enumerate(TARGETS, 1)])
+    rows = add_group_aggs(rows, ["origin", "shop_id"], {"shop_mean": F.avg("mean_3")})
+    rows = add_group_aggs(rows, ["origin", "item_id"], {"item_mean": F.avg("mean_3")})
+    return rows.withColumn("item_shop_mean", F.col("item_mean") * F.col("shop_mean"))
+
+
+def sales_quarter_forecast(spark: SparkSession, root: str, origins: tuple[int, ...] = (30, 33), learned: int = 9) -> DataFrame:
+    """Sales of each shop-item pair in each of the three months after an origin month.
+
+    The models of an origin learn from up to ``learned`` earlier origins whose three months
+    had passed by then, so nothing later than the origin is used. The three targets share
+    one pass over their rows. The errors of the first origin and the forecasts are written as tables.
+    """
+    histories = materialize(monthly_histories(clean_sales(read_table(spark, root, "daily_sales"))), "sales_histories")
+    needed = sorted({o for origin in origins for o in [origin, *range(max(0, origin - 2 - learned), origin - 2)]})
+    rows = materialize(quarter_rows(histories, needed), "quarter_rows")
+    forecasts = None
+    for origin in origins:
+        train = rows.where((F.col("origin") >= origin - 2 - learned) & (F.col("origin") <= origin - 3))
+        models = fit_targets(train, HISTORY, TARGETS)
+        now = rows.where(F.col("origin") == origin).select(
+            "origin", "shop_id", "item_id", *[F.round(predicted(HISTORY, models[t], 0, 20), 6).alias(t) for t in TARGETS],
+            *[F.col(t).alias(f"true_{t}") for t in TARGETS])
+        forecasts = now if forecasts is None else forecasts.unionByName(now)
+    forecasts = materialize(forecasts, "quarter_forecasts")
+    errors = [c for t in TARGETS for c in (F.sqrt(F.avg((F.col(t) - F.col(f"true_{t}")) ** 2)).alias(f"error_{t}"),
+                                           F.stddev_pop(f"true_{t}").alias(f"spread_{t}"))]
+    write_table(forecasts.where(F.col("origin") == origins[0]).agg(*errors), dataset_path(spark, root, "runs", "quarter_errors"))
+    found = forecasts.select("origin", "shop_id", "item_id", *TARGETS)
+    write_table(found, dataset_path(spark, root, "tables", "sales_quarter_forecast"))
+    return found
+
+
+def sales_feature_select(spark: SparkSession, root: str, least: float = 0.25, most: float = 0.8) -> DataFrame:
+    """The features of the sales forecast by their correlation with monthly sales, and which of them to keep.
+
+    The feature table with only the kept features is written as a table.
+    """
+    table = sales_monthly_features(spark, root)
+    keys = ["date_block_num", "shop_id", "item_id", "item_cnt_month"]
+    chosen = choose_features(table, [c for c in table.columns if c not in keys], "item_cnt_month", least, most)
+    kept = [r.feature for r in chosen.where("keep").orderBy("position").collect()]
+    write_table(table.select(*keys, *kept), dataset_path(spark, root, "tables", "sales_selected_features"))
+    return chosen

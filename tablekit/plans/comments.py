@@ -1,6 +1,7 @@
 """Comment text jobs: lengths, vocabularies, n-grams, TF-IDF, document-term
 matrix, normalisation, script profile, id sequences, term associations, a
-keyword rule report, a stratified split, topics, term clusters and the toxicity classifier.
+keyword rule report, a stratified split, topics, term clusters, the mood of
+book chapters and the toxicity classifier.
 
 Token lists are built JVM-side; counting always goes (document, term) first so
 that every later aggregate works on counted pairs rather than raw tokens.
@@ -22,6 +23,7 @@ from tablekit.functions import text as T
 from tablekit.operators.metrics import classification_report, ranking_scores
 from tablekit.operators.models import stratified_split
 from tablekit.operators.term_groups import term_clusters
+from tablekit.plans.posts import sentiment_scores
 from tablekit.session import dataset_path, materialize, write_table
 from tablekit.sources.tables import read_table, table_path
 
@@ -403,3 +405,22 @@ def comment_term_clusters(spark: SparkSession, root: str, share: float = 0.01, g
     docs = materialize(_comments(spark, root).select("id", T.content_tokens("comment_text", STOPWORDS).alias("tokens")), "tokens")
     frequent = term_counts(docs, "id", F.col("tokens")).where(F.col("docs") > share * docs.count())
     return term_clusters(docs, "tokens", frequent, groups)
+
+
+def chapter_moods(lines: DataFrame, heading: str = r"^#(\d{4}-\d{2}-\d{2})$") -> DataFrame:
+    """(book, chapter, first_line, lines, score, running_score) for each heading in books read line by line.
+
+    ``lines`` has file, line and text. A line that matches ``heading`` begins a chapter, whose
+    date is the first group. ``score`` adds up the sentiment of the lines below it, and
+    ``running_score`` that of the book so far. A book's headings are held together in one row.
+    """
+    date = F.regexp_extract("text", heading, 1)
+    marked = lines.select(F.regexp_replace("file", r"\.[^.]*$", "").alias("book"), "line", "text", F.when(date != "", date).alias("date"))
+    starts = materialize(marked.where("date IS NOT NULL").select("book", "line", F.to_date("date").alias("chapter")), "headings")
+    known = starts.groupBy("book").agg(F.collect_list("line").alias("starts"))
+    mine = F.array_max(F.filter("starts", lambda s: s <= F.col("line")))
+    told = sentiment_scores(marked.where("date IS NULL"), "text").join(known, "book").groupBy(
+        "book", mine.alias("line")).agg(F.count(F.lit(1)).alias("lines"), F.sum("score").alias("score"))
+    upto = Window.partitionBy("book").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.join(told, ["book", "line"], "left").fillna(0, ["lines", "score"]).select(
+        "book", "chapter", F.col("line").cast("long").alias("first_line"), "lines", "score", F.sum("score").over(upto).alias("running_score"))

@@ -1,10 +1,15 @@
-"""Event log jobs: one row of behaviour features per user."""
+"""Jobs on event logs and anonymous signals: behaviour features per user, features per reading of
+a long signal, and statistics across wide rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.models import positions_within
+from tablekit.operators.row_stats import STATS, add_row_stats
+from tablekit.operators.windows import add_group_aggs
+from tablekit.session import materialize
 from tablekit.sources.tables import table_path
 
 EVENT_TYPES = ["view", "click", "signup", "purchase", "error"]
@@ -50,3 +55,61 @@ SELECT user_id, count(*) AS events,
        (SELECT event_type FROM last WHERE last.user_id = e.user_id) AS last_type
 FROM e GROUP BY user_id
 """
+
+
+def embedding_row_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics across the components of each vector."""
+    vectors = spark.read.parquet(table_path(root, "embeddings")).select("vec_id", "embedding")
+    return add_row_stats(vectors, F.col("embedding")).select("vec_id", *STATS)
+
+
+BATCH, SLICE = 50_000, 5_000
+
+
+def padded_key(*numbers: F.Column) -> F.Column:
+    """Numbers as one text key, each padded with zeros to at least three digits."""
+    texts = [n.cast("string") for n in numbers]
+    return F.concat_ws("_", *[F.lpad(t, F.greatest(F.length(t), F.lit(3)), F.lit("0")) for t in texts])
+
+
+def signal_batch_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features of every reading of one long signal: its neighbours and statistics of its batch and slice.
+
+    The signal is every event with a time and a value, in order of time. A batch holds
+    50,000 readings and a slice a tenth of it, so no window grows with the signal.
+    """
+    readings = spark.read.parquet(table_path(root, "events")).where("ts IS NOT NULL AND value IS NOT NULL").select(
+        F.lit(0).alias("signal"), "ts", "event_id", F.col("value").cast("double").alias("value"))
+    x = positions_within(readings, "signal", ["ts", "event_id", "value"], "position")
+    x = x.withColumn("batch", F.floor(F.col("position") / BATCH)).withColumn("slice", F.floor(F.col("position") % BATCH / SLICE))
+    near = Window.partitionBy("batch").orderBy("position")
+    x = x.withColumns({"prev_value": F.lag("value").over(near), "next_value": F.lead("value").over(near)})
+    change = F.abs(F.col("value") - F.col("prev_value"))
+    x = materialize(x.withColumns({"batch_step": change, "slice_step": F.when(F.col("position") % SLICE != 0, change)}), "signal")
+    for part, keys in (("batch", ["batch"]), ("slice", ["batch", "slice"])):
+        x = add_group_aggs(x, keys, {
+            f"{part}_mean": F.avg("value"), f"{part}_std": F.stddev_samp("value"), f"{part}_min": F.min("value"),
+            f"{part}_max": F.max("value"), f"{part}_median": F.median("value"), f"{part}_change": F.avg(f"{part}_step")})
+    stats = [f"{part}_{s}" for part in ("batch", "slice") for s in ("mean", "std", "min", "max", "median", "change")]
+    return x.select("position", "event_id", "value", padded_key(F.col("batch"), F.col("slice")).alias("slice_key"),
+                    "prev_value", "next_value", *stats, (F.col("value") - F.col("slice_mean")).alias("above_slice"))
+
+
+def _signal_sql() -> str:
+    stats = ", ".join(f"avg(value) OVER {p} AS {p}_mean, stddev_samp(value) OVER {p} AS {p}_std, min(value) OVER {p} AS {p}_min, "
+                      f"max(value) OVER {p} AS {p}_max, median(value) OVER {p} AS {p}_median, avg({p}_step) OVER {p} AS {p}_change"
+                      for p in ("batch", "slice"))
+    return f"""
+WITH r AS (SELECT row_number() OVER (ORDER BY ts, event_id, value) - 1 AS position, event_id, value::DOUBLE AS value
+           FROM events WHERE ts IS NOT NULL AND value IS NOT NULL),
+b AS (SELECT *, position // {BATCH} AS b, position % {BATCH} // {SLICE} AS s FROM r),
+n AS (SELECT *, lag(value) OVER w AS prev_value, lead(value) OVER w AS next_value, abs(value - lag(value) OVER w) AS batch_step,
+      CASE WHEN position % {SLICE} <> 0 THEN abs(value - lag(value) OVER w) END AS slice_step
+      FROM b WINDOW w AS (PARTITION BY b ORDER BY position))
+SELECT position, event_id, value, format('{{:03d}}_{{:03d}}', b, s) AS slice_key, prev_value, next_value, {stats},
+       value - avg(value) OVER slice AS above_slice
+FROM n WINDOW batch AS (PARTITION BY b), slice AS (PARTITION BY b, s)
+"""
+
+
+SIGNAL_BATCH_FEATURES_SQL = _signal_sql()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions import text as T
 from tablekit.operators import profile, reshape
+from tablekit.session import materialize
 from tablekit.sources.tables import SCHEMAS, read_table
 from tablekit.streaming.tables import reduce_latest
 
@@ -84,6 +85,39 @@ def post_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
                     "new_rows", "new_ids", F.col("merged_count").cast("long"))
 
 
+def post_engagement_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Posts, retweets and favourites known on each date and their increase over the date before.
+
+    A post counts from its first fetch on, with the counters of its latest fetch so far. Only
+    what a fetch changed is added up by date, so a post costs nothing on dates without one.
+    """
+    counters = ["retweets", "favorites"]
+    states = read_table(spark, root, "posts").groupBy("id", F.to_date("fetched_at").alias("date")).agg(
+        F.max_by(F.struct(*counters), "fetched_at").alias("state"))
+    before = Window.partitionBy("id").orderBy("date")
+    changes = states.withColumn("old", F.lag("state").over(before)).groupBy("date").agg(
+        F.count_if(F.col("old").isNull()).alias("new_posts"),
+        *[F.sum(F.col(f"state.{c}") - F.coalesce(F.col(f"old.{c}"), F.lit(0))).alias(f"new_{c}") for c in counters])
+    changes = materialize(changes, "changes")
+    dates = changes.agg(F.min("date").alias("first"), F.max("date").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last")).alias("date"))
+    news = ["new_posts", *[f"new_{c}" for c in counters]]
+    # One row for each date: a running sum over dates is bounded by the calendar.
+    upto = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return dates.join(changes, "date", "left").fillna(0, news).select(
+        "date", *[F.sum(c).over(upto).alias(c.removeprefix("new_")) for c in news], *news)
+
+
+POST_ENGAGEMENT_TIMELINE_SQL = """
+WITH d AS (SELECT unnest(generate_series(min(fetched_at)::DATE, max(fetched_at)::DATE, INTERVAL 1 DAY))::DATE AS date FROM posts),
+s AS (SELECT DISTINCT d.date, id, arg_max(retweets, fetched_at) AS r, arg_max(favorites, fetched_at) AS f
+      FROM d JOIN posts ON fetched_at::DATE <= d.date GROUP BY d.date, id),
+t AS (SELECT date, count(*) AS posts, sum(r)::BIGINT AS retweets, sum(f)::BIGINT AS favorites FROM s GROUP BY date)
+SELECT *, posts - coalesce(lag(posts) OVER w, 0) AS new_posts, retweets - coalesce(lag(retweets) OVER w, 0) AS new_retweets,
+  favorites - coalesce(lag(favorites) OVER w, 0) AS new_favorites FROM t WINDOW w AS (ORDER BY date)
+"""
+
+
 POST_FETCH_AUDIT_SQL = """
 WITH p AS (SELECT id, CAST(fetched_at AS DATE) AS d FROM posts),
 f AS (SELECT id, min(d) AS fd FROM p GROUP BY id),

@@ -1,5 +1,5 @@
-"""Trade jobs: money flows between nations, demand next to supply, buying habits, ledgers, site catchments
-and delivery zones."""
+"""Trade jobs: money flows between nations, demand next to supply, buying habits, ledgers, site catchments,
+delivery zones and supplier rankings."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.clean import grouped_number
+from tablekit.operators.ranking import composite_score, places
 from tablekit.operators.spatial import nearest_sites, points_in_polygons, polygon_area
 from tablekit.session import materialize
 from tablekit.sources.tables import table_path
@@ -186,3 +187,30 @@ def zone_densities(customers: DataFrame, zones: DataFrame) -> DataFrame:
     return areas.join(per_zone, "s_suppkey", "left").fillna(0, ["customers", "exclusive"]).select(
         "s_suppkey", "area", "customers", "exclusive",
         F.when(F.col("customers") > 0, F.round(10 * F.log(F.col("customers") / F.col("area")))).cast("long").alias("density"))
+
+
+SUPPLIER_WEIGHTS = {"revenue": 0.3, "orders": 0.3, "parts": 0.3, "kept": 0.075, "quantity": 0.025}
+
+
+def supplier_yearly_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier's place in each year by a weighted score of its deliveries, and the places it rose or fell."""
+    lines = _table(spark, root, "lineitem").where("l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL")
+    paid = F.coalesce(F.col("l_extendedprice") * (1 - F.col("l_discount")), F.lit(0.0))
+    returned = F.coalesce(F.col("l_returnflag") == "R", F.lit(False))
+    yearly = lines.groupBy("l_suppkey", F.year("l_shipdate").alias("year")).agg(
+        F.sum(paid).alias("revenue"), F.count_distinct("l_orderkey").alias("orders"), F.count_distinct("l_partkey").alias("parts"),
+        F.coalesce(F.sum("l_quantity"), F.lit(0.0)).cast("double").alias("quantity"), F.avg((~returned).cast("double")).alias("kept"))
+    scored = materialize(composite_score(materialize(yearly, "supplier_years"), "year", SUPPLIER_WEIGHTS), "supplier_scores")
+    return places(scored, "l_suppkey", "year", "score").select(
+        "l_suppkey", "year", "revenue", "orders", "parts", "quantity", "kept", "score", "place", "rise")
+
+
+SUPPLIER_YEARLY_RANKING_SQL = f"""
+WITH y AS (SELECT l_suppkey, year(l_shipdate)::INT AS year, sum(coalesce(l_extendedprice * (1 - l_discount), 0)) AS revenue,
+    count(DISTINCT l_orderkey) AS orders, count(DISTINCT l_partkey) AS parts, coalesce(sum(l_quantity), 0)::DOUBLE AS quantity,
+    avg((l_returnflag IS DISTINCT FROM 'R')::INT::DOUBLE) AS kept
+  FROM lineitem WHERE l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, {" + ".join(f"{w} * CASE WHEN max({c}) OVER (PARTITION BY year) > 0 THEN 100 * {c} / max({c}) OVER (PARTITION BY year) ELSE 0 END" for c, w in SUPPLIER_WEIGHTS.items())} AS score FROM y),
+p AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY round(score, 6) DESC) AS place FROM s)
+SELECT p.*, b.place - p.place AS rise FROM p LEFT JOIN p b ON b.l_suppkey = p.l_suppkey AND b.year = p.year - 1
+"""

@@ -77,20 +77,22 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back, cutting the lineage."""
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    spark = df.sparkSession
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the Parquet table at ``path`` and return its rows.
+
+    The rows are read from a folder of this run, so they stay readable when a later run
+    replaces the table.
+    """
+    rows = materialize(df, "tables")
+    rows.write.mode("overwrite").parquet(path)
+    return rows
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Cut a long lineage by writing to a fresh folder in the shared directory."""
-    return write_table(df, fresh_path(df.sparkSession, "stage", name))
+    path = fresh_path(df.sparkSession, "stage", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

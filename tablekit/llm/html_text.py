@@ -28,9 +28,13 @@ FURNITURE = {"head", "nav", "header", "footer", "aside", "form", "script", "styl
 # Elements without text for readers, whatever they wrap.
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "select", "textarea"}
 FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
-    r"subscri\w+|signup|login|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|share|sharing|social|related|"
-    r"recommend\w*|comments?|replies|reply|disqus|widget|toolbar|pagination|skip)(?:$|[\s_-])", re.I)
+    r"(?:^|[\s_-])(?:(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|popup|modal|newsletter|"
+    r"signup|login|nav\w*|menu|breadcrumbs?|sidebar|footer|masthead|disqus|widget|toolbar|pagination|skip)(?:$|[\s_-])|"
+    # Words that also name what an article is about, so what follows them has to be a part of a page.
+    r"(?:share|sharing|social|related|recommend\w*|comments?|replies|reply|notices?|alert|subscri\w+)(?:$|\s|"
+    r"[_-](?:\d+|area|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|media|message|"
+    r"articles?|news|pages?|panel|posts?|right|sections?|stories|story|thread|top|wrap\w*|bottom)(?:$|[\s_-])))", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 FURNITURE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert"}
 # Text left outside an element that wraps the page, at most, as a share of the text in it.
 # These tags wrap a page only where their end is missing, which leaves nothing outside.
@@ -80,7 +84,8 @@ class Page(HTMLParser):
         elif tag not in INLINE:
             self._end({"p"}, {"td", "th", "li", "div", "article", "section", "main", "button"})
         names = dict(attrs)
-        named = bool(FURNITURE_NAMES.search(f"{names.get('class')} {names.get('id')}"))
+        # The id of a heading is where links to its section lead, whatever the section is about.
+        named = bool(FURNITURE_NAMES.search(f"{names.get('class')} {None if tag in HEADINGS else names.get('id')}"))
         unseen = tag in UNSEEN or "hidden" in names
         dropped = unseen or tag in FURNITURE or names.get("role") in FURNITURE_ROLES or (
             tag not in ("article", "main") and named)

@@ -7,7 +7,6 @@ smallest total wins. Blocks keep a long text from serving as its own dictionary.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import pandas as pd
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.common import read, text_of
 
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 BLOCK = 2048
 LEVEL = 5
@@ -60,7 +58,7 @@ def identify(text: str, by_lang: dict[str, zstandard.ZstdCompressor]) -> dict:
     Texts without a letter are ``und`` with score 0. Equal sizes go to the language
     that comes first by name.
     """
-    if not by_lang or not LETTER.search(text):
+    if not by_lang or not any(map(str.isalpha, text)):
         return {"lang": UNKNOWN, "score": 0.0, "reliable": False, "sizes": {}}
     raw = text.lower().encode()
     blocks = [raw[i:i + BLOCK] for i in range(0, len(raw), BLOCK)]

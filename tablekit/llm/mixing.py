@@ -23,8 +23,6 @@ from tablekit.session import bounded_broadcast, materialize
 WORD = r"[^\x20\x09-\x0D]+"
 INTERVALS = 1 << 14
 SEED = 97
-# Documents below this number of words weigh half as much as the others of their source.
-SHORT_WORDS = 50
 
 
 def words_in(text_col: str) -> Column:
@@ -62,22 +60,24 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
 
 def _rank(chance: Column) -> Column:
     """Random odds over inclusion odds, mapped to 0 to 1; 1 for documents that have no chance."""
-    taken, left = F.col("draw") * (1 - chance), chance * (1 - F.col("draw"))
+    taken, left = F.col("__draw") * (1 - chance), chance * (1 - F.col("__draw"))
     return F.when(chance > 0, taken / (taken + left)).otherwise(1.0)
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float], total_share: float, max_copies: int = 2,
+def mix_sources(docs: DataFrame, weights: Sequence[float], total_share: float, max_copies: int = 2, short_words: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` with size, source_size, target, copies and taken; documents left out have 0 copies.
 
     ``target`` is the number of words wanted from the document's source, and ``taken``
     counts the document's words times its copies. A source ends within half a document
     of its target. Null texts have no words, a null source is a source of its own, and
-    rows equal in id and text share their fate. Columns of the same names are replaced.
+    rows equal in id and text share their fate. Columns of the same names are replaced,
+    all others are kept. Documents with fewer than ``short_words`` words weigh half as much
+    as the others of their source.
     """
-    facts = {"size": words_in(text_col), "draw": (F.pmod(F.xxhash64(F.lit(SEED), F.col(id_col), text_key(text_col)),
+    facts = {"size": words_in(text_col), "__draw": (F.pmod(F.xxhash64(F.lit(SEED), F.col(id_col), text_key(text_col)),
                                                          F.lit(1 << 52)) + 0.5) / float(1 << 52)}
-    level = F.when(F.col("size") < SHORT_WORDS, 1).otherwise(2)
+    level = F.when(F.col("size") < short_words, 1).otherwise(2)
     slim = materialize(docs.select(F.col(source_col).alias("source"), *[c.alias(n) for n, c in facts.items()])
                        .withColumn("level", level), "sizes")
     strata = slim.groupBy("source", "level").agg(F.sum("size").alias("words"))
@@ -94,14 +94,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], total_share: float, m
                                      (F.col("target") - whole).alias("wanted")), "strata")
     cuts = materialize(_cuts(slim, plan), "cuts")
     plan = plan.join(cuts.withColumnRenamed("source", "__s"), F.col("source").eqNullSafe(F.col("__s")), "left").select(
-        F.col("source").alias("__source"), F.col("level").alias("__level"), "source_size", "target", "certain", "chance",
-        F.coalesce("cut", F.lit(-1.0)).alias("cut"))
-    drawn = docs.drop("source_size", "target", "certain", "chance", "cut", "copies", "taken").withColumns(facts)
+        F.col("source").alias("__source"), F.col("level").alias("__level"), "source_size", "target", F.col("certain").alias("__certain"),
+        F.col("chance").alias("__chance"), F.coalesce("cut", F.lit(-1.0)).alias("__cut"))
+    drawn = docs.drop("source_size", "target", "copies", "taken").withColumns(facts)
     joined = drawn.join(bounded_broadcast(materialize(plan, "plan")),
                         F.col(source_col).eqNullSafe(F.col("__source")) & (level == F.col("__level")))
-    copies = F.col("certain") + (_rank(F.col("chance")) <= F.col("cut")).cast("long")
+    copies = F.col("__certain") + (_rank(F.col("__chance")) <= F.col("__cut")).cast("long")
     return joined.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size")).drop(
-        "draw", "certain", "chance", "cut", "__source", "__level")
+        "__draw", "__certain", "__chance", "__cut", "__source", "__level")
 
 
 def _cuts(slim: DataFrame, plan: DataFrame) -> DataFrame:

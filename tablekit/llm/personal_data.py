@@ -38,17 +38,21 @@ LOCAL = "[A-Za-z0-9._%+-]"
 BASE = [
     # A match starts where its run of letters starts, or where the match before it ended.
     Kind("email", rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    Kind("ip", r"[0-9]+(?:\.[0-9]+){3}",
+    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
          lambda: F.col("value").rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$")),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda: F.char_length(_digits()).between(9, 15)),
 ]
 # Starts at a letter or digit, ends at one, and has a digit; the look ahead for it is bounded, so that it stays linear.
 UNKNOWN = Kind("identifier", r"(?<![A-Za-z0-9])(?=[A-Za-z._/@+-]{0,64}+[0-9])[A-Za-z0-9][A-Za-z0-9._/@+-]{2,}[A-Za-z0-9]")
+# Numbers in a known format that fail its check. They are evidence against a pattern and never reported.
+FAILED = r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9]{12,19})$"
 CONTEXT_WORD = r"[\p{L}\p{M}_]+"
 WORDS = 3
 WORTH = r"[0-9@]"
 TURNS = 3
+# Identifiers found in one round are seeds of the next, for at most so many rounds.
+ROUNDS = 3
 # A pattern counts with so many different seeds behind it, and reports from this score on.
 MIN_SEEDS, RELIABLE = 3, 0.8
 
@@ -63,13 +67,37 @@ def score_patterns(pairs: DataFrame, turns: int = TURNS) -> DataFrame:
     scored = pairs.withColumn("score", F.col("seed").cast("double"))
     for _ in range(turns):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds"))
-        best = pairs.where("not seed").join(patterns.where(F.col("seeds") >= MIN_SEEDS), "pattern").groupBy("value").agg(
+        best = pairs.where(~F.col("seed") & ~F.col("value").rlike(FAILED)).join(patterns.where(F.col("seeds") >= MIN_SEEDS), "pattern").groupBy("value").agg(
             F.max("confidence").alias("best"))
         scored = materialize(pairs.join(best, "value", "left").withColumn(
             "score", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))).drop("best"), "pattern_scores")
     return scored.groupBy("pattern").agg(F.avg("score").alias("confidence"), F.count_if("seed").alias("seeds"))
 
 
+def reliable_patterns(values: DataFrame) -> DataFrame:
+    """(pattern) that reliably mark identifiers, from distinct (pattern, value, seed), seed being true for known data.
+
+    Values found by the patterns of one round are seeds of the next one, whose patterns may
+    stand in quite other words. Ends when a round finds nothing new.
+    """
+    good = values.select("pattern").where("false")
+    for _ in range(ROUNDS):
+        # Other patterns can't become reliable, so their values needn't be scored.
+        seeded = materialize(values.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(
+            F.col("seeds") >= MIN_SEEDS).select("pattern"), "seeded")
+        pairs = materialize(values.join(bounded_broadcast(seeded), "pattern"), "patterns")
+        good = materialize(score_patterns(pairs).where(
+            (F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= RELIABLE)).select("pattern"), "good_patterns")
+        fresh = materialize(pairs.where(~F.col("seed") & ~F.col("value").rlike(FAILED)).join(
+            bounded_broadcast(good), "pattern").select("value").distinct(), "new_seeds")
+        if fresh.isEmpty():
+            break
+        marked = bounded_broadcast(fresh.withColumn("__new", F.lit(True)))
+        values = materialize(values.join(marked, "value", "left").withColumn(
+            "seed", F.col("seed") | F.coalesce("__new", F.lit(False))).drop("__new"), "pattern_values")
+    return good
+
+
 def _patterns() -> Column:
     """The patterns of a span from its nearest words, ``left`` and ``right``, with _ for the value.
 
@@ -105,19 +133,18 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = stored(spans.withColumn("right", F.slice(right, 1, WORDS)).drop("before", "after"), "personal_data")
     known = F.col("rank") < len(BASE)
     order = Window.partitionBy("row").orderBy("start", "rank")
+    # Only a frame that grows is kept up row by row, so what comes after is looked up in reverse order.
+    reverse = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"))
     reached = F.max(F.when(known, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    ahead = F.min(F.when(known, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
+    ahead = F.min(F.when(known, F.col("start"))).over(reverse.rowsBetween(Window.unboundedPreceding, -1))
     free = known | ((F.coalesce(reached, F.lit(0)) <= F.col("start")) & (F.coalesce(ahead, F.col("end")) >= F.col("end")))
     spans = spans.withColumn("__free", free).where("__free").drop("__free")
     placed = spans.withColumn("pattern", F.explode(_patterns())).drop("left", "right")
-    # Other patterns can't become reliable, so their values needn't be kept.
-    seeded = materialize(placed.where(known).groupBy("pattern").agg(F.count_distinct("value").alias("seeds")).where(
-        F.col("seeds") >= MIN_SEEDS).select("pattern"), "seeded")
-    placed = materialize(placed.join(bounded_broadcast(seeded), "pattern"), "placed")
-    pairs = materialize(placed.groupBy("pattern", "value").agg(F.bool_or(known).alias("seed")), "patterns")
-    good = score_patterns(pairs).where((F.col("seeds") >= MIN_SEEDS) & (F.col("confidence") >= RELIABLE)).select("pattern")
+    values = placed.groupBy("pattern", "value").agg(F.bool_or(known).alias("seed"))
+    good = reliable_patterns(materialize(values, "pattern_values"))
     columns = ["id", "key", "row", "kind", "rank", "start", "end", "value"]
-    found = placed.where(~known).join(good, "pattern", "left_semi").groupBy(*columns).agg(F.min("pattern").alias("pattern"))
+    found = placed.where(~known & ~F.col("value").rlike(FAILED)).join(bounded_broadcast(good), "pattern").groupBy(*columns).agg(
+        F.min("pattern").alias("pattern"))
     return spans.where(known).select(*columns, F.lit(None).cast("string").alias("pattern")).unionByName(found)
 
 

@@ -41,7 +41,9 @@ def linked_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
     needs both. ``credential`` is the offset at which a run of parts within reach begins.
     """
     order = Window.partitionBy("row").orderBy("start", "rank", "end")
-    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    # What comes after is looked up in reverse order, since only a frame that grows is kept up row by row.
+    reverse = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("rank"), F.desc("end"))
+    before, after = (w.rowsBetween(Window.unboundedPreceding, -1) for w in (order, reverse))
 
     def near(kinds: tuple[str, ...]):
         mine = F.col("kind").isin(*kinds)

@@ -44,13 +44,13 @@ def find_spans(docs: DataFrame, kinds: list[Kind], worth: Column, id_col: str, t
     rows = texts.select("id", text_key("text").alias("key"), "row", F.explode(found).alias("of")).where(F.size("of.value") > 0)
     parts = [F.col("of.value"), F.col("of.gap")]
     if after:
-        parts.append(F.transform(F.slice("of.gap", 2, F.size("of.gap")), lambda gap: F.left(gap, F.lit(CONTEXT))).alias("after"))
+        parts.append(F.slice("of.gap", 2, F.size("of.gap")).alias("after"))
     kept = ["after"] if after else []
     pieces = rows.select("id", "key", "row", "of.rank", F.posexplode(F.arrays_zip(*parts))
                          .alias("turn", "piece")).where("piece.value is not null").select(
         "id", "key", "row", "rank", "turn", "piece.value", F.char_length("piece.gap").alias("gap"),
         F.char_length("piece.value").alias("length"), F.right("piece.gap", F.lit(CONTEXT)).alias("before"),
-        *[f"piece.{name}" for name in kept])
+        *[F.left(f"piece.{name}", F.lit(CONTEXT)).alias(name) for name in kept])
     so_far = Window.partitionBy("row", "rank").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     end = F.sum(F.col("gap") + F.col("length")).over(so_far).cast("long")
     names = F.array(*[F.lit(k.name) for k in kinds])

@@ -32,9 +32,9 @@ WORD = re.compile(r"[^\W\d_]+")
 MIXED = re.compile(r"[^\W\d_]+(?:[0-9]+[^\W\d_]+)*")
 DIGIT_LETTERS = str.maketrans("01345789", "oieastbg")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
+APOSTROPHE = re.compile(r"(?<=\w)’(?=\w)")
 WINDOW = 80
 TRAINING_ROWS = 12_000
-MAX_TERMS = 2_000
 # A term must occur behind so many different words in toxic texts, so that the
 # vocabulary of one much-copied text doesn't count as evidence.
 MIN_CONTEXTS = 4
@@ -146,9 +146,12 @@ class Match(NamedTuple):
 
 
 def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether quotation marks open and close around the span within the context window and line."""
-    before = text[max(0, start - WINDOW):start].rpartition("\n")[2]
-    after = text[end:end + WINDOW].partition("\n")[0]
+    """Whether quotation marks open and close around the span within the context window and line.
+
+    An apostrophe between letters is no quotation mark.
+    """
+    before = APOSTROPHE.sub("", text[max(0, start - WINDOW):start].rpartition("\n")[2])
+    after = APOSTROPHE.sub("", text[end - 1:end + WINDOW])[1:].partition("\n")[0]
     opened = sum(before.count(m) for m in set(OPENING)) - sum(before.count(m) for m in set(CLOSING) - set(OPENING))
     return opened > 0 and opened % 2 == 1 and any(m in after for m in CLOSING)
 
@@ -212,7 +215,7 @@ def learn_terms(texts: DataFrame) -> tuple[Term, ...]:
                                        F.count(F.lit(1)).alias("forms")).where("forms >= 3")
     found = chosen(counted).select("word", "toxic", F.lit(False).alias("stem")).unionByName(
         chosen(stems).select("word", "toxic", F.lit(True).alias("stem")))
-    best = found.orderBy(F.desc("toxic"), "word", "stem").limit(MAX_TERMS).collect()
+    best = found.orderBy(F.desc("toxic"), "word", "stem").collect()
     stems = {r.word for r in best if r.stem}
     # Whole words stay beside their stems, since only they can be matched with an edit.
     return tuple(Term(r.word, r.stem) for r in best

@@ -84,3 +84,17 @@ def test_odd_rows(spark, odd_docs):
     found = [r.f.lang for r in odd_docs.select(language.language("text", known).alias("f")).collect()]
     assert found.count("und") == 4 and found[-1] == "fr"
     assert odd_docs.limit(1).select(language.language("text", {}).alias("f")).first().f.lang == "und"
+
+
+def test_numbers_beyond_ascii_are_no_letters():
+    by_lang = language.compressors((("en", b"the quick brown fox"), ("xx", b"zzzz")))
+    assert language.identify("½ ² ③ ٤", by_lang)["lang"] == "und"
+    assert language.identify("½ ² ж", by_lang)["lang"] != "und"
+
+
+def test_apostrophes_are_no_quotation_marks():
+    """The sentence is made up."""
+    text = "They wrote “I don’t like that idiot’s tone” and left"
+    assert toxicity.is_quoted(text, text.index("idiot"), text.index("idiot") + 5)
+    text = "I don’t like that idiot’s tone"
+    assert not toxicity.is_quoted(text, text.index("idiot"), text.index("idiot") + 5)

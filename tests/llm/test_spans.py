@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import re
 
 import pytest
@@ -84,6 +85,32 @@ def test_running_text_reveals_unseen_identifiers(spark):
     assert sorted((r.id, r.value) for r in found.where("kind = 'identifier'").collect()) == [(30, "X1234567"), (31, "K-7654321")]
 
 
+def test_found_identifiers_reveal_more(spark):
+    """Made-up addresses lead to a first pattern, and the numbers found by it to a second."""
+    rows = [(i, f"write to user{i}@mail.example.com today") for i in range(20)]
+    rows += [(20 + i, f"write to AB-{i}-77 today") for i in range(4)]
+    rows += [(30 + i, f"customer file AB-{i}-77 closed") for i in range(4)] + [(40, "customer file QX-9-12 closed"), (41, "built in 1987 by us")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.id for r in found.where("kind = 'identifier'").collect()} == {*range(20, 24), *range(30, 34), 40}
+
+
+def test_numbers_that_fail_their_check_are_not_reported(spark):
+    """The cards are made-up test numbers; the last one fails the Luhn check."""
+    rows = [(i, f"paid by {n} now") for i, n in enumerate(["4111111111111111", "5500005555555559", "4012888888881881", "4111111111111112"])]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows * 3, "doc_id long, text string"))
+    assert {r.id for r in found.collect()} == {0, 1, 2}
+
+
+@pytest.mark.parametrize("find", [secrets.find_secrets, personal_data.find_personal_data])
+def test_long_texts_take_time_in_proportion(spark, find):
+    """Made-up digits, addresses and passwords; squared effort would take minutes here."""
+    texts = {1: "7" * 500_000, 2: "password=abcdef1 " * 40_000, 3: "mail a.b@c.example x1y2z3 " * 20_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    begun = time.monotonic()
+    assert find(docs).count() >= 20_000
+    assert time.monotonic() - begun < 60
+
+
 def test_odd_rows(odd_docs):
     for module, find in ((secrets, secrets.find_secrets), (personal_data, personal_data.find_personal_data)):
         names = [k.name for k in module.BASE]

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablekit.llm import decontaminate, html_text, mixing
 from tablekit.llm.common import read
@@ -32,6 +33,8 @@ COMMENTS = "<div id=comments>" + "<article class=comment><p>Some reader wrote th
     (f"<div>{ARTICLE}</div>{COMMENTS}", PLAIN),
     (f"<main>{ARTICLE}<aside><article><p>Another story</p></article></aside></main>", PLAIN),
     ("<div><p>Short.</p></div><footer>A long line about who owns this site.</footer>", "Short."),
+    ("<article><h2 id=related-work>Others</h2><h2 id=share-price>Price</h2><div class=social-history><p>Long ago.</p></div>"
+     "<div class=share-buttons>Post it</div><div class='related'>More</div></article>", "Others\n\nPrice\n\nLong ago."),
     (MENU, ""),
 ])
 def test_wrappers_with_furniture_names_are_kept(html, text):
@@ -96,3 +99,9 @@ def test_mix_of_odd_rows(odd_docs):
     mix = mixing.mix_sources(odd_docs, (5, 2, 1), 1.5)
     assert mix.count() == odd_docs.count() and mix.where("taken > 2 * size").count() == 0
     assert mixing.mix_sources(odd_docs.limit(0), (5, 2, 1), 1.5).count() == 0
+
+
+def test_mix_keeps_other_columns(odd_docs):
+    extra = {c: F.lit(c) for c in ("draw", "cut", "certain", "chance", "level")}
+    mix = mixing.mix_sources(odd_docs.withColumns(extra), (5, 2, 1), 1.5)
+    assert [tuple(r) for r in mix.select(*extra).distinct().collect()] == [tuple(extra)]

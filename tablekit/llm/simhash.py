@@ -25,13 +25,15 @@ from xxhash import xxh64_intdigest
 
 from tablekit.llm.common import read, text_key, text_of, without_rows
 from tablekit.llm.graph import connected_components
-from tablekit.session import materialize
+from tablekit.session import bounded_broadcast, materialize
 
 BITS = 64
 HASH_SEED = 42
 # Pieces of the segment behind the equal one; a bucket fixes all but one of them.
 PIECES = 4
 SLICE = 1 << 16
+# Fingerprints of a bucket that are compared in one task; fuller buckets are cut into slices.
+BUCKET_SLICE = 1 << 15
 
 
 def fingerprint(text: str | None, words: int) -> int:
@@ -102,11 +104,23 @@ def spanning_links(values: np.ndarray, start: int, max_bits: int) -> list[tuple[
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
-    """(a, b) links that connect the distinct fingerprints in column ``print`` as all their pairs would."""
+    """(a, b) links that connect the distinct fingerprints in column ``print`` as all their pairs would.
+
+    A full bucket is cut into slices, and every two of them meet in a task of their own.
+    """
     masks = bucket_masks(max_bits)
     tables = F.array(*[F.struct(F.lit(i).alias("t"), F.col("print").bitwiseAND(F.lit(_signed(m))).alias("bits"))
                        for i, (_, m) in enumerate(masks)])
-    buckets = prints.select("print", F.explode(tables).alias("at")).groupBy("at.t", "at.bits").agg(
+    placed = prints.select("print", F.explode(tables).alias("at")).select("print", "at.t", "at.bits")
+    full = placed.groupBy("t", "bits").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUCKET_SLICE)
+    full = materialize(full.select("t", "bits", F.ceil(F.col("n") / BUCKET_SLICE).cast("int").alias("slices")), "full_buckets")
+    pair = {"low": F.lit(0), "high": F.lit(0)}
+    if not full.isEmpty():
+        placed = placed.join(bounded_broadcast(full), ["t", "bits"], "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+        placed = placed.withColumn("mine", F.pmod(F.xxhash64("print"), "slices").cast("int")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        pair = {"low": F.least("mine", "other"), "high": F.greatest("mine", "other")}
+    buckets = placed.groupBy("t", "bits", *[c.alias(name) for name, c in pair.items()]).agg(
         F.collect_list("print").alias("prints")).where(F.size("prints") > 1)
 
     @F.pandas_udf("array<struct<a: long, b: long>>")

@@ -54,8 +54,10 @@ def test_components_equal_union_find(spark):
     assert {r.node: r.component for r in got} == {n: c for n, c in root.items() if any(n in x and x[0] != x[1] for x in links)}
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("slice_prints", [1 << 15, 50])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, slice_prints):
     """Fingerprints a few bits apart, made up for the test, chained and in one dense cluster."""
+    monkeypatch.setattr(simhash, "BUCKET_SLICE", slice_prints)
     rnd = random.Random(8)
     prints = set()
     for _ in range(40):
@@ -79,7 +81,7 @@ def test_near_duplicate_groups_equal_brute_force(spark):
         groups.setdefault(found.get(int(value), int(value)), set()).add(int(value))
         expected.setdefault(part, set()).add(int(value))
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
-    assert links.count() < 20 * 5 * len(values)
+    assert links.count() < 20 * 5 * len(values) * (1 if slice_prints > 50 else 10)
 
 
 def test_fingerprint_rules():

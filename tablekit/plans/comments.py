@@ -9,12 +9,14 @@ that every later aggregate works on counted pairs rather than raw tokens.
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -282,7 +284,7 @@ def comment_rule_classification_report(spark: SparkSession, root: str) -> DataFr
     x = c.select(_toxic().cast("int").alias("actual"),
                  F.arrays_overlap(T.letter_tokens("comment_text"), kw).cast("int").alias("predicted"))
     x = x.fillna(0, ["predicted"])
-    return classification_report(x, "actual", "predicted")
+    return classification_report(x, "actual", "predicted", ["0", "1"])
 
 
 def comment_stratified_split(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
@@ -309,18 +311,25 @@ def comment_topics_lda(spark: SparkSession, root: str, k: int = 10, seed: int =
         .withColumn("topic", F.col("topic") - 1)
 
 
-def toxicity_classifier(spark: SparkSession, root: str, days: int = 60) -> DataFrame:
-    """Multinomial naive Bayes on word counts: trained on comments older than the
-    last ``days`` days, scoring the newer ones; writes the per-class report."""
+def toxicity_classifier(spark: SparkSession, root: str, days: int = 60, share: float = 0.005) -> DataFrame:
+    """Logistic regression on TF-IDF: trained on comments older than the last ``days``
+    days, scoring the newer ones; writes the per-class report.
+
+    A word's frequency is relative to the comment's length, so long comments don't score
+    higher for it. Words in fewer than ``share`` of the comments tell chance from chance
+    only and are left out.
+    """
     c = _comments(spark, root).select("id", "created_date", _toxic().cast("double").alias("label"),
                                       T.word_tokens("comment_text").alias("tokens"))
     cutoff = F.lit(c.select(F.max("created_date")).first()[0]) - F.expr(f"INTERVAL {days} DAYS")
     train = c.filter(F.col("created_date") <= cutoff)
     scored = c.filter(F.col("created_date") > cutoff)
-    # Hashed word counts need no vocabulary, so no word is left out however many there are.
-    counts = HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18)
-    model = NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label").fit(counts.transform(train))
-    pred = model.transform(counts.transform(scored)).select(
+    # Hashed word counts need no vocabulary on the driver.
+    model = Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=1 << 18), Normalizer(p=1.0, inputCol="counts", outputCol="shares"),
+        IDF(inputCol="shares", outputCol="features", minDocFreq=max(2, math.ceil(share * train.count()))),
+        LogisticRegression(labelCol="label", regParam=0.01)]).fit(train)
+    pred = model.transform(scored).select(
         "id", "label", vector_to_array(F.col("probability"))[1].alias("probability"))
     pred = pred.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
     run = dataset_path(spark, root, "runs", "toxicity")

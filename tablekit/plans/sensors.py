@@ -371,8 +371,9 @@ def sensor_feature_pca(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 def sensor_kmeans_cluster(spark: SparkSession, root: str, k: int = 9, seed: int = SEED) -> DataFrame:
     z, cols = _standardised(spark, root)
     x = VectorAssembler(inputCols=cols, outputCol="features").transform(z).cache()
-    # MLlib's k-means|| seeding needs at least k points; a smaller table gets one cluster per point.
-    k = max(1, min(k, x.count()))
+    if x.limit(k).count() < k:  # every series is a cluster of its own, and the other clusters are empty
+        return x.select("series_id", (F.row_number().over(Window.orderBy("series_id")) - 1).alias("cluster"),
+                        F.lit(0.0).alias("distance"))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9).fit(x)
     centers = F.array(*[F.array(*[F.lit(float(v)) for v in c]) for c in model.clusterCenters()])
     p = model.transform(x).withColumn("f", vector_to_array("features"))

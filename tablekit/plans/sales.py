@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tablekit.operators.clean import clip
 from tablekit.operators.linear import fit_targets, predicted
 from tablekit.operators.models import assemble
+from tablekit.operators.ordering import partitions
 from tablekit.operators.selection import choose_features
 from tablekit.operators.windows import add_group_aggs, period_lags
 from tablekit.plans.clicks import duplicate_rows
-from tablekit.session import dataset_path, materialize, write_table
+from tablekit.session import bounded_broadcast, dataset_path, materialize, write_table
 from tablekit.sources.tables import SCHEMAS, read_table
 
 SALES_COLUMNS = ["date", "date_block_num", "shop_id", "item_id", "item_price", "item_cnt_day"]
@@ -48,25 +49,48 @@ LAGS = [1, 2, 3, 6, 12]
 
 def monthly_features(clean: DataFrame) -> DataFrame:
     """Every (shop, item) pair of shops and items active in a month, with clipped
-    monthly sales, their period lags and lagged month / month-item mean encodings."""
-    shops = clean.select("date_block_num", "shop_id").distinct()
-    items = clean.select("date_block_num", "item_id").distinct()
-    grid = shops.join(items, "date_block_num")
-    sums = clean.groupBy("date_block_num", "shop_id", "item_id").agg(F.sum("item_cnt_day").alias("s"))
-    g = grid.join(sums, ["date_block_num", "shop_id", "item_id"], "left")
-    g = g.select("date_block_num", "shop_id", "item_id",
-                 clip(F.coalesce(F.col("s"), F.lit(0.0)), 0.0, 20.0).alias("item_cnt_month"),
-                 F.pmod(F.col("date_block_num"), F.lit(12)).cast("int").alias("month"))
-    g = period_lags(g, ["shop_id", "item_id"], "date_block_num", "item_cnt_month", LAGS, "item_cnt_month_lag_")
-    date_avg = g.groupBy("date_block_num").agg(F.avg("item_cnt_month").alias("a"))
-    date_avg = date_avg.select((F.col("date_block_num") + 1).alias("date_block_num"),
-                               F.col("a").alias("date_avg_item_cnt_lag_1"))
-    item_avg = g.groupBy("date_block_num", "item_id").agg(F.avg("item_cnt_month").alias("ia"))
-    item_avg = period_lags(item_avg, ["item_id"], "date_block_num", "ia", [1, 2, 3], "date_item_avg_item_cnt_lag_") \
-        .drop("ia")
-    g = g.join(date_avg, "date_block_num", "left").join(item_avg, ["date_block_num", "item_id"], "left")
-    return g.select("date_block_num", "shop_id", "item_id", "item_cnt_month", "month",
-                    *[f"item_cnt_month_lag_{k}" for k in LAGS], "date_avg_item_cnt_lag_1",
+    monthly sales, their period lags and lagged month / month-item mean encodings.
+
+    Most pairs of the grid sell nothing, so only sales are shuffled: those of an item in a
+    month and in the months it looks back to meet in one row, which then unfolds into a
+    row for every shop of the month. A lag is null if its month had no such shop or item.
+    """
+    month, spans = "date_block_num", [0, *LAGS]
+    sold = materialize(clean.where(F.col(month).isNotNull()).groupBy(month, "shop_id", "item_id").agg(
+        clip(F.coalesce(F.sum("item_cnt_day"), F.lit(0.0)), 0.0, 20.0).alias("sold")), "monthly_sales")
+    shops = sold.select(month, "shop_id", F.lit(1).alias("open")).distinct()
+    shops = materialize(period_lags(shops, ["shop_id"], month, "open", LAGS, "shop_open_"), "shop_months")
+    months = shops.groupBy(month).agg(F.collect_list(F.struct("shop_id")).alias("shops"))
+
+    items = sold.groupBy(month, "item_id").agg(F.sum("sold").alias("total")).join(bounded_broadcast(months), month)
+    items = items.withColumn("mean", F.col("total") / F.size("shops"))
+    date_avg = items.groupBy((F.col(month) + 1).alias(month)).agg(
+        (F.sum("total") / F.sum(F.size("shops"))).alias("date_avg_item_cnt_lag_1"))
+    items = period_lags(items.drop("shops"), ["item_id"], month, "mean", LAGS, "date_item_avg_item_cnt_lag_")
+
+    seen = sold.where("sold > 0 AND shop_id IS NOT NULL").withColumn("span", F.explode(F.array(*map(F.lit, spans))))
+    seen = seen.groupBy((F.col(month) + F.col("span")).alias(month), "shop_id", "item_id").agg(
+        *[F.coalesce(F.max(F.when(F.col("span") == k, F.col("sold"))), F.lit(0.0)).alias(f"sold_{k}") for k in spans])
+    sales = F.struct("shop_id", *[f"sold_{k}" for k in spans])
+    seen = seen.groupBy(F.col(month).alias("__month"), F.col("item_id").alias("__item")).agg(F.collect_list(sales).alias("seen"))
+
+    x = items.join(seen, (F.col(month) == F.col("__month")) & F.col("item_id").eqNullSafe(F.col("__item")), "left")
+    # Small rows unfold into many, so their number of partitions must not follow their size.
+    x = x.repartition(partitions(x), month, "item_id").join(bounded_broadcast(months), month)
+    found = F.coalesce("seen", F.array().cast(seen.schema["seen"].dataType))
+    others = F.transform(F.array_except("shops.shop_id", F.transform(found, lambda s: s["shop_id"])), lambda shop: F.struct(
+        shop.alias("shop_id"), *[F.lit(0.0).alias(f"sold_{k}") for k in spans]))
+    x = x.select(month, "item_id", *[f"date_item_avg_item_cnt_lag_{k}" for k in LAGS], F.inline(F.concat(found, others)))
+    opened = shops.withColumnsRenamed({month: "__month", "shop_id": "__shop"})
+    x = x.join(bounded_broadcast(opened), (F.col(month) == F.col("__month")) & F.col("shop_id").eqNullSafe(F.col("__shop")))
+    x = x.join(F.broadcast(date_avg), month, "left")  # one row per month
+
+    def lag(k: int) -> F.Column:
+        known = F.col(f"shop_open_{k}").isNotNull() & F.col(f"date_item_avg_item_cnt_lag_{k}").isNotNull()
+        return F.when(known, F.col(f"sold_{k}")).alias(f"item_cnt_month_lag_{k}")
+
+    return x.select(month, "shop_id", "item_id", F.col("sold_0").alias("item_cnt_month"),
+                    F.pmod(F.col(month), F.lit(12)).cast("int").alias("month"), *map(lag, LAGS), "date_avg_item_cnt_lag_1",
                     *[f"date_item_avg_item_cnt_lag_{k}" for k in (1, 2, 3)])
 
 

@@ -35,6 +35,13 @@ def readings(root):
     return duckdb_frame(root, "SELECT * FROM sensor_readings")
 
 
+def test_only_sales_are_shuffled_for_the_monthly_grid(spark, sf):
+    """The grid holds far more rows than the sales; it unfolds after the last shuffle."""
+    grid = sales.monthly_features(sales.sales_clean(spark, sf))
+    plan = grid._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
+
+
 def test_ewma_matches_numpy(spark, odd):
     got = sensors.sensor_ewma(spark, odd).toPandas()
     a = 2 / 11

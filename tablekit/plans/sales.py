@@ -119,13 +119,19 @@ LEFT JOIN d d1 ON d1.date_block_num = f.date_block_num - 1
 def sales_forecast_model(spark: SparkSession, root: str, first_month: int = 12, valid_month: int = 33) -> DataFrame:
     """Random-forest regressor of next-month sales trained on months
     [first_month, valid_month) and validated on valid_month; writes clipped
-    predictions and the validation RMSE (with the all-zero baseline)."""
+    predictions and the validation RMSE (with the all-zero baseline).
+
+    An item without sales has the same features in most shops. Equal rows are fitted as
+    one row with their number as its weight.
+    """
     feats = sales_monthly_features(spark, root)
     features = [c for c in feats.columns if c not in ("shop_id", "item_id", "item_cnt_month")]
     train = feats.filter((F.col("date_block_num") >= first_month) & (F.col("date_block_num") < valid_month))
     valid = feats.filter(F.col("date_block_num") == valid_month)
+    train = materialize(train.groupBy(*features, "item_cnt_month").agg(F.count(F.lit(1)).cast("double").alias("rows")),
+                        "weighted_rows")
     fill = {c: -1.0 for c in features}
-    model = RandomForestRegressor(labelCol="item_cnt_month", numTrees=40, maxDepth=8, seed=7).fit(
+    model = RandomForestRegressor(labelCol="item_cnt_month", weightCol="rows", numTrees=40, maxDepth=8, seed=7).fit(
         assemble(train, features, fill=fill))
     pred = model.transform(assemble(valid, features, fill=fill)).select(
         "date_block_num", "shop_id", "item_id", "item_cnt_month",

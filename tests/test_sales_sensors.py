@@ -42,6 +42,16 @@ def test_only_sales_are_shuffled_for_the_monthly_grid(spark, sf):
     assert 0 < plan.index("Generate inline") < plan.index("Exchange hashpartitioning")
 
 
+def test_equal_rows_are_fitted_once_with_their_number_as_weight(spark, sf, monkeypatch):
+    fitted, fit = [], sales.RandomForestRegressor.fit
+    monkeypatch.setattr(sales.RandomForestRegressor, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    sales.sales_forecast_model(spark, sf)
+    rows = fitted[0].agg(F.count("*").alias("rows"), F.sum("rows").alias("weight")).first()
+    months = duckdb_frame(sf, "SELECT count(DISTINCT shop_id) * count(DISTINCT item_id) AS n FROM (" + sales.SALES_CLEAN_SQL
+                          + ") WHERE date_block_num BETWEEN 12 AND 32 GROUP BY date_block_num")
+    assert rows.weight == months.n.sum() and rows.rows < rows.weight / 2
+
+
 def test_ewma_matches_numpy(spark, odd):
     got = sensors.sensor_ewma(spark, odd).toPandas()
     a = 2 / 11

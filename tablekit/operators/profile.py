@@ -5,8 +5,10 @@ number of Spark jobs, returned as long tables (one row per column or pair).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,22 +129,71 @@ def histogram(long: DataFrame, group: str, value: str, label: str, bins: int = 2
                       (F.col("__lo") + (F.col("bin") + 1) * w).alias("hi"), "count")
 
 
+CO_MOMENTS = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+
+
+def _co_moments(pairs: Sequence[tuple[int, int]], centre: np.ndarray):
+    """A function for ``mapInArrow`` that adds up each pair of columns over the rows where both have a value.
+
+    Values are measured from ``centre``, so that sums of squares keep their digits. The range
+    of each column tells exactly whether it varies among those rows.
+    """
+    left, right = (np.array(side, dtype=int) for side in zip(*pairs))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k = len(centre)
+        total = np.zeros((4, k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            known = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]) - centre
+            x[~known] = 0.0
+            there = known.astype(float)
+            total += np.stack([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+            # Rows with the same gaps are taken together; a pair's range comes from those that have both.
+            gaps = np.packbits(known, axis=1)
+            _, first, kind = np.unique(gaps.view(f"V{gaps.shape[1]}").ravel(), return_index=True, return_inverse=True)
+            order = np.argsort(kind, kind="stable")
+            starts = np.searchsorted(kind[order], np.arange(len(first)))
+            lows = np.where(known[first], np.minimum.reduceat(x[order], starts), np.inf)
+            highs = np.where(known[first], np.maximum.reduceat(x[order], starts), -np.inf)
+            for j in range(k):
+                having = known[first, j]
+                low[:, j] = np.minimum(low[:, j], lows[having].min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], highs[having].max(axis=0, initial=-np.inf))
+        n, s, ss, cross = total
+        yield pa.RecordBatch.from_pydict({
+            "pair": np.arange(len(pairs)), "n": n[left, right], "sx": s[left, right], "sy": s[right, left],
+            "sxx": ss[left, right], "syy": ss[right, left], "sxy": cross[left, right],
+            "low_x": low[left, right], "high_x": high[left, right], "low_y": low[right, left], "high_y": high[right, left]})
+
+    return sums
+
+
 def corr_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation and pair count for every unordered pair, ranked by |corr|."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
-        # Pearson from the numerically stable co-moment aggregates; a zero variance gives null.
-        aggs += [F.try_divide(F.covar_samp(x, y), F.sqrt(F.var_samp(x) * F.var_samp(y))).alias(f"c{i}"),
-                 F.count_if(both).alias(f"n{i}")]
-    row = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(f"c{i}").alias("corr"), F.col(f"n{i}").alias("n"))
-                        for i, (a, b) in enumerate(pairs)])
-    long = row.select(F.inline(entries))
-    long = long.withColumn("corr", F.when((F.col("n") >= 2) & ~F.isnan("corr"), F.col("corr")))
+    """Pearson correlation and pair count for every unordered pair, ranked by |corr|.
+
+    A pair uses the rows where both columns have a value. Each task multiplies blocks of
+    rows as matrices, so a further column costs little; one row per pair leaves a task.
+    """
+    at = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    means = values.agg(*[F.avg(c).alias(c) for c in values.columns]).first()
+    centre = np.nan_to_num(np.array([m or 0.0 for m in means]), posinf=0.0, neginf=0.0)
+    ends = ["low_x", "high_x", "low_y", "high_y"]
+    found = values.mapInArrow(_co_moments(at, centre), "pair long, " + ", ".join(f"{c} double" for c in CO_MOMENTS + ends))
+    found = found.groupBy("pair").agg(*[F.sum(c).alias(c) for c in CO_MOMENTS], *[
+        (F.min if c.startswith("low") else F.max)(c).alias(c) for c in ends])
+    n = F.nullif("n", F.lit(0.0))
+    varies = (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    spread = F.sqrt((F.col("sxx") - F.col("sx") ** 2 / n) * (F.col("syy") - F.col("sy") ** 2 / n))
+    corr = F.when(varies, F.try_divide(F.col("sxy") - F.col("sx") * F.col("sy") / n, spread))
+    names = df.sparkSession.createDataFrame([(p, cols[i], cols[j]) for p, (i, j) in enumerate(at)],
+                                            "pair long, col_a string, col_b string")
+    long = names.join(F.broadcast(found), "pair", "left").select(  # one row per pair
+        "col_a", "col_b", F.when(~F.isnan(corr), corr).alias("corr"), F.coalesce("n", F.lit(0.0)).cast("long").alias("n"))
     w = Window.orderBy(F.abs("corr").desc_nulls_last())
     return long.withColumn("rank", F.when(F.col("corr").isNotNull(), F.rank().over(w)).cast("int"))
 

@@ -1,8 +1,10 @@
 """Feature choice against a plain loop over pandas correlations."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from tablekit.operators.profile import corr_matrix
 from tablekit.operators.selection import choose_features
 from tablekit.plans.sales import sales_feature_select, sales_monthly_features
 from tablekit.session import dataset_path
@@ -50,3 +52,20 @@ def test_sales_features(spark, sf):
     check(got, plain_choice(table, [c for c in table if c not in keys], "item_cnt_month", 0.25, 0.8))
     written = spark.read.parquet(dataset_path(spark, sf, "tables", "sales_selected_features"))
     assert written.columns == keys + [r.feature for r in sorted(got, key=lambda r: r.position) if r.keep]
+
+
+def test_correlations_over_gaps_and_constant_columns(spark):
+    """Every pair uses its own rows; a column that doesn't vary there has no correlation."""
+    rng = np.random.default_rng(4)
+    x = pd.DataFrame(rng.normal(1e6, 1, (500, 4)), columns=list("abcd")).mask(rng.random((500, 4)) < 0.3)
+    x["e"] = np.where(x["a"].isna(), x["b"], 0.1)  # varies only where a is missing
+    rows = [[None if v != v else v for v in row] for row in x.to_numpy().tolist()]
+    found = corr_matrix(spark.createDataFrame(rows, "a double, b double, c double, d double, e double").repartition(5), list("abcde"))
+    assert "MapInArrow" in found._jdf.queryExecution().executedPlan().toString()
+    for r in found.collect():
+        both = x[[r.col_a, r.col_b]].dropna()
+        assert r.n == len(both)
+        if {r.col_a, r.col_b} == {"a", "e"}:
+            assert r["corr"] is None
+        else:
+            assert abs(r["corr"] - np.corrcoef(both.T)[0, 1]) < 1e-9

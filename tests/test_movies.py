@@ -149,3 +149,8 @@ def test_fraction_concordant_equals_pair_count(spark):
     pred = spark.createDataFrame(rows, "user_id long, rating double, prediction double")
     assert M.fraction_concordant(pred) == pytest.approx(np.mean(shares))
     assert M.fraction_concordant(pred.where("user_id = 9")) is None
+
+
+def test_content_predictions_shuffle_ratings_once(spark, sf):
+    found = M.content_rating_predict(spark, sf)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1

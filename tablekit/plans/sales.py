@@ -280,14 +280,19 @@ def recover_shifted_amounts(rows: DataFrame, key: list[str], history: str, lags:
     from k + 2 on equal this row's first ones knows this row's next amount, at its place k.
     It counts if it is the only such row. The first non-zero amount by rising lag is the
     estimate; without one it is the mean of the non-zero history on a log scale.
+    Histories are compared by 128-bit hashes, so that only those are shuffled.
     """
+    def same_part(start: int | F.Column) -> F.Column:
+        part = F.slice(history, start, size - 2 - F.col("lag"))
+        return F.struct(F.xxhash64(part).alias("a"), F.xxhash64(F.lit(1), F.reverse(part)).alias("b")).alias("shared")
+
     steps, size = F.explode(F.sequence(F.lit(0), F.lit(lags - 1))), F.size(history)
     later = rows.withColumn("lag", steps).groupBy(
-        "lag", F.slice(history, F.col("lag") + 3, size - 2 - F.col("lag")).alias("shared")).agg(
+        "lag", same_part(F.col("lag") + 3)).agg(
         F.count(F.lit(1)).alias("n"), F.first(F.col(history)[F.col("lag")]).alias("amount"))
     known = later.where("n = 1 AND amount <> 0").drop("n")
     seeking = rows.select(*key, history, steps.alias("lag")).select(
-        *key, "lag", F.slice(history, 1, size - 2 - F.col("lag")).alias("shared"))
+        *key, "lag", same_part(1))
     hits = seeking.join(known, ["lag", "shared"]).groupBy(*[F.col(c).alias(f"__{c}") for c in key]).agg(
         F.min(F.struct("lag", "amount")).alias("hit"))
     seen = F.filter(history, lambda x: x != 0)

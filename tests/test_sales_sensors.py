@@ -52,6 +52,12 @@ def test_equal_rows_are_fitted_once_with_their_number_as_weight(spark, sf, monke
     assert rows.weight == months.n.sum() and rows.rows < rows.weight / 2
 
 
+def test_shifted_histories_are_shuffled_as_hashes(spark):
+    rows = spark.createDataFrame([(i, [float(i * j % 7) for j in range(20)]) for i in range(9)], "id int, history array<double>")
+    plan = sales.recover_shifted_amounts(rows, ["id"], "history")._jdf.queryExecution().executedPlan().toString()
+    assert "xxhash64" in plan
+
+
 def test_ewma_matches_numpy(spark, odd):
     got = sensors.sensor_ewma(spark, odd).toPandas()
     a = 2 / 11

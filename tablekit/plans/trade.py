@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.clean import grouped_number
 from tablekit.operators.ranking import composite_score, places
-from tablekit.operators.spatial import nearest_sites, points_in_polygons, polygon_area
+from tablekit.operators.spatial import count_in_polygons, nearest_sites, polygon_area
 from tablekit.session import materialize
 from tablekit.sources.tables import table_path
 
@@ -179,10 +179,7 @@ def zone_densities(customers: DataFrame, zones: DataFrame) -> DataFrame:
     sides don't cross. Zones may overlap: ``exclusive`` counts the customers that lie in no
     other zone. ``density`` is 10 ln(customers / area), rounded, and null without customers.
     """
-    found = materialize(points_in_polygons(customers, zones, "s_suppkey"), "zone_places")
-    shared = found.groupBy("x", "y").agg(F.count(F.lit(1)).alias("zones"))
-    per_zone = found.join(shared, ["x", "y"]).groupBy("s_suppkey").agg(
-        F.sum("points").alias("customers"), F.sum(F.when(F.col("zones") == 1, F.col("points")).otherwise(0)).alias("exclusive"))
+    per_zone = count_in_polygons(customers, zones, "s_suppkey").withColumnRenamed("points", "customers")
     areas = zones.select("s_suppkey", polygon_area("corners").alias("area"))
     return areas.join(per_zone, "s_suppkey", "left").fillna(0, ["customers", "exclusive"]).select(
         "s_suppkey", "area", "customers", "exclusive",

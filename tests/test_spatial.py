@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tablekit.operators.spatial import points_in_polygons, polygon_area
+from tablekit.operators.spatial import count_in_polygons, points_in_polygons, polygon_area, polygon_cells
 from tablekit.plans.trade import zone_densities
 
 
@@ -67,3 +67,18 @@ def test_no_points_or_polygons(spark):
     assert points_in_polygons(points.limit(0), zones, "zone").count() == 0
     assert points_in_polygons(points, zones.limit(0), "zone").count() == 0
     assert zones.select(polygon_area("corners")).first()[0] == 18
+
+
+def test_dense_points_are_counted_by_cells(spark):
+    draw = random.Random(3)
+    polygons = [star(draw, draw.randrange(120), draw.randrange(120), 100, 9) for _ in range(12)]
+    points = [(x, y) for x in range(120) for y in range(120)]
+    zones = spark.createDataFrame(list(enumerate(polygons)), "zone int, corners array<struct<x: int, y: int>>")
+    holds = {p: [i for i, c in enumerate(polygons) if inside(*p, c)] for p in points}
+    got = {r.zone: (r.points, r.exclusive) for r in count_in_polygons(spark.createDataFrame(points, "x int, y int"), zones, "zone").collect()}
+    want = {i: (sum(i in h for h in holds.values()), sum(h == [i] for h in holds.values())) for i in range(len(polygons))}
+    assert got == {i: n for i, n in want.items() if n[0]}
+    # Only places in border cells are tested one by one. Cells of a quarter of the width must leave far less room there.
+    # Level 2 is the finest that polygons of this size are cut to.
+    room = [sum(4 ** r.level for r in polygon_cells(zones, "zone", finest).where("NOT whole").collect()) for finest in (4, 2)]
+    assert room[1] < 0.4 * room[0]

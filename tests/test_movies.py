@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.operators.factorization import fit_factorization_machine
 from tablekit.plans import movies as M
 from tests.oracle import assert_matches_sql, assert_same_rows, duckdb_frame
 
@@ -154,3 +155,23 @@ def test_fraction_concordant_equals_pair_count(spark):
 def test_content_predictions_shuffle_ratings_once(spark, sf):
     found = M.content_rating_predict(spark, sf)
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_factorization_machine_learns_taste_from_flags(spark, arrow):
+    """Ratings made up for the test: even users like movies with the flag, odd users the others."""
+    movies = spark.range(1, 61).select(F.col("id").alias("movie_id"), (F.col("id") % 2).cast("int").alias("flag"))
+    pairs = spark.range(200).select(F.col("id").alias("user_id")).crossJoin(movies).withColumn(
+        "rating", F.when(F.col("user_id") % 2 == F.col("flag"), 2.0).otherwise(4.0))
+    train = pairs.where("movie_id < 60 AND pmod(xxhash64(user_id, movie_id), 3) > 0")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", arrow)
+    try:
+        mean, users, sides = fit_factorization_machine(train, movies, ["flag"])
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
+    assert users.count() == 200 and sides.count() == 60
+    rest = pairs.join(train, ["user_id", "movie_id"], "left_anti").join(users, "user_id").join(sides, "movie_id").toPandas()
+    predicted = (np.stack(rest.u) * np.stack(rest.v)).sum(axis=1)
+    # Nobody has rated the last movie; its flag tells who likes it.
+    for rows in (rest.movie_id < 60, rest.movie_id == 60):
+        assert ((predicted > 3) == (rest.rating > 3))[rows].all()

@@ -175,3 +175,24 @@ def test_factorization_machine_learns_taste_from_flags(spark, arrow):
     # Nobody has rated the last movie; its flag tells who likes it.
     for rows in (rest.movie_id < 60, rest.movie_id == 60):
         assert ((predicted > 3) == (rest.rating > 3))[rows].all()
+
+
+def test_only_the_best_of_a_large_catalogue_are_handed_on(spark):
+    """Users and ratings made up for the test."""
+    people = spark.createDataFrame([(1, [5, 600], [3.0, 4.0], [True, False]), (2, [7], [2.0], [False])],
+                                   "user_id long, rated array<long>, given array<double>, test array<boolean>")
+    users = people.select("user_id", F.array(F.lit(1.0)).alias("u"))
+    movies = spark.range(1, 601).select(F.col("id").alias("movie_id"), F.array(F.col("id").cast("double")).alias("v"))
+    found = M.best_unrated(people, M.Scorer(users, movies, M._dot_scores), 3).collect()
+    assert sorted((r.user_id, r.movie_id, r.rating) for r in found if r.user_id == 1) == [
+        (1, 5, 3.0), (1, 597, None), (1, 598, None), (1, 599, None)]
+    assert sorted(r.movie_id for r in found if r.user_id == 2) == [598, 599, 600]
+
+
+def test_largest_keeps_the_upper_ones_of_equals():
+    values = np.random.default_rng(3).integers(0, 6, (30, 50)) / 5
+    expected = np.zeros_like(values)
+    for column in range(50):
+        kept = np.argsort(-values[:, column], kind="stable")[:7]
+        expected[kept, column] = values[kept, column]
+    assert (M._largest(values, 7) == expected).all()

@@ -65,6 +65,20 @@ def unique_profile(df: DataFrame) -> DataFrame:
     return out.withColumn("distinct_share", F.try_divide(F.col("distinct_values"), F.col("non_null")))
 
 
+def distinct_counts(df: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> DataFrame:
+    """(keys..., names...): the distinct non-null values of each column per group; ``columns`` maps names to columns.
+
+    The columns share one type. Values are spread over the tasks before equal ones are
+    dropped, as columns like order numbers hardly repeat and gain nothing from an earlier pass.
+    """
+    numbered = {str(i): c for i, c in enumerate(columns.values())}
+    long = df.select(*keys, *[F.col(c).alias(i) for i, c in numbered.items()]).unpivot(list(keys), list(numbered), "__column", "__value")
+    long = long.withColumn("__column", F.col("__column").cast("int"))
+    values = long.repartition(*keys, "__column", "__value").distinct()
+    return values.groupBy(*keys).agg(*[F.count(F.when(F.col("__column") == i, F.col("__value"))).alias(name)
+                                       for i, name in enumerate(columns)])
+
+
 def top_value_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Most frequent non-null value per column (as text, ties to the smallest text),
     its count and its percent of non-null rows."""

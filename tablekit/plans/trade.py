@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.clean import grouped_number
+from tablekit.operators.profile import distinct_counts
 from tablekit.operators.ranking import composite_score, places
 from tablekit.operators.spatial import count_in_polygons, nearest_sites, polygon_area
 from tablekit.session import materialize
@@ -191,12 +192,14 @@ SUPPLIER_WEIGHTS = {"revenue": 0.3, "orders": 0.3, "parts": 0.3, "kept": 0.075,
 
 def supplier_yearly_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Each supplier's place in each year by a weighted score of its deliveries, and the places it rose or fell."""
-    lines = _table(spark, root, "lineitem").where("l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL")
+    lines = _table(spark, root, "lineitem").where("l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL").withColumn("year", F.year("l_shipdate"))
     paid = F.coalesce(F.col("l_extendedprice") * (1 - F.col("l_discount")), F.lit(0.0))
     returned = F.coalesce(F.col("l_returnflag") == "R", F.lit(False))
-    yearly = lines.groupBy("l_suppkey", F.year("l_shipdate").alias("year")).agg(
-        F.sum(paid).alias("revenue"), F.count_distinct("l_orderkey").alias("orders"), F.count_distinct("l_partkey").alias("parts"),
-        F.coalesce(F.sum("l_quantity"), F.lit(0.0)).cast("double").alias("quantity"), F.avg((~returned).cast("double")).alias("kept"))
+    sums = lines.groupBy("l_suppkey", "year").agg(
+        F.sum(paid).alias("revenue"), F.coalesce(F.sum("l_quantity"), F.lit(0.0)).cast("double").alias("quantity"),
+        F.avg((~returned).cast("double")).alias("kept"))
+    counts = distinct_counts(lines, ["l_suppkey", "year"], {"orders": "l_orderkey", "parts": "l_partkey"})
+    yearly = sums.join(counts, ["l_suppkey", "year"])
     scored = materialize(composite_score(materialize(yearly, "supplier_years"), "year", SUPPLIER_WEIGHTS), "supplier_scores")
     return places(scored, "l_suppkey", "year", "score").select(
         "l_suppkey", "year", "revenue", "orders", "parts", "quantity", "kept", "score", "place", "rise")

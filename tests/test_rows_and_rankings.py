@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.operators.profile import distinct_counts
 from tablekit.operators.row_stats import STATS, add_row_stats
 from tablekit.plans import events, posts, trade
 from tablekit.session import materialize, work_path, write_table
@@ -54,3 +55,9 @@ def test_a_result_stays_readable_after_a_second_build(spark):
     second = write_table(spark.range(7), path)
     assert (first.count(), second.count(), spark.read.parquet(path).count()) == (5, 7, 7)
     assert materialize(first, "again").count() == 5
+
+
+def test_distinct_counts_leave_out_nulls_and_keep_their_groups(spark):
+    rows = [(1, 5, 7), (1, 5, 8), (1, 6, None), (2, 5, None), (2, 5, None), (None, 4, 4)]
+    got = distinct_counts(spark.createDataFrame(rows, "k long, a long, b long"), ["k"], {"as": "a", "bs": "b"})
+    assert {tuple(r) for r in got.collect()} == {(1, 2, 2), (2, 1, 0), (None, 1, 1)}

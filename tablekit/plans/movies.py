user_neighbor_recs: shuffle candidate ratings once, by user

Symptom: CPU time and shuffle grow with the candidates: neighbours' ratings were shuffled by user and movie, then by movie, then by user.
Evidence: On the large input (647,000 ratings) 8.6 million candidate rows made 72 of 151 MB of shuffle, and sorting and joining them took most of the CPU time.
Fix: Neighbours' and own ratings go through one shuffle by user, which serves the means, the removal of rated movies and the ranks. Popularity is broadcast while the catalogue has at most 100,000 movies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1478 -> 1031 s, shuffle 2.26 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 88 -> 60 s, peak JVM execution memory of a task 1124 -> 1107 MB; at 6 GB of input CPU 25673 -> 16358 s, shuffle 42.19 -> 39.23 GB, spill 71.26 -> 70.95 GB, read 0.67 -> 0.73 GB, longest task 605 -> 380 s, peak JVM execution memory of a task 2852 -> 2852 MB; with hot keys, at 1 GB of input CPU 1364 -> 1213 s, shuffle 2.26 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 79 -> 75 s, peak JVM execution memory of a task 1124 -> 1107 MB.

@@ -250,12 +250,21 @@ SELECT movie_id, neighbor_id, cosine, rank::INT AS rank FROM (SELECT *, row_numb
 
 
 def user_neighbor_recs(spark: SparkSession, root: str, k: int = 10, n: int = 10) -> DataFrame:
+    """The n best movies per user by the mean rating of the user's k nearest users, without those the user has rated.
+
+    Neighbours' and own ratings are shuffled together by user, so that one shuffle serves
+    the means, the removal of rated movies and the ranks.
+    """
     r = _ratings(spark, root)
     nb = block_top_k(r, "user_id", "movie_id", "rating", k).select("user_id", F.col("neighbor").alias("nb"))
     pop = r.groupBy("movie_id").agg(F.count(F.lit(1)).alias("popularity"))
-    cand = nb.join(r.select(F.col("user_id").alias("nb"), "movie_id", "rating"), "nb")
-    cand = cand.join(r.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    scored = cand.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("score")).join(pop, "movie_id")
+    cand = nb.join(r.select(F.col("user_id").alias("nb"), "movie_id", "rating"), "nb").select(
+        "user_id", "movie_id", "rating", F.lit(False).alias("rated"))
+    own = r.where("user_id IS NOT NULL").select(
+        "user_id", "movie_id", F.lit(None).cast("double").alias("rating"), F.lit(True).alias("rated"))
+    scored = cand.unionByName(own).repartition("user_id").groupBy("user_id", "movie_id").agg(
+        F.avg("rating").alias("score"), F.max("rated").alias("rated")).where("NOT rated")
+    scored = scored.join(bounded_broadcast(pop, CATALOGUE_BOUND), "movie_id")
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("popularity").desc(), F.col("movie_id"))
     return scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n) \
         .select("user_id", F.col("rank").cast("int"), "movie_id", "score", "popularity")

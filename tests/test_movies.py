@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -28,6 +30,25 @@ def test_matches_sql(spark, request, which, fn, sql):
     assert_matches_sql(fn(spark, root), root, sql)
 
 
+def test_neighbor_recs_shuffle_ratings_by_user_only(spark, tmp_path):
+    """Repeated ratings count once in the likeness and twice in the mean; missing values recommend nothing."""
+    rows = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 5.0), (2, 2, 3.0), (2, 3, 4.0), (2, 3, 4.0), (2, 4, 2.0), (3, 1, 1.0), (3, 3, 1.0),
+            (4, 1, None), (4, 5, 5.0), (None, 6, 5.0), (5, 1, 2.0), (5, None, 4.0), (6, 7, 3.0)]
+    ratings = spark.createDataFrame([(*r, 0) for r in rows], "user_id long, movie_id long, rating double, unix_timestamp long")
+    ratings.write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for tables too large to broadcast
+    try:
+        found = M.user_neighbor_recs(spark, str(tmp_path))
+        got = {(r.user_id, r["rank"]): (r.movie_id, r.score, r.popularity) for r in found.collect()}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert got == {(1, 1): (3, 3.0, 3), (1, 2): (4, 2.0, 1), (3, 1): (2, 3.0, 2), (3, 2): (4, 2.0, 1),
+                   (5, 1): (3, 3.0, 3), (5, 2): (2, 3.0, 2), (5, 3): (4, 2.0, 1)}
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, movie_id#", plan)
+
+
 def brute_content(ratings: pd.DataFrame, movies: pd.DataFrame, k=40):
     flags = movies.set_index("movie_id")[M.GENRES].fillna(0).astype(int)
     out = []

sales_monthly_features: join item lists where they are grouped

Symptom: The feature table shuffles many times what it reads from the sales.
Evidence: Each item's sales per month are gathered into lists, which were then shuffled once more for the join with the items, because that join treats missing items as equal and so used other columns; on the large input this was about 60 of 342 MB.
Fix: The lists are grouped by the very columns they are joined by, so they stay where they are.
Effect: at 1 GB of input CPU 1839 -> 2086 s, shuffle 3.63 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 25 -> 34 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13333 -> 10475 s, shuffle 20.90 -> 17.12 GB, spill 3.79 -> 3.79 GB, read 4.46 -> 4.46 GB, longest task 146 -> 123 s, peak JVM execution memory of a task 1174 -> 973 MB; with hot keys, at 1 GB of input CPU 1885 -> 1764 s, shuffle 3.12 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -72,9 +72,10 @@ def monthly_features(clean: DataFrame) -> DataFrame:
     seen = seen.groupBy((F.col(month) + F.col("span")).alias(month), "shop_id", "item_id").agg(
         *[F.coalesce(F.max(F.when(F.col("span") == k, F.col("sold"))), F.lit(0.0)).alias(f"sold_{k}") for k in spans])
     sales = F.struct("shop_id", *[f"sold_{k}" for k in spans])
-    seen = seen.groupBy(F.col(month).alias("__month"), F.col("item_id").alias("__item")).agg(F.collect_list(sales).alias("seen"))
-
-    x = items.join(seen, (F.col(month) == F.col("__month")) & F.col("item_id").eqNullSafe(F.col("__item")), "left")
+    # The lists are grouped by the columns that they are joined by, so the join doesn't shuffle them again.
+    item = {"item": F.coalesce("item_id", F.lit(0)), "no_item": F.isnull("item_id")}
+    seen = seen.withColumns(item).groupBy(month, *item).agg(F.collect_list(sales).alias("seen"))
+    x = items.withColumns(item).join(seen, [month, *item], "left").drop(*item)
     # Small rows unfold into many, so their number of partitions must not follow their size.
     x = x.repartition(partitions(x), month, "item_id").join(bounded_broadcast(months), month)
     found = F.coalesce("seen", F.array().cast(seen.schema["seen"].dataType))

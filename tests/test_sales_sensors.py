@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -127,3 +129,24 @@ def test_table_catalog_lists_declared_columns(spark, sf):
 def test_price_forward_fill_matches_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(sales.sales_price_forward_fill(spark, root), root, sales.SALES_PRICE_FORWARD_FILL_SQL)
+
+
+def test_monthly_features_join_sales_where_they_are_grouped(spark):
+    """Missing shops, items and months and repeated rows keep their place in the grid."""
+    rows = [(0, 1, 10, 2.0), (0, 1, 10, 2.0), (0, 2, None, 3.0), (1, 1, 10, -1.0), (1, None, 10, 5.0), (1, 2, 11, 1.0), (None, 1, 10, 7.0)]
+    clean = spark.createDataFrame(rows, "date_block_num int, shop_id int, item_id int, item_cnt_day double")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plans as for tables too large to broadcast
+    try:
+        found = sales.monthly_features(clean)
+        got = found.select("date_block_num", "shop_id", "item_id", "item_cnt_month", "item_cnt_month_lag_1",
+                           "date_item_avg_item_cnt_lag_1", "date_avg_item_cnt_lag_1").collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert len(got) == 10 and {tuple(r) for r in got} == {
+        (0, 1, 10, 4.0, None, None, None), (0, 2, 10, 0.0, None, None, None),
+        (0, 1, None, 0.0, None, None, None), (0, 2, None, 3.0, None, None, None),
+        (1, 1, 10, 0.0, 4.0, 2.0, 1.75), (1, 2, 10, 0.0, 0.0, 2.0, 1.75), (1, None, 10, 0.0, None, 2.0, 1.75),
+        (1, 1, 11, 0.0, None, None, 1.75), (1, 2, 11, 1.0, None, None, 1.75), (1, None, 11, 0.0, None, None, 1.75)}
+    assert not re.search(r"hashpartitioning\([^,]*, coalesce", plan)
